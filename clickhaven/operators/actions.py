@@ -50,7 +50,7 @@ def uv_cube(actions: DataFrame) -> DataFrame:
     """
     distinct = actions.select("channel", "event_id", "guid").distinct()
     return (distinct.cube("channel", "event_id")
-            .agg(F.grouping_id().cast("int").alias("gid"), F.count("guid").alias("uv"))
+            .agg(F.grouping_id().cast("int").alias("gid"), F.countDistinct("guid").alias("uv"))
             .select("channel", "event_id", "gid", "uv"))
 
 

@@ -74,11 +74,11 @@ def _geohash_sql(lat: str, lng: str) -> str:
     x = f"least(floor(({lng} + 180) / 360 * 8192), 8191)::BIGINT"
     y = f"least(floor(({lat} + 90) / 180 * 4096), 4095)::BIGINT"
     bits = " | ".join(
-        [f"((({x}) >> {12 - i}) & 1) << {24 - 2 * i}" for i in range(13)]
-        + [f"((({y}) >> {11 - i}) & 1) << {23 - 2 * i}" for i in range(12)])
+        [f"(((({x}) >> {12 - i}) & 1) << {24 - 2 * i})" for i in range(13)]
+        + [f"(((({y}) >> {11 - i}) & 1) << {23 - 2 * i})" for i in range(12)])
     code = f"({bits})"
     chars = " || ".join(
-        f"substr('0123456789bcdefghjkmnpqrstuvwxyz', ((({code}) >> {20 - 5 * i}) & 31)::INT + 1, 1)"
+        f"substr('0123456789bcdefghjkmnpqrstuvwxyz', (((({code}) >> {20 - 5 * i}) & 31)::INT) + 1, 1)"
         for i in range(5))
     valid = (f"({lat} IS NOT NULL AND {lng} IS NOT NULL AND NOT isnan({lat}) AND NOT isnan({lng}) "
              f"AND {lat} BETWEEN -90 AND 90 AND {lng} BETWEEN -180 AND 180)")

@@ -19,7 +19,7 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_inserts_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inserts_only(_orders(spark, data_dir))
+    return inserts_only(_orders(spark, data_dir)).drop("op")
 
 
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
