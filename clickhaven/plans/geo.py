@@ -100,7 +100,9 @@ WHERE d.LEVEL = 3"""
 GEO_DICT_CTE = f"""
 WITH points AS ({AREA_REFERENCE_POINTS_SQL}),
 dict AS (
-    SELECT cell AS geoHashCode, min({{'p': province, 'c': city, 'r': region}}) AS m
+    SELECT cell AS geoHashCode,
+           first({{'p': province, 'c': city, 'r': region}}
+                 ORDER BY province NULLS FIRST, city NULLS FIRST, region NULLS FIRST) AS m
     FROM (SELECT *, {_geohash_sql('lat', 'lng')} AS cell FROM points) q
     WHERE cell <> '' GROUP BY cell
 )
