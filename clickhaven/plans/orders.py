@@ -121,6 +121,10 @@ ORDER_ITEM_JOIN_SQL = INSERTED_CTE + """
 SELECT o.id, o.pay_type, i.product_id, i.product_category_id, i.quantity, i.price
 FROM items i JOIN ins o ON i.order_id = o.id"""
 
+ORDER_ITEM_JOIN_STREAM_SQL = INSERTED_CTE + """
+SELECT o.id, o.pay_type, o.create_time, i.product_id, i.product_category_id, i.quantity, i.price
+FROM items i JOIN ins o ON i.order_id = o.id"""
+
 ORDER_ITEM_WINDOW_JOIN_SQL = INSERTED_CTE + """
 , o AS (SELECT *, epoch_ms(change_time) // 5000 AS w FROM ins),
   l AS (SELECT *, epoch_ms(change_time) // 5000 AS w FROM items)

@@ -63,9 +63,15 @@ def changelog_messages_to_table(messages: DataFrame, ddl: str) -> DataFrame:
 
 
 def keyed_table_upsert(base: DataFrame, updates: DataFrame, key: str | list[str]) -> DataFrame:
-    """Insert or replace rows of ``base`` by key; the caller writes the result as a new version."""
+    """Insert or replace rows of ``base`` by key (null keys match null keys); the caller
+    writes the result as a new version."""
     keys = [key] if isinstance(key, str) else key
-    kept = base.join(updates.select(*keys).distinct(), on=keys, how="left_anti")
+    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = base[k].eqNullSafe(upd_keys[f"_u_{k}"])
+        cond = c if cond is None else cond & c
+    kept = base.join(upd_keys, cond, "left_anti")
     return kept.unionByName(updates)
 
 
