@@ -25,23 +25,26 @@ def valid_coordinates(lat: Column, lng: Column) -> Column:
     )
 
 
-def _spread(v: Column) -> Column:
-    """Move bit j of a 16-bit value to bit 2j (Morton spreading)."""
-    v = F.shiftleft(v, 8).bitwiseOR(v).bitwiseAND(F.lit(0x00FF00FF))
-    v = F.shiftleft(v, 4).bitwiseOR(v).bitwiseAND(F.lit(0x0F0F0F0F))
-    v = F.shiftleft(v, 2).bitwiseOR(v).bitwiseAND(F.lit(0x33333333))
-    v = F.shiftleft(v, 1).bitwiseOR(v).bitwiseAND(F.lit(0x55555555))
-    return v
+def _bit(v: Column, i: int) -> Column:
+    return F.shiftright(v, i).bitwiseAND(F.lit(1))
 
 
 def geohash5(lat: Column, lng: Column) -> Column:
-    """The 5-character geohash of (lat, lng); ``""`` for missing or out-of-range input."""
+    """The 5-character geohash of (lat, lng); ``""`` for missing or out-of-range input.
+
+    Bit k (from the top, k = 0..24) of the interleaved code is bit ``12 - k/2`` of x for
+    even k and bit ``11 - (k-1)/2`` of y for odd k; character i takes bits 5i..5i+4.  The
+    expression is flat, so x and y are computed once per row by subexpression elimination.
+    """
     x = F.least(F.floor((lng + 180.0) / 360.0 * (1 << _X_BITS)), F.lit((1 << _X_BITS) - 1)).cast("int")
     y = F.least(F.floor((lat + 90.0) / 180.0 * (1 << _Y_BITS)), F.lit((1 << _Y_BITS) - 1)).cast("int")
-    code = _spread(x).bitwiseOR(F.shiftleft(_spread(y), 1))
-    chars = [
-        F.substring(F.lit(GEOHASH_ALPHABET),
-                    F.shiftright(code, 20 - 5 * i).bitwiseAND(F.lit(31)) + 1, 1)
-        for i in range(5)
-    ]
+    chars = []
+    for i in range(5):
+        value = None
+        for m in range(5):
+            k = 5 * i + m
+            bit = _bit(x, _X_BITS - 1 - k // 2) if k % 2 == 0 else _bit(y, _Y_BITS - 1 - (k - 1) // 2)
+            term = F.shiftleft(bit, 4 - m)
+            value = term if value is None else value.bitwiseOR(term)
+        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), value + 1, 1))
     return F.when(valid_coordinates(lat, lng), F.concat(*chars)).otherwise(F.lit(""))
