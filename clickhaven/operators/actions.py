@@ -92,8 +92,9 @@ def cumulate_uv(actions: DataFrame, step_ms: int = 2_000, size_ms: int = 86_400_
 
     A row for (window_start, window_end, channel) exists once the channel has an action in
     the period before ``window_end``.  Input rows are never exploded: each (period, channel,
-    guid) contributes its first step, new visitors per step are counted and summed along the
-    steps, and only the small per-(period, channel) step grid is generated.
+    guid) contributes only its first step; running sums run over the sparse table of steps
+    where the count changes (at most ``size / step`` rows per period and channel), and the
+    dense steps in between are filled by one narrow ``explode`` after the last shuffle.
     """
     if size_ms % step_ms:
         raise ValueError("size must be a multiple of step")
@@ -105,16 +106,19 @@ def cumulate_uv(actions: DataFrame, step_ms: int = 2_000, size_ms: int = 86_400_
     first_steps = (keyed.filter(F.col("guid").isNotNull())
                    .groupBy("period", "channel", "guid").agg(F.min("k").alias("k"))
                    .groupBy("period", "channel", "k").agg(F.count("*").alias("new_uv")))
-    grid = (keyed.groupBy("period", "channel").agg(F.min("k").alias("k0"))
-            .select("period", "channel",
-                    F.explode(F.sequence(F.col("k0"), F.lit(steps))).alias("k"),
-                    F.lit(0).cast("bigint").alias("new_uv")))
-    w = Window.partitionBy("period", "channel").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    counted = (grid.unionByName(first_steps)
-               .groupBy("period", "channel", "k").agg(F.sum("new_uv").alias("new_uv"))
-               .withColumn("uv", F.sum("new_uv").over(w)))
+    starts = (keyed.groupBy("period", "channel").agg(F.min("k").alias("k"))
+              .withColumn("new_uv", F.lit(0).cast("bigint")))
+    sparse = (starts.unionByName(first_steps)
+              .groupBy("period", "channel", "k").agg(F.sum("new_uv").alias("new_uv")))
+    w = Window.partitionBy("period", "channel").orderBy("k")
+    changes = sparse.select(
+        "period", "channel", "k",
+        F.sum("new_uv").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("uv"),
+        F.coalesce(F.lead("k").over(w) - 1, F.lit(steps)).alias("k_last"))
+    dense = changes.select("period", "channel", "uv",
+                           F.explode(F.sequence(F.col("k"), F.col("k_last"))).alias("k"))
     start_ms = F.col("period") * size_ms
-    return counted.select(
+    return dense.select(
         F.timestamp_millis(start_ms).alias("window_start"),
         F.timestamp_millis(start_ms + F.col("k") * step_ms).alias("window_end"),
         "channel", F.col("uv").cast("bigint").alias("uv"))

@@ -67,3 +67,27 @@ def assert_same(spark_df, data_dir: str, sql: str, float_tol: float = 1e-6) -> N
                 assert abs(x - y) <= float_tol * max(1.0, abs(y)), (ra, re_)
             else:
                 assert x == y, (ra, re_)
+
+
+def assert_same_large(spark_df, data_dir: str, sql: str) -> None:
+    """Multiset equality computed inside DuckDB (EXCEPT ALL both ways) for large results."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    actual = spark_df.toArrow()
+    con.register("actual_rows", actual)
+    con.execute(f"CREATE TEMP TABLE expected_rows AS {sql}")
+    cols = ", ".join(f'"{c}"' for c in spark_df.columns)
+    casted = ", ".join(
+        f'CAST("{c}" AS TIMESTAMP) AS "{c}"' if str(actual.schema.field(c).type).startswith("timestamp")
+        else f'"{c}"' for c in spark_df.columns)
+    a = f"SELECT {casted} FROM actual_rows"
+    e = f"SELECT {casted} FROM expected_rows"
+    n_a = con.execute("SELECT count(*) FROM actual_rows").fetchall()[0][0]
+    n_e = con.execute("SELECT count(*) FROM expected_rows").fetchall()[0][0]
+    assert n_a == n_e, f"row count {n_a} != {n_e}"
+    extra = con.execute(f"SELECT count(*) FROM ({a} EXCEPT ALL {e})").fetchall()[0][0]
+    missing = con.execute(f"SELECT count(*) FROM ({e} EXCEPT ALL {a})").fetchall()[0][0]
+    assert extra == 0 and missing == 0, (extra, missing, cols)
