@@ -7,8 +7,8 @@ that is not a boundary switches the page and is preceded by a synthetic ``flag``
 closes the previous page; an event followed by more than ``idle_ms`` of silence gets a
 synthetic ``x001`` heartbeat ``idle_ms`` later.
 
-Everything is expressed with running window frames over one sort per user, so no
-row-by-row state machine is needed: the frozen dimensions are the last non-null boundary
+Everything is expressed with running aggregates in (timestamp, seq) order per user, so
+no row-by-row state machine is needed: the frozen dimensions are the last non-null boundary
 struct, the page is the last non-boundary page load wrapped in a struct (so a page load
 without ``pageId`` still resets the page to null), and flags and heartbeats are emitted
 by one ``inline`` generator.
@@ -18,9 +18,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickhaven.operators.scans import DEFAULT_CHUNK_MS, Running, chunked_running
 from clickhaven.schemas import TRAFFIC_COLUMNS
 
 DIMENSIONS = ["province", "city", "region", "deviceType", "isNew", "releaseChannel"]
@@ -41,17 +42,22 @@ DEFAULT_MARKERS = Markers()
 
 
 def session_input(detail: DataFrame) -> DataFrame:
-    """Detail rows of known users, each delivery once, with traffic column names."""
+    """Detail rows of known users, each delivery once, with traffic column names.
+
+    Repeated deliveries are identical rows, so after projecting the scalar columns a hash
+    ``distinct`` removes them (with map-side partial de-duplication).
+    """
     return (detail.filter(F.col("guid").isNotNull())
-            .dropDuplicates(["seq"])
-            .select("seq", "guid", "sessionid", "eventid", "timestamp", "properties",
+            .select("seq", "guid", "sessionid", "eventid", "timestamp",
+                    F.col("properties")["pageId"].alias("pageId"),
                     "province", "city", "region",
                     F.col("devicetype").alias("deviceType"), "isNew",
-                    F.col("releasechannel").alias("releaseChannel")))
+                    F.col("releasechannel").alias("releaseChannel"))
+            .distinct())
 
 
 def session_context(detail: DataFrame, idle_ms: int = 5000,
-                    markers: Markers = DEFAULT_MARKERS) -> DataFrame:
+                    markers: Markers = DEFAULT_MARKERS, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Per event: its session, frozen dimensions, page context, flag and heartbeat facts.
 
     Output columns: ``seq, guid, eventid, ts, sessionId, splitSessionId``, the six
@@ -59,46 +65,62 @@ def session_context(detail: DataFrame, idle_ms: int = 5000,
     ``is_boundary, opens_page`` (a non-boundary page load, which emits a flag),
     ``prev_pageId, prev_pageLoadTime`` (the context the flag closes), ``next_ts``,
     ``next_opens_page`` and ``hb_ts`` (heartbeat time or null).
+
+    The running values come from :func:`chunked_running`, so a user with a large share of
+    all events is spread over many tasks.  The user's first row is a boundary; it is
+    handled through the key's first row: the session is the last launch or wake-up so far,
+    else the first row's; a page load that is the first row never sets the page.
     """
     rows = session_input(detail)
-    order = Window.partitionBy("guid").orderBy("timestamp", "seq")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-
     ev = F.col("eventid")
-    is_first = F.lag("seq").over(order).isNull()
-    marked = rows.withColumn("is_boundary", ev.isin(*markers.boundaries) | is_first)
-
-    opens_page = ~F.col("is_boundary") & (ev == markers.pageload)
-    session = F.when(F.col("is_boundary"), F.struct(
+    session = F.struct(
         F.concat(F.coalesce(F.col("sessionid"), F.lit("null")), F.lit(":"),
                  F.col("timestamp").cast("string")).alias("splitSessionId"),
         F.col("sessionid").alias("sessionId"),
         F.col("timestamp").alias("b_ts"), F.col("seq").alias("b_seq"),
-        *[F.col(d) for d in DIMENSIONS]))
-    page = F.when(opens_page, F.struct(F.col("properties")[("pageId")].alias("pageId")))
-    load_time = F.when(F.col("is_boundary") | opens_page, F.col("timestamp"))
-    next_ts = F.lead("timestamp").over(order)
+        *[F.col(d) for d in DIMENSIONS])
+    prepared = rows.withColumn("_session", session)
+    relaunch = ev.isin(*markers.boundaries)
+    page = F.when(ev == markers.pageload,
+                  F.struct(F.col("pageId").alias("pageId"), F.col("seq").alias("p_seq")))
+    load_time = F.when(relaunch | (ev == markers.pageload), F.col("timestamp"))
+    scanned = chunked_running(
+        prepared, ["guid"], ["timestamp", "seq"], "timestamp",
+        [Running("_s", "last", F.when(relaunch, F.col("_session"))),
+         Running("_page", "last", page),
+         Running("_load", "last", load_time),
+         Running("_prev_page", "last", page, before=True),
+         Running("_prev_load", "last", load_time, before=True)],
+        next_cols=("timestamp", "eventid"), first_cols=("seq", "timestamp", "_session"),
+        chunk_ms=chunk_ms)
+
+    first_seq = F.col("first_seq")
+    is_first = F.col("seq") == first_seq
+
+    def page_id(struct_col: str) -> Column:
+        return F.when(F.col(struct_col)["p_seq"] != first_seq, F.col(struct_col)["pageId"])
+
+    next_ts = F.col("next_timestamp")
     hb = F.when(~ev.isin(*markers.quiet) & (next_ts.isNull() | (next_ts > F.col("timestamp") + idle_ms)),
                 F.col("timestamp") + idle_ms)
-    ctx = marked.select(
-        "seq", "guid", "eventid", F.col("timestamp").alias("ts"), "is_boundary",
-        opens_page.alias("opens_page"),
-        F.last(session, ignorenulls=True).over(running).alias("s"),
-        F.last(page, ignorenulls=True).over(running)["pageId"].alias("pageId"),
-        F.last(load_time, ignorenulls=True).over(running).alias("pageLoadTime"),
-        F.last(page, ignorenulls=True).over(before)["pageId"].alias("prev_pageId"),
-        F.last(load_time, ignorenulls=True).over(before).alias("prev_pageLoadTime"),
+    ctx = scanned.select(
+        "seq", "guid", "eventid", F.col("timestamp").alias("ts"),
+        (relaunch | is_first).alias("is_boundary"),
+        ((ev == markers.pageload) & ~is_first).alias("opens_page"),
+        F.coalesce(F.col("_s"), F.col("first__session")).alias("s"),
+        page_id("_page").alias("pageId"),
+        F.coalesce(F.col("_load"), F.col("first_timestamp")).alias("pageLoadTime"),
+        page_id("_prev_page").alias("prev_pageId"),
+        F.coalesce(F.col("_prev_load"), F.col("first_timestamp")).alias("prev_pageLoadTime"),
         next_ts.alias("next_ts"),
-        (F.lead("eventid").over(order) == markers.pageload).alias("next_opens_page"),
+        F.coalesce(F.col("next_eventid") == markers.pageload, F.lit(False)).alias("next_opens_page"),
         hb.alias("hb_ts"),
     )
     return ctx.select(
         "seq", "guid", "eventid", "ts", "s.sessionId", "s.splitSessionId",
         *[F.col(f"s.{d}").alias(d) for d in DIMENSIONS], "s.b_ts", "s.b_seq",
         "pageId", "pageLoadTime", "is_boundary", "opens_page", "prev_pageId",
-        "prev_pageLoadTime", "next_ts", F.coalesce(F.col("next_opens_page"), F.lit(False)).alias("next_opens_page"),
-        "hb_ts")
+        "prev_pageLoadTime", "next_ts", "next_opens_page", "hb_ts")
 
 
 def split_sessions(ctx: DataFrame) -> DataFrame:

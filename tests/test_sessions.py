@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from clickhaven.operators import sessions, traffic
@@ -113,11 +115,12 @@ def _random_rows(seed, n=400):
     return rows
 
 
-def test_matches_sequential_model(spark):
+@pytest.mark.parametrize("chunk_ms", [1, 1000, 60_000, 10 ** 13])
+def test_matches_sequential_model(spark, chunk_ms):
     from tests.models import sessionise
     for seed in range(3):
         rows = _random_rows(seed)
-        ctx = sessions.session_context(detail_rows(spark, rows))
+        ctx = sessions.session_context(detail_rows(spark, rows), chunk_ms=chunk_ms)
         model_ctx, model_flags, model_beats = sessionise(
             [dict(seq=s, guid=g, sessionid=sid, eventid=e, timestamp=ts, pageId=p.get("pageId"))
              for s, g, sid, e, ts, p in rows])
