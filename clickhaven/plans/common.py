@@ -14,9 +14,16 @@ def actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_actions(read_table(spark, data_dir, "action_lines"))
 
 
-def clean_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw events, each delivery once."""
-    return once_per_seq(clean_events(read_table(spark, data_dir, "app_log")))
+def clean_app_events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean raw events, each delivery once.
+
+    With ``columns`` (scalar columns only) the rows are projected first and repeated
+    deliveries, which are identical rows, are removed by a hash ``distinct``.
+    """
+    clean = clean_events(read_table(spark, data_dir, "app_log"))
+    if columns:
+        return clean.select(*columns).distinct()
+    return once_per_seq(clean)
 
 
 def detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,21 +31,22 @@ def geo_dict_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = geo.geo_enrich(clean_app_events(spark, data_dir), geo_dict(spark, data_dir))
-    return enriched.select("seq", "geoHashCode", "province", "city", "region")
+    events = clean_app_events(spark, data_dir, ["seq", "latitude", "longitude"])
+    return geo.geo_enrich(events, geo_dict(spark, data_dir)).select("seq", "geoHashCode", "province", "city", "region")
 
 
 def unknown_gps_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the side output of unknown coordinates to its own table and returns it."""
-    enriched = geo.geo_enrich(clean_app_events(spark, data_dir), geo_dict(spark, data_dir))
-    side = geo.unknown_gps_split(enriched)
+    events = clean_app_events(spark, data_dir, ["seq", "latitude", "longitude"])
+    side = geo.unknown_gps_split(geo.geo_enrich(events, geo_dict(spark, data_dir)))
     path = job_dir(spark, "unknown_gps", data_dir)
     side.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def _unknown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.unknown_coordinates(clean_app_events(spark, data_dir), geo_dict(spark, data_dir))
+    events = clean_app_events(spark, data_dir, ["seq", "latitude", "longitude"])
+    return geo.unknown_coordinates(events, geo_dict(spark, data_dir))
 
 
 def unknown_gps_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
