@@ -47,3 +47,17 @@ def test_hop_orders_stream_windows_are_exact(spark, sf001):
     assert joined.count() == streamed.count()
     # Rows later than the watermark may be left out, never added.
     assert joined.filter("order_cnt > b_cnt").count() == 0
+
+
+def test_stream_sessions_release_exact_batch_rows(spark, sf001):
+    from clickhaven.plans import traffic
+    from clickhaven.streaming.sessions import traffic_stream_sessions
+    streamed = traffic_stream_sessions(spark, sf001)
+    batch = traffic.traffic_rows(spark, sf001)
+    keys = ["guid", "seq", "sub", "eventId", "ts", "splitSessionId"]
+    extra = streamed.join(batch, keys + ["pageLoadTime"], "left_anti")
+    assert extra.count() == 0
+    pages = streamed.alias("s").join(batch.alias("b"), keys).filter("NOT (s.pageId <=> b.pageId)")
+    assert pages.count() == 0
+    # Only the tail held back by the watermark may be missing.
+    assert streamed.count() >= 0.95 * batch.count()
