@@ -71,12 +71,12 @@ def page_stats(visits: DataFrame) -> DataFrame:
 def top_pages(stats: DataFrame, measure: str, n: int = 20) -> DataFrame:
     """The ``n`` pages with the highest ``measure``, ties by pageId, ranked from 1.
 
-    The rank filter becomes a partial top-n per partition, so only n rows per partition
-    reach the final single ordering.
+    ``orderBy(...).limit(n)`` plans as a per-partition top-n merged on one task, so only
+    n rows per partition leave their task; the rank is numbered over those n rows.
     """
-    w = Window.orderBy(F.col(measure).desc_nulls_last(), F.col("pageId").asc())
-    return (stats.select("pageId", measure).withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= n)
+    ordering = [F.col(measure).desc_nulls_last(), F.col("pageId").asc()]
+    top = stats.select("pageId", measure).orderBy(*ordering).limit(n)
+    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*ordering)))
             .select(F.col("rank").cast("int").alias("rank"), "pageId", measure))
 
 

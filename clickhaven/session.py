@@ -54,3 +54,11 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input: reruns resume instead of repeating."""
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), job, digest)
+
+
+def materialize(df, path: str):
+    """Write ``df`` once as a Parquet table at ``path`` (below the shared checkpoint folder)
+    and continue from the files: every later branch reads the files instead of
+    recomputing the lineage, and a lost executor re-reads rather than recomputes."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

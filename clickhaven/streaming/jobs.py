@@ -19,7 +19,7 @@ from clickhaven.sources import sinks
 from clickhaven.sources.actions import parse_actions
 from clickhaven.sources.logs import parse_log_messages
 from clickhaven.sources.tables import read_table, table_path
-from clickhaven.streaming.runner import run_available_now, stream_table
+from clickhaven.streaming.runner import run_available_now, stream_table, with_event_watermark
 
 ORDER_STATE_DDL = ("id BIGINT, seq BIGINT, op STRING, member_id BIGINT, amount DOUBLE, pay_type INT, "
                    "order_source INT, order_status INT, create_time TIMESTAMP_NTZ, update_time TIMESTAMP_NTZ")
@@ -74,10 +74,9 @@ def tumble_uv_stream(spark: SparkSession, data_dir: str, size: str = "2 seconds"
     distinct count: (window, channel, guid) first, then (window, channel).
     """
     root = job_dir(spark, "tumble_uv_stream", data_dir)
-    actions = (parse_actions(_stream(spark, data_dir, "action_lines"))
-               .filter(F.col("action_time").isNotNull())
-               .withColumn("rt", F.timestamp_millis("action_time"))
-               .withWatermark("rt", delay))
+    actions = with_event_watermark(
+        parse_actions(_stream(spark, data_dir, "action_lines")).filter(F.col("action_time").isNotNull()),
+        "action_time", delay)
     per_user = actions.groupBy(F.window("rt", size).alias("window"), "channel", "guid").agg(F.count("*").alias("n"))
     uv = (per_user.groupBy("window", "channel").agg(F.count("guid").alias("uv"))
           .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

@@ -25,3 +25,14 @@ def run_available_now(writer: DataStreamWriter, path: str | None = None) -> Stre
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     return query
+
+
+def with_event_watermark(df: DataFrame, millis_col: str, delay: str = "0 seconds",
+                         name: str = "rt") -> DataFrame:
+    """Declares event time from epoch milliseconds with a fixed tolerance for disorder.
+
+    The watermark is the largest event time seen minus ``delay``; it advances between
+    micro-batches, and windowed aggregations drop rows older than it.
+    """
+    from pyspark.sql import functions as F
+    return df.withColumn(name, F.timestamp_millis(F.col(millis_col))).withWatermark(name, delay)
