@@ -118,14 +118,17 @@ def cumulate_traffic(traffic: DataFrame, step_ms: int = 600_000, size_ms: int =
         gid_to_name[F.col("_gid")].alias("grouping"), *cols, "uv", "pv", "timeLong", "sessionCnt")
 
 
-def retention_report(detail: DataFrame, as_of=None, days: int = 7) -> DataFrame:
+def retention_report(detail: DataFrame, as_of=None, days: int = 7, count: str = "users") -> DataFrame:
     """Users active on ``as_of`` per channel and device type, by how many days earlier they
     first appeared (registration, else first anonymous access).
 
     ``as_of`` defaults to the latest activity day of the input.  Rows are reduced to
     distinct (group, guid, age) before counting, so each column is an exact distinct count
-    without a separate distinct aggregation per column.
+    without a separate distinct aggregation per column.  ``count="events"`` counts active
+    rows instead of users.
     """
+    if count not in ("users", "events"):
+        raise ValueError("count must be 'users' or 'events'")
     rows = detail.filter(F.col("guid").isNotNull()).select(
         "seq", "guid", "releasechannel", "devicetype", "timestamp", "registerTime", "firstAccessTime")
     day = millis_to_date(F.col("timestamp"))
@@ -136,8 +139,9 @@ def retention_report(detail: DataFrame, as_of=None, days: int = 7) -> DataFrame:
     active = rows.filter(day == target).dropDuplicates(["seq"])
     base = F.when(F.col("registerTime") != 0, F.col("registerTime")).otherwise(F.col("firstAccessTime"))
     age = F.datediff(target, millis_to_date(base))
-    aged = active.select("releasechannel", "devicetype", "guid",
-                         F.when(age.between(1, days), age).alias("age")).distinct()
+    aged = active.select("releasechannel", "devicetype", "guid", "seq",
+                         F.when(age.between(1, days), age).alias("age"))
+    aged = aged.drop("seq").distinct() if count == "users" else aged
     return (aged.groupBy("releasechannel", "devicetype")
             .agg(*[F.count(F.when(F.col("age") == n, 1)).alias(f"ret_{n}day") for n in range(1, days + 1)])
             .select(F.date_format(target, "yyyy-MM-dd").alias("CALC_DATE"), "releasechannel", "devicetype",
