@@ -69,3 +69,21 @@ def resolve_devices(rows, base=100000001):
             firsts.append((first["timestamp"], dev))
     temps = {dev: (base + i, ts) for i, (ts, dev) in enumerate(sorted(firsts))}
     return weights, inferred, temps
+
+
+def page_visits(rows, idle_ms=5000):
+    """Dwell per (guid, splitSessionId, pageId, pageLoadTime) from the sequential model."""
+    ctx, flags, beats = sessionise(rows, idle_ms)
+    by_seq = {r["seq"]: r for r in rows}
+    times = defaultdict(list)
+    for seq, (split, page, load) in ctx.items():
+        if page is not None:
+            times[(by_seq[seq]["guid"], split, page, load)].append(by_seq[seq]["timestamp"])
+    for guid, ts, before_seq, page, load in flags:
+        if page is not None:
+            times[(guid, ctx[before_seq][0], page, load)].append(ts)
+    for guid, ts, after_seq in beats:
+        split, page, load = ctx[after_seq]
+        if page is not None:
+            times[(guid, split, page, load)].append(ts)
+    return {k: max(v) - min(v) for k, v in times.items()}
