@@ -119,3 +119,30 @@ def test_page_visits_match_model(spark, data_root, scale):
     got = {(r.guid, r.splitSessionId, r.pageId, r.pageLoadTime): r.pageTimeLong
            for r in traffic.page_visits(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_identity_matches_model(spark, data_root, scale):
+    from tests.models import resolve_devices
+    import regex
+    data_dir = os.path.join(data_root, scale)
+    log = pd.read_parquet(os.path.join(data_dir, "app_log.parquet"),
+                          columns=["seq", "deviceid", "eventid", "account", "timestamp", "properties"])
+    text = regex.compile(r"[^\s]")
+
+    def has_text(v):
+        return v is not None and text.search(v) is not None
+
+    clean = log[[has_text(d) and has_text(e) and t is not None and t > 1_000_000_000_000 and p is not None
+                 for d, e, t, p in zip(log.deviceid, log.eventid, log.timestamp, log.properties)]]
+    clean = clean.drop_duplicates("seq")
+    rows = [dict(seq=int(r.seq), deviceid=r.deviceid,
+                 account=r.account if has_text(r.account) else None, timestamp=int(r.timestamp))
+            for r in clean.itertuples()]
+    weights, inferred, temps = resolve_devices(rows)
+    got_w = {(r.deviceid, r.account): r.weight for r in events.device_account_weights(spark, data_dir).collect()}
+    assert got_w == weights
+    got_i = {r.seq: r.account for r in events.infer_anonymous_account(spark, data_dir).collect()}
+    assert got_i == inferred
+    got_t = {r.deviceid: (r.guid, r.firstAccessTime) for r in events.assign_temp_guid(spark, data_dir).collect()}
+    assert got_t == temps
