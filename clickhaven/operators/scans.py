@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickhaven.session import materialize
+
 DEFAULT_CHUNK_MS = 60_000
 
 
@@ -80,13 +82,19 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
 
 def chunked_running(df: DataFrame, keys: list[str], order: list[str], time_col: str,
                     specs: list[Running], next_cols: tuple[str, ...] = (),
-                    first_cols: tuple[str, ...] = (), chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+                    first_cols: tuple[str, ...] = (), chunk_ms: int = DEFAULT_CHUNK_MS,
+                    materialize_input: bool = False) -> DataFrame:
     """Adds each spec's running value in ``order`` per key, plus ``next_<c>`` (the next
     row's value of c, null after a key's last row) and ``first_<c>`` (the key's first row).
 
     Keys may be null; they are matched null-safely.  ``time_col`` is the leading order
-    column (epoch milliseconds) and defines the chunks.
+    column (epoch milliseconds) and defines the chunks.  The input feeds both levels, so
+    it is computed twice unless Spark reuses its shuffle; ``materialize_input`` writes it
+    once to the shared checkpoint folder first, which is what chained scans need (each
+    scan's output is the next one's input, and recomputation would multiply per level).
     """
+    if materialize_input:
+        df = materialize(df)
     data = df.withColumn("_chunk", F.floor(F.col(time_col) / chunk_ms))
     part = [*keys, "_chunk"]
     w = Window.partitionBy(*part).orderBy(*order)

@@ -159,3 +159,26 @@ def promoted_product_traffic(visits: DataFrame, promoted: DataFrame) -> DataFram
             .agg(F.count("*").alias("pagePv"), F.countDistinct("guid").alias("pageUv"),
                  F.countDistinct("splitSessionId").alias("sessionCnt"),
                  F.sum("pageTimeLong").alias("pageTimeLong")))
+
+
+def daily_activity(detail: DataFrame) -> DataFrame:
+    """Distinct (day, releasechannel, devicetype, guid, cohort_day) of resolved users: the
+    only facts retention needs, small enough to keep for every day seen."""
+    base = F.when(F.col("registerTime") != 0, F.col("registerTime")).otherwise(F.col("firstAccessTime"))
+    return (detail.filter(F.col("guid").isNotNull())
+            .select(millis_to_date(F.col("timestamp")).alias("day"), "releasechannel", "devicetype", "guid",
+                    millis_to_date(base).alias("cohort_day"))
+            .distinct())
+
+
+def retention_from_activity(activity: DataFrame, as_of=None, days: int = 7) -> DataFrame:
+    """The retention report from :func:`daily_activity` rows (default day: the latest)."""
+    target = activity.select(F.max("day")).scalar() if as_of is None else F.lit(as_of).cast("date")
+    age = F.datediff(target, F.col("cohort_day"))
+    aged = (activity.filter(F.col("day") == target)
+            .select("releasechannel", "devicetype", "guid", F.when(age.between(1, days), age).alias("age"))
+            .distinct())
+    return (aged.groupBy("releasechannel", "devicetype")
+            .agg(*[F.count(F.when(F.col("age") == n, 1)).alias(f"ret_{n}day") for n in range(1, days + 1)])
+            .select(F.date_format(target, "yyyy-MM-dd").alias("CALC_DATE"), "releasechannel", "devicetype",
+                    *[f"ret_{n}day" for n in range(1, days + 1)]))

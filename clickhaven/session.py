@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,9 +57,14 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(checkpoint_root(spark), job, digest)
 
 
-def materialize(df, path: str):
-    """Write ``df`` once as a Parquet table at ``path`` (below the shared checkpoint folder)
-    and continue from the files: every later branch reads the files instead of
-    recomputing the lineage, and a lost executor re-reads rather than recomputes."""
+def materialize(df, path: str | None = None):
+    """Write ``df`` once as a Parquet table and continue from the files.
+
+    Every later branch reads the files instead of recomputing the lineage, and a lost
+    executor re-reads rather than recomputes.  ``path`` defaults to a fresh folder below
+    the shared checkpoint folder.
+    """
+    if path is None:
+        path = os.path.join(checkpoint_root(df.sparkSession), "materialized", uuid.uuid4().hex)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

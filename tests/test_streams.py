@@ -61,3 +61,12 @@ def test_stream_sessions_release_exact_batch_rows(spark, sf001):
     assert pages.count() == 0
     # Only the tail held back by the watermark may be missing.
     assert streamed.count() >= 0.95 * batch.count()
+
+
+def test_retention_stream_matches_batch(spark, sf001):
+    from clickhaven.plans import traffic
+    from clickhaven.streaming.reports import retention_report_stream
+    cols = ["CALC_DATE", "releasechannel", "devicetype"] + [f"ret_{n}day" for n in range(1, 8)]
+    a = normalise(spark_pandas(retention_report_stream(spark, sf001).select(*cols)), cols)
+    b = normalise(spark_pandas(traffic.retention_report(spark, sf001).select(*cols)), cols)
+    assert a == b
