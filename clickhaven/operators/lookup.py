@@ -21,23 +21,24 @@ def device_dimension(events: DataFrame) -> DataFrame:
     """Handset attributes per device model, derived from the events themselves.
 
     For every ``devicetype``: its most common operating system, OS version and screen
-    resolution, and how many distinct devices report it.  Modes are computed with exact
-    counts per (model, value), so no model's rows are gathered in one task.
+    resolution (ties to the smallest value), and how many distinct devices report it.
+    One pass: the attributes are unpivoted into (model, attribute, value) rows, counted
+    with map-side partial aggregation, and the modes are picked from the small counts.
     """
-    typed = events.filter(F.col("devicetype").isNotNull())
-
-    def mode_of(col: str) -> DataFrame:
-        counts = typed.groupBy("devicetype", col).agg(F.count("*").alias("_n"))
-        return (counts.groupBy("devicetype")
-                .agg(F.max(F.struct("_n", F.col(col))).alias("_m"))
-                .select("devicetype", F.col(f"_m.{col}").alias(col)))
-
-    devices = typed.groupBy("devicetype").agg(F.countDistinct("deviceid").alias("device_count"))
-    for col in ("osname", "osversion", "resolution"):
-        devices = devices.join(mode_of(col), "devicetype", "left")
-    return devices.select("devicetype", F.col("osname").alias("dim_osname"),
-                          F.col("osversion").alias("dim_osversion"),
-                          F.col("resolution").alias("dim_resolution"), "device_count")
+    attrs = ["osname", "osversion", "resolution", "deviceid"]
+    pairs = F.explode(F.array(*[F.struct(F.lit(a).alias("k"), F.col(a).alias("v")) for a in attrs]))
+    counts = (events.filter(F.col("devicetype").isNotNull())
+              .select("devicetype", pairs.alias("a"))
+              .filter(F.col("a.v").isNotNull())
+              .groupBy("devicetype", F.col("a.k").alias("k"), F.col("a.v").alias("v")).count())
+    per_attr = (counts.groupBy("devicetype", "k")
+                .agg(F.min_by("v", F.struct(-F.col("count"), F.col("v"))).alias("mode"),
+                     F.count("*").alias("values")))
+    mode = per_attr.groupBy("devicetype").agg(
+        *[F.max(F.when(F.col("k") == a, F.col("mode"))).alias(f"dim_{a}") for a in attrs[:3]],
+        F.max(F.when(F.col("k") == "deviceid", F.col("values"))).alias("device_count"))
+    return mode.select("devicetype", "dim_osname", "dim_osversion", "dim_resolution",
+                       F.coalesce(F.col("device_count"), F.lit(0)).alias("device_count"))
 
 
 def device_dim_enrich(events: DataFrame, devices: DataFrame) -> DataFrame:

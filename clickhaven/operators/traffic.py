@@ -133,9 +133,9 @@ def retention_report(detail: DataFrame, as_of=None, days: int = 7, count: str =
         "seq", "guid", "releasechannel", "devicetype", "timestamp", "registerTime", "firstAccessTime")
     day = millis_to_date(F.col("timestamp"))
     if as_of is None:
-        target = rows.select(F.max(day)).scalar()
-    else:
-        target = F.lit(as_of).cast("date")
+        # One scalar, computed once, rather than a subquery repeated in every expression.
+        as_of = rows.select(F.max(day)).first()[0]
+    target = F.lit(as_of).cast("date")
     active = rows.filter(day == target).dropDuplicates(["seq"])
     base = F.when(F.col("registerTime") != 0, F.col("registerTime")).otherwise(F.col("firstAccessTime"))
     age = F.datediff(target, millis_to_date(base))
@@ -173,7 +173,9 @@ def daily_activity(detail: DataFrame) -> DataFrame:
 
 def retention_from_activity(activity: DataFrame, as_of=None, days: int = 7) -> DataFrame:
     """The retention report from :func:`daily_activity` rows (default day: the latest)."""
-    target = activity.select(F.max("day")).scalar() if as_of is None else F.lit(as_of).cast("date")
+    if as_of is None:
+        as_of = activity.select(F.max("day")).first()[0]
+    target = F.lit(as_of).cast("date")
     age = F.datediff(target, F.col("cohort_day"))
     aged = (activity.filter(F.col("day") == target)
             .select("releasechannel", "devicetype", "guid", F.when(age.between(1, days), age).alias("age"))

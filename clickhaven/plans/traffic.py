@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickhaven.operators import sessions, traffic
 from clickhaven.plans.common import detail
+from clickhaven.session import materialize
 
 
 def _ctx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def promoted_pages(visits: DataFrame, top_n: int = 10) -> DataFrame:
 
 
 def promoted_product_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    visits = traffic.page_visits(_ctx(spark, data_dir))
+    visits = materialize(traffic.page_visits(_ctx(spark, data_dir)))
     return traffic.promoted_product_traffic(visits, promoted_pages(visits))
 
 
@@ -88,7 +89,8 @@ def traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     ``report`` names the report; ``key`` and the measure columns are shared so a
     dashboard can read every report from one result.
     """
-    ctx = _ctx(spark, data_dir)
+    # Sessionise once; the three reports read the stored context.
+    ctx = materialize(_ctx(spark, data_dir))
     summary = traffic.session_summary(ctx)
     multidim = traffic.traffic_multidim(summary).select(
         F.lit("traffic_multidim").alias("report"),

@@ -32,10 +32,16 @@ _INPUT = ["seq", "guid", "sessionid", "eventid", "timestamp", "pageId", *DIMENSI
 
 
 def _sessionise(idle_ms: int, markers: Markers):
+    # Plain values only, so the function runs in Python workers that do not import this
+    # package.
+    boundaries, pageload, quiet = tuple(markers.boundaries), markers.pageload, tuple(markers.quiet)
+    flag, heartbeat = markers.flag, markers.heartbeat
+    dimensions, columns, inputs = list(DIMENSIONS), list(_COLUMNS), list(_INPUT)
+
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         doc = json.loads(state.get[0]) if state.exists else {"buf": [], "ctx": None}
         for pdf in batches:
-            doc["buf"].extend(pdf[_INPUT].astype(object).where(pdf[_INPUT].notna(), None).to_dict("records"))
+            doc["buf"].extend(pdf[inputs].astype(object).where(pdf[inputs].notna(), None).to_dict("records"))
         watermark = state.getCurrentWatermarkMs()
         doc["buf"].sort(key=lambda r: (r["timestamp"], r["seq"]))
         out, ctx = [], doc["ctx"]
@@ -43,25 +49,25 @@ def _sessionise(idle_ms: int, markers: Markers):
         def emit(event, ts, page, load, seq, sub):
             out.append({"guid": key[0], "sessionId": ctx["sid"], "splitSessionId": ctx["split"],
                         "eventId": event, "ts": ts, "pageId": page, "pageLoadTime": load,
-                        **{d: ctx[d] for d in DIMENSIONS}, "seq": seq, "sub": sub})
+                        **{d: ctx[d] for d in dimensions}, "seq": seq, "sub": sub})
 
         while doc["buf"] and doc["buf"][0]["timestamp"] < watermark:
             r = doc["buf"].pop(0)
             ts = int(r["timestamp"])
             if ctx is not None and ctx["pending"] and ts > ctx["last_ts"] + idle_ms:
-                emit(markers.heartbeat, ctx["last_ts"] + idle_ms, ctx["page"], ctx["load"], ctx["last_seq"], 2)
-            if ctx is None or r["eventid"] in markers.boundaries:
+                emit(heartbeat, ctx["last_ts"] + idle_ms, ctx["page"], ctx["load"], ctx["last_seq"], 2)
+            if ctx is None or r["eventid"] in boundaries:
                 page = None if ctx is None else ctx["page"]
                 ctx = {"sid": r["sessionid"], "page": page, "load": ts,
                        "split": f"{r['sessionid'] if r['sessionid'] is not None else 'null'}:{ts}",
-                       **{d: r[d] for d in DIMENSIONS}}
-            elif r["eventid"] == markers.pageload:
-                emit(markers.flag, ts, ctx["page"], ctx["load"], int(r["seq"]), 0)
+                       **{d: r[d] for d in dimensions}}
+            elif r["eventid"] == pageload:
+                emit(flag, ts, ctx["page"], ctx["load"], int(r["seq"]), 0)
                 ctx["page"], ctx["load"] = r["pageId"], ts
             emit(r["eventid"], ts, ctx["page"], ctx["load"], int(r["seq"]), 1)
-            ctx.update(pending=r["eventid"] not in markers.quiet, last_ts=ts, last_seq=int(r["seq"]))
+            ctx.update(pending=r["eventid"] not in quiet, last_ts=ts, last_seq=int(r["seq"]))
         if ctx is not None and ctx["pending"] and watermark > ctx["last_ts"] + idle_ms:
-            emit(markers.heartbeat, ctx["last_ts"] + idle_ms, ctx["page"], ctx["load"], ctx["last_seq"], 2)
+            emit(heartbeat, ctx["last_ts"] + idle_ms, ctx["page"], ctx["load"], ctx["last_seq"], 2)
             ctx["pending"] = False
         doc["ctx"] = ctx
         state.update((json.dumps(doc),))
@@ -71,7 +77,7 @@ def _sessionise(idle_ms: int, markers: Markers):
         if wake:
             state.setTimeoutTimestamp(max(min(wake), watermark + 1))
         if out:
-            yield pd.DataFrame(out, columns=_COLUMNS)
+            yield pd.DataFrame(out, columns=columns)
 
     return step
 
