@@ -56,10 +56,13 @@ def keyed_changelog_messages(changes: DataFrame, key: str, value_cols: list[str]
                     F.when(F.col("op") != "-D", csv_line(value_cols)).alias("value")))
 
 
-def changelog_messages_to_table(messages: DataFrame, ddl: str) -> DataFrame:
+def changelog_messages_to_table(messages: DataFrame, ddl: str, key: str = "id",
+                                key_type: str = "bigint") -> DataFrame:
     """Read keyed messages back as a table: last value per key by seq, null values dropped."""
-    latest = messages.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
-    return read_csv_lines(latest.filter(F.col("value").isNotNull()), ddl)
+    latest = (messages.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
+              .filter(F.col("value").isNotNull()))
+    return latest.select(F.col("key").cast(key_type).alias(key),
+                         F.from_csv(F.col("value"), ddl, CSV_OPTIONS).alias("r")).select(key, "r.*")
 
 
 def keyed_table_upsert(base: DataFrame, updates: DataFrame, key: str | list[str]) -> DataFrame:
