@@ -4,7 +4,6 @@ de-duplication and dictionary backfill."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickhaven.operators import geo
 from clickhaven.plans.common import clean_app_events

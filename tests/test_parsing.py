@@ -1,7 +1,6 @@
 """Action CSV and JSON log parsing, including malformed input made up for the test."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickhaven.sources.actions import parse_actions, parse_actions_strict
 from clickhaven.sources.logs import parse_log_messages

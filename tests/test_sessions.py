@@ -4,7 +4,6 @@ import random
 
 import pytest
 
-from pyspark.sql import functions as F
 
 from clickhaven.operators import sessions, traffic
 

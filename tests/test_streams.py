@@ -1,6 +1,5 @@
 """Streaming jobs end where the batch definitions do, and a rerun repeats nothing."""
 
-import os
 
 from clickhaven.plans import actions, events, orders
 from clickhaven.streaming import jobs
