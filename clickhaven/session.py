@@ -52,9 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input: reruns resume instead of repeating."""
+    """A stable folder for one job over one input: reruns resume instead of repeating.
+
+    The package version is part of the path, so a new release never resumes from a
+    checkpoint whose state layout it does not know.
+    """
+    from clickhaven import __version__
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), job, digest)
+    return os.path.join(checkpoint_root(spark), job, f"v{__version__}", digest)
 
 
 def materialize(df, path: str | None = None):
