@@ -11,11 +11,20 @@ from clickhaven.operators.sessions import DEFAULT_MARKERS, DIMENSIONS, Markers
 
 
 def session_summary(ctx: DataFrame, markers: Markers = DEFAULT_MARKERS) -> DataFrame:
-    """Per (guid, splitSessionId): frozen dimensions, duration with heartbeats, page loads."""
-    return (ctx.groupBy("guid", "splitSessionId")
+    """Per (guid, splitSessionId): frozen dimensions, duration with heartbeats, page loads.
+
+    Rows are first hash-aggregated per boundary (the dimensions are frozen there, so they
+    are part of the key); the rare case of two boundaries sharing one splitSessionId is
+    merged afterwards over that small per-boundary table, keeping the first boundary's
+    dimensions.
+    """
+    per_boundary = (ctx.groupBy("guid", "splitSessionId", "b_ts", "b_seq", *DIMENSIONS)
+                    .agg(F.max(F.greatest("ts", "hb_ts")).alias("_end"), F.min("ts").alias("_start"),
+                         F.count_if(F.col("eventid") == markers.pageload).alias("_pv")))
+    return (per_boundary.groupBy("guid", "splitSessionId")
             .agg(F.min(F.struct("b_ts", "b_seq", *DIMENSIONS)).alias("b"),
-                 (F.max(F.greatest("ts", "hb_ts")) - F.min("ts")).alias("sessionTimeLong"),
-                 F.count_if(F.col("eventid") == markers.pageload).alias("sessionPv"))
+                 (F.max("_end") - F.min("_start")).alias("sessionTimeLong"),
+                 F.sum("_pv").alias("sessionPv"))
             .select("guid", "splitSessionId", *[F.col(f"b.{d}").alias(d) for d in DIMENSIONS],
                     "sessionTimeLong", "sessionPv"))
 
@@ -97,12 +106,11 @@ def cumulate_traffic(traffic: DataFrame, step_ms: int = 600_000, size_ms: int =
     windowed = traffic.select(
         "*", start.alias("ws"),
         F.explode(F.sequence(first_k.cast("int"), F.lit(steps))).alias("k"))
-    sessions = (windowed.groupBy("ws", "k", "guid", "splitSessionId")
-                .agg(F.min(F.struct("ts", "seq", "sub", *DIMENSIONS)).alias("b"),
-                     (F.max("ts") - F.min("ts")).alias("sessionTimeLong"),
-                     F.count_if(F.col("eventId") == markers.pageload).alias("sessionPv"))
-                .select("ws", "k", "guid", "splitSessionId", *[F.col(f"b.{d}").alias(d) for d in DIMENSIONS],
-                        "sessionTimeLong", "sessionPv"))
+    # The session's dimensions are frozen at its boundary, so they are part of the key and
+    # the summary is one hash aggregation.
+    sessions = (windowed.groupBy("ws", "k", "guid", "splitSessionId", *DIMENSIONS)
+                .agg((F.max("ts") - F.min("ts")).alias("sessionTimeLong"),
+                     F.count_if(F.col("eventId") == markers.pageload).alias("sessionPv")))
     cols = ["releaseChannel", "isNew", "deviceType", "province", "city", "region"]
     groupings = {k: v for k, v in TRAFFIC_GROUPINGS.items() if v}
     sets = [[F.col("ws"), F.col("k"), *[F.col(c) for c in g]] for g in groupings.values()]
