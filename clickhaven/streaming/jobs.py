@@ -25,8 +25,9 @@ ORDER_STATE_DDL = ("id BIGINT, seq BIGINT, op STRING, member_id BIGINT, amount D
                    "order_source INT, order_status INT, create_time TIMESTAMP_NTZ, update_time TIMESTAMP_NTZ")
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, name), read_table(spark, data_dir, name).schema)
+def _stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_table(spark, table_path(data_dir, name), read_table(spark, data_dir, name).schema,
+                        max_files_per_trigger)
 
 
 def log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "events"))
 
 
-def action_uv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_uv_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct visitors per channel, kept current on the action stream.
 
     (channel, guid) pairs are de-duplicated in the state store, counts per channel are
@@ -49,7 +50,7 @@ def action_uv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "action_uv_stream", data_dir)
     table = os.path.join(root, "uv")
     ddl = "channel STRING, uv BIGINT"
-    counts = (parse_actions(_stream(spark, data_dir, "action_lines"))
+    counts = (parse_actions(_stream(spark, data_dir, "action_lines", max_files_per_trigger))
               .select("channel", "guid")
               .dropDuplicates(["channel", "guid"])
               .groupBy("channel").agg(F.count("guid").alias("uv")))
@@ -142,7 +143,8 @@ def merge_order_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
             .select("id", "s.*"))
 
 
-def order_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_snapshot_upsert(spark: SparkSession, data_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the primary-keyed order table current from the change stream.
 
     Every micro-batch is merged into the stored state and written as the version named by
@@ -156,7 +158,7 @@ def order_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         base = sinks.read_latest(batch.sparkSession, table, ORDER_STATE_DDL, before=batch_id)
         sinks.write_version(merge_order_changes(base, batch), table, batch_id)
 
-    writer = (_stream(spark, data_dir, "order_changes").writeStream.foreachBatch(merge)
+    writer = (_stream(spark, data_dir, "order_changes", max_files_per_trigger).writeStream.foreachBatch(merge)
               .option("checkpointLocation", os.path.join(root, "_checkpoint")))
     run_available_now(writer)
     state = sinks.read_latest(spark, table, ORDER_STATE_DDL)

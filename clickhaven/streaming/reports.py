@@ -16,7 +16,7 @@ RETENTION_DDL = ("CALC_DATE STRING, releasechannel STRING, devicetype STRING, "
                  ", ".join(f"ret_{n}day BIGINT" for n in range(1, 8)))
 
 
-def retention_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_report_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Retention for the latest day, updated with every micro-batch of detail events.
 
     Each batch appends its distinct daily activity to a folder named by the batch id
@@ -25,7 +25,8 @@ def retention_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = job_dir(spark, "retention_stream", data_dir)
     activity_path, report_path = os.path.join(root, "activity"), os.path.join(root, "report")
-    detail = stream_table(spark, table_path(data_dir, "detail_log"), read_table(spark, data_dir, "detail_log").schema)
+    detail = stream_table(spark, table_path(data_dir, "detail_log"), read_table(spark, data_dir, "detail_log").schema,
+                          max_files_per_trigger)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         daily_activity(batch).write.mode("overwrite").partitionBy("day").parquet(

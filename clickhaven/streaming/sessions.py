@@ -98,10 +98,11 @@ def sessionise_stream(detail: DataFrame, delay: str = "10 minutes", idle_ms: int
         GroupStateTimeout.EventTimeTimeout)
 
 
-def traffic_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_stream_sessions(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams detail events through the stateful sessioniser into a traffic table."""
     root = job_dir(spark, "traffic_stream_sessions", data_dir)
-    detail = stream_table(spark, table_path(data_dir, "detail_log"), read_table(spark, data_dir, "detail_log").schema)
+    detail = stream_table(spark, table_path(data_dir, "detail_log"), read_table(spark, data_dir, "detail_log").schema,
+                          max_files_per_trigger)
     writer = (sessionise_stream(detail).writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", os.path.join(root, "_checkpoint")))
     run_available_now(writer, os.path.join(root, "traffic"))
