@@ -83,7 +83,7 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
 def chunked_running(df: DataFrame, keys: list[str], order: list[str], time_col: str,
                     specs: list[Running], next_cols: tuple[str, ...] = (),
                     first_cols: tuple[str, ...] = (), chunk_ms: int = DEFAULT_CHUNK_MS,
-                    materialize_input: bool = False) -> DataFrame:
+                    materialize_input: bool = False, dedup_col: str | None = None) -> DataFrame:
     """Adds each spec's running value in ``order`` per key, plus ``next_<c>`` (the next
     row's value of c, null after a key's last row) and ``first_<c>`` (the key's first row).
 
@@ -92,6 +92,11 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[str], time_col:
     it is computed twice unless Spark reuses its shuffle; ``materialize_input`` writes it
     once to the shared checkpoint folder first, which is what chained scans need (each
     scan's output is the next one's input, and recomputation would multiply per level).
+
+    ``dedup_col`` names a column whose equal values mark identical copies of a row (for
+    example a delivery sequence number that is also the last order column); copies sit
+    next to each other in the scan's own partitions, so they are dropped there without a
+    separate de-duplication shuffle.
     """
     if materialize_input:
         df = materialize(df)
@@ -101,6 +106,9 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[str], time_col:
     row_cols = list(dict.fromkeys([*next_cols, *first_cols]))
     row_struct = F.struct(*[F.col(c).alias(c) for c in row_cols]) if row_cols else F.lit(None)
 
+    if dedup_col is not None:
+        copy = F.coalesce(F.lag(F.col(dedup_col)).over(w) == F.col(dedup_col), F.lit(False))
+        data = data.withColumn("_copy", copy).filter(~F.col("_copy")).drop("_copy")
     local_cols = [_local(s, w).alias(f"_l_{s.name}") for s in specs]
     local_cols += [F.lead(F.col(c)).over(w).alias(f"_n_{c}") for c in next_cols]
     local_cols.append(F.lead(F.lit(True)).over(w).alias("_has_next"))

@@ -42,18 +42,17 @@ DEFAULT_MARKERS = Markers()
 
 
 def session_input(detail: DataFrame) -> DataFrame:
-    """Detail rows of known users, each delivery once, with traffic column names.
+    """Detail rows of known users with traffic column names.
 
-    Repeated deliveries are identical rows, so after projecting the scalar columns a hash
-    ``distinct`` removes them (with map-side partial de-duplication).
+    Repeated deliveries (identical rows sharing a seq) are still present; the ordered scan
+    drops them inside its own partitions, so they cost no separate shuffle.
     """
     return (detail.filter(F.col("guid").isNotNull())
             .select("seq", "guid", "sessionid", "eventid", "timestamp",
                     F.col("properties")["pageId"].alias("pageId"),
                     "province", "city", "region",
                     F.col("devicetype").alias("deviceType"), "isNew",
-                    F.col("releasechannel").alias("releaseChannel"))
-            .distinct())
+                    F.col("releasechannel").alias("releaseChannel")))
 
 
 def session_context(detail: DataFrame, idle_ms: int = 5000,
@@ -92,7 +91,7 @@ def session_context(detail: DataFrame, idle_ms: int = 5000,
          Running("_prev_page", "last", page, before=True),
          Running("_prev_load", "last", load_time, before=True)],
         next_cols=("timestamp", "eventid"), first_cols=("seq", "timestamp", "_session"),
-        chunk_ms=chunk_ms)
+        chunk_ms=chunk_ms, dedup_col="seq")
 
     first_seq = F.col("first_seq")
     is_first = F.col("seq") == first_seq
