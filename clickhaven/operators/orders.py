@@ -49,6 +49,40 @@ def order_item_window_join(order_changes: DataFrame, item_changes: DataFrame,
                          F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
 
 
+_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def _seconds(duration: str) -> int:
+    """``"10 minutes"`` -> 600; the duration forms used for window sizes here."""
+    amount, unit = duration.split()
+    return int(amount) * _UNITS[unit.lower().rstrip("s")]
+
+
+def sliced_hop(df: DataFrame, time_col: str, size: str, slide: str, keys: list[str],
+               partial: list[Column], final: list[Column]) -> DataFrame:
+    """Sliding-window totals computed from per-slice totals.
+
+    Rows are first aggregated per slide-wide slice (each row in exactly one), then every
+    slice total is credited to the ``size / slide`` windows that contain the slice, and
+    the windows are summed.  Only slice totals are expanded, never the input rows.  The
+    ``partial`` aggregates must be re-aggregable by the ``final`` ones (counts and sums).
+    Output: ``w`` (struct start, end) plus the keys and the final aggregates.
+    """
+    size_s, slide_s = _seconds(size), _seconds(slide)
+    if size_s % slide_s:
+        raise ValueError("size must be a multiple of slide")
+    slices = (df.filter(F.col(time_col).isNotNull())
+              .groupBy(F.window(time_col, slide).start.alias("_slice"), *keys).agg(*partial))
+    spread = slices.select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))).alias("_j"))
+    start = F.col("_slice") - F.make_dt_interval(secs=F.col("_j") * slide_s)
+    windows = spread.withColumn("_ws", start)
+    return (windows.groupBy("_ws", *keys).agg(*final)
+            .withColumn("w", F.struct(F.col("_ws").alias("start"),
+                                      (F.col("_ws") + F.make_dt_interval(secs=F.lit(size_s))).alias("end")))
+            .drop("_ws"))
+
+
 def _hop(time_col: str, size: str, slide: str) -> Column:
     return F.window(time_col, size, slide).alias("w")
 
@@ -60,17 +94,19 @@ def _window_cols() -> list[Column]:
 def hop_orders(order_changes: DataFrame, size: str = "1 hour", slide: str = "10 minutes",
                time_col: str = "create_time") -> DataFrame:
     """Count and value of inserted orders per sliding window; later changes never count."""
-    orders = inserts_only(order_changes).filter(F.col(time_col).isNotNull())
-    return (orders.groupBy(_hop(time_col, size, slide))
-            .agg(F.count("*").alias("order_cnt"), F.sum("amount").alias("order_amt"))
+    orders = inserts_only(order_changes)
+    return (sliced_hop(orders, time_col, size, slide, [],
+                       [F.count("*").alias("_n"), F.sum("amount").alias("_amt")],
+                       [F.sum("_n").alias("order_cnt"), F.sum("_amt").alias("order_amt")])
             .select(*_window_cols(), "order_cnt", "order_amt"))
 
 
 def hop_orders_by_pay_type(order_changes: DataFrame, size: str = "1 hour", slide: str = "10 minutes",
                            time_col: str = "create_time") -> DataFrame:
-    orders = inserts_only(order_changes).filter(F.col(time_col).isNotNull())
-    return (orders.groupBy(_hop(time_col, size, slide), "pay_type")
-            .agg(F.count("*").alias("order_cnt"), F.sum("amount").alias("order_amt"))
+    orders = inserts_only(order_changes)
+    return (sliced_hop(orders, time_col, size, slide, ["pay_type"],
+                       [F.count("*").alias("_n"), F.sum("amount").alias("_amt")],
+                       [F.sum("_n").alias("order_cnt"), F.sum("_amt").alias("order_amt")])
             .select(*_window_cols(), "pay_type", "order_cnt", "order_amt"))
 
 
@@ -86,8 +122,9 @@ def hop_orders_by_category(order_changes: DataFrame, item_changes: DataFrame,
 
 def _hop_top(lines: DataFrame, by: str, measure: Column, name: str, n: int,
              size: str, slide: str) -> DataFrame:
-    totals = (lines.filter(F.col("create_time").isNotNull())
-              .groupBy(_hop("create_time", size, slide), by).agg(measure.alias(name)))
+    """Top ``n`` values of ``by`` per sliding window by a summed ``measure``."""
+    totals = sliced_hop(lines, "create_time", size, slide, [by], [measure.alias("_part")],
+                        [F.sum("_part").alias(name)])
     w = Window.partitionBy("w").orderBy(F.col(name).desc_nulls_last(), F.col(by).asc_nulls_first())
     return (totals.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= n)
             .select(*_window_cols(), by, name, F.col("rn").cast("int").alias("rn")))
