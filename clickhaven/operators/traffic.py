@@ -102,15 +102,17 @@ def cumulate_traffic(traffic: DataFrame, step_ms: int = 600_000, size_ms: int =
         raise ValueError("size must be a multiple of step")
     steps = size_ms // step_ms
     start = F.floor(F.col("ts") / size_ms) * size_ms
-    first_k = F.floor((F.col("ts") - start) / step_ms) + 1
-    windowed = traffic.select(
-        "*", start.alias("ws"),
-        F.explode(F.sequence(first_k.cast("int"), F.lit(steps))).alias("k"))
-    # The session's dimensions are frozen at its boundary, so they are part of the key and
-    # the summary is one hash aggregation.
+    first_k = (F.floor((F.col("ts") - start) / step_ms) + 1).cast("int")
+    # Each session is summarised per step-wide slice first (its dimensions are frozen at
+    # its boundary, so they are part of the key); only these slice summaries are credited
+    # to the windows that contain them, never the traffic rows themselves.
+    slices = (traffic.groupBy(start.alias("ws"), first_k.alias("k0"), "guid", "splitSessionId", *DIMENSIONS)
+              .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+                   F.count_if(F.col("eventId") == markers.pageload).alias("_pv")))
+    windowed = slices.select("*", F.explode(F.sequence(F.col("k0"), F.lit(steps))).alias("k"))
     sessions = (windowed.groupBy("ws", "k", "guid", "splitSessionId", *DIMENSIONS)
-                .agg((F.max("ts") - F.min("ts")).alias("sessionTimeLong"),
-                     F.count_if(F.col("eventId") == markers.pageload).alias("sessionPv")))
+                .agg((F.max("_last") - F.min("_first")).alias("sessionTimeLong"),
+                     F.sum("_pv").alias("sessionPv")))
     cols = ["releaseChannel", "isNew", "deviceType", "province", "city", "region"]
     groupings = {k: v for k, v in TRAFFIC_GROUPINGS.items() if v}
     sets = [[F.col("ws"), F.col("k"), *[F.col(c) for c in g]] for g in groupings.values()]

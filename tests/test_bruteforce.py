@@ -146,3 +146,41 @@ def test_identity_matches_model(spark, data_root, scale):
     assert got_i == inferred
     got_t = {r.deviceid: (r.guid, r.firstAccessTime) for r in events.assign_temp_guid(spark, data_dir).collect()}
     assert got_t == temps
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_cumulate_traffic_matches_row_windows(spark, data_root, scale):
+    """Every traffic row credited directly to each window that contains it."""
+    from collections import defaultdict
+    from clickhaven.operators import sessions as sess
+    from clickhaven.operators.traffic import TRAFFIC_GROUPINGS
+    data_dir = os.path.join(data_root, scale)
+    rows = sess.traffic_rows(sess.session_context(spark.read.parquet(os.path.join(data_dir, "detail_log.parquet"))))
+    per_session = defaultdict(lambda: [None, None, 0])
+    for r in rows.collect():
+        ws = r.ts // 3_600_000 * 3_600_000
+        dims = (r.province, r.city, r.region, r.deviceType, r.isNew, r.releaseChannel)
+        for k in range((r.ts - ws) // 600_000 + 1, 7):
+            acc = per_session[(ws, k, r.guid, r.splitSessionId, dims)]
+            acc[0] = r.ts if acc[0] is None else min(acc[0], r.ts)
+            acc[1] = r.ts if acc[1] is None else max(acc[1], r.ts)
+            acc[2] += r.eventId == "pageload"
+    names = ["province", "city", "region", "deviceType", "isNew", "releaseChannel"]
+    want = defaultdict(lambda: [set(), 0, 0, 0])
+    for (ws, k, guid, split, dims), (first, last, pv) in per_session.items():
+        d = dict(zip(names, dims))
+        for grouping, cols in TRAFFIC_GROUPINGS.items():
+            if not cols:
+                continue
+            key = (ws + k * 600_000, grouping, tuple(d[c] for c in cols))
+            acc = want[key]
+            acc[0].add(guid)
+            acc[1] += pv
+            acc[2] += last - first
+            acc[3] += 1
+    got = {}
+    for r in traffic.cumulate_traffic(spark, data_dir).collect():
+        cols = TRAFFIC_GROUPINGS[r.grouping]
+        end_ms = int(r.window_end.timestamp() * 1000)
+        got[(end_ms, r.grouping, tuple(getattr(r, c) for c in cols))] = (r.uv, r.pv, r.timeLong, r.sessionCnt)
+    assert got == {k: (len(v[0]), v[1], v[2], v[3]) for k, v in want.items()}
