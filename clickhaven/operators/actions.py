@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickhaven.operators.windows import sliced_hop
 from clickhaven.sources.actions import with_event_time
 
 
@@ -78,10 +79,14 @@ def tumble_uv(actions: DataFrame, size: str = "2 seconds") -> DataFrame:
 
 
 def hop_uv(actions: DataFrame, size: str = "6 seconds", slide: str = "2 seconds") -> DataFrame:
-    """Distinct visitors per channel in sliding windows, with ``window_time`` = end - 1 ms."""
+    """Distinct visitors per channel in sliding windows, with ``window_time`` = end - 1 ms.
+
+    Actions are first reduced to distinct (slice, channel, guid) rows, which is exact for
+    distinct counts; only those are expanded into the windows containing each slice.
+    """
     timed = with_event_time(actions)
-    return (timed.groupBy(F.window("rt", size, slide).alias("w"), "channel")
-            .agg(F.countDistinct("guid").alias("uv"))
+    return (sliced_hop(timed, "rt", size, slide, ["channel"], [F.count("*").alias("_n")],
+                       [F.countDistinct("guid").alias("uv")], slice_keys=["guid"])
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     (F.col("w.end") - F.expr("INTERVAL 1 MILLISECOND")).alias("window_time"),
                     "channel", "uv"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickhaven.operators.windows import sliced_hop
 from clickhaven.schemas import ORDER_COLUMNS, ORDER_ITEM_COLUMNS
 from clickhaven.sources.changelog import current_state, inserts_only
 
@@ -49,44 +50,6 @@ def order_item_window_join(order_changes: DataFrame, item_changes: DataFrame,
                          F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
 
 
-_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-
-
-def _seconds(duration: str) -> int:
-    """``"10 minutes"`` -> 600; the duration forms used for window sizes here."""
-    amount, unit = duration.split()
-    return int(amount) * _UNITS[unit.lower().rstrip("s")]
-
-
-def sliced_hop(df: DataFrame, time_col: str, size: str, slide: str, keys: list[str],
-               partial: list[Column], final: list[Column]) -> DataFrame:
-    """Sliding-window totals computed from per-slice totals.
-
-    Rows are first aggregated per slide-wide slice (each row in exactly one), then every
-    slice total is credited to the ``size / slide`` windows that contain the slice, and
-    the windows are summed.  Only slice totals are expanded, never the input rows.  The
-    ``partial`` aggregates must be re-aggregable by the ``final`` ones (counts and sums).
-    Output: ``w`` (struct start, end) plus the keys and the final aggregates.
-    """
-    size_s, slide_s = _seconds(size), _seconds(slide)
-    if size_s % slide_s:
-        raise ValueError("size must be a multiple of slide")
-    slices = (df.filter(F.col(time_col).isNotNull())
-              .groupBy(F.window(time_col, slide).start.alias("_slice"), *keys).agg(*partial))
-    spread = slices.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))).alias("_j"))
-    start = F.col("_slice") - F.make_dt_interval(secs=F.col("_j") * slide_s)
-    windows = spread.withColumn("_ws", start)
-    return (windows.groupBy("_ws", *keys).agg(*final)
-            .withColumn("w", F.struct(F.col("_ws").alias("start"),
-                                      (F.col("_ws") + F.make_dt_interval(secs=F.lit(size_s))).alias("end")))
-            .drop("_ws"))
-
-
-def _hop(time_col: str, size: str, slide: str) -> Column:
-    return F.window(time_col, size, slide).alias("w")
-
-
 def _window_cols() -> list[Column]:
     return [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
 
@@ -113,10 +76,11 @@ def hop_orders_by_pay_type(order_changes: DataFrame, size: str = "1 hour", slide
 def hop_orders_by_category(order_changes: DataFrame, item_changes: DataFrame,
                            size: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
     """Per payment type and category: distinct orders and ``sum(quantity * price)``."""
-    lines = inserted_lines_with_orders(order_changes, item_changes).filter(F.col("create_time").isNotNull())
-    return (lines.groupBy(_hop("create_time", size, slide), "pay_type", "product_category_id")
-            .agg(F.countDistinct("id").alias("order_cnt"),
-                 F.sum(F.col("quantity") * F.col("price")).alias("order_amt"))
+    lines = inserted_lines_with_orders(order_changes, item_changes)
+    return (sliced_hop(lines, "create_time", size, slide, ["pay_type", "product_category_id"],
+                       [F.sum(F.col("quantity") * F.col("price")).alias("_amt")],
+                       [F.countDistinct("id").alias("order_cnt"), F.sum("_amt").alias("order_amt")],
+                       slice_keys=["id"])
             .select(*_window_cols(), "pay_type", "product_category_id", "order_cnt", "order_amt"))
 
 
