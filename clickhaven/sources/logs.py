@@ -63,14 +63,11 @@ def parse_log_messages(messages: DataFrame, value_col: str = "value",
     return parsed.select(*keep, *out)
 
 
-def log_stream_source(spark: SparkSession, path: str, schema: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of landed log messages (Parquet files) with an explicit schema.
+def log_stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed log messages read as a stream with an explicit schema, from the earliest file.
 
-    On a cluster the same parser runs over ``spark.readStream.format("kafka")``; the
-    message value column is then ``CAST(value AS STRING)``.
+    Locally a topic is a Parquet table of messages; on a cluster the same parser runs over
+    ``spark.readStream.format("kafka")`` with ``CAST(value AS STRING)`` as the value.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    from clickhaven.streaming.runner import stream_table
+    return stream_table(spark, path, schema, max_files_per_trigger)

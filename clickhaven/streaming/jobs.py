@@ -17,7 +17,7 @@ from clickhaven.schemas import ORDER_COLUMNS
 from clickhaven.session import job_dir
 from clickhaven.sources import sinks
 from clickhaven.sources.actions import parse_actions
-from clickhaven.sources.logs import parse_log_messages
+from clickhaven.sources.logs import log_stream_source, parse_log_messages
 from clickhaven.sources.tables import read_table, table_path
 from clickhaven.streaming.runner import run_available_now, stream_table, with_event_watermark
 
@@ -33,7 +33,8 @@ def _stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger
 def log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON messages, typed, landed in an append-only table (exactly once per message)."""
     root = job_dir(spark, "log_stream_ingest", data_dir)
-    events = parse_log_messages(_stream(spark, data_dir, "log_lines"))
+    messages = log_stream_source(spark, table_path(data_dir, "log_lines"), read_table(spark, data_dir, "log_lines").schema)
+    events = parse_log_messages(messages)
     writer = events.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "_checkpoint"))
     run_available_now(writer, os.path.join(root, "events"))
     return spark.read.parquet(os.path.join(root, "events"))

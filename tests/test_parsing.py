@@ -44,3 +44,10 @@ def test_clean_events(spark):
             (" ", "e", 1700000000000, {})]
     df = spark.createDataFrame(rows, "deviceid STRING, eventid STRING, timestamp BIGINT, properties MAP<STRING,STRING>")
     assert [r.deviceid for r in clean_events(df).collect()] == ["d", "d　"]
+
+
+def test_time_columns(spark):
+    from clickhaven.operators.cleaning import with_time_columns
+    df = with_time_columns(spark.createDataFrame([(1_700_000_000_123,)], "t BIGINT"), "t")
+    row = df.first()
+    assert row.rt.timestamp() * 1000 == 1_700_000_000_123 and row.pt is not None
