@@ -15,6 +15,7 @@ GEO_DICT_DDL = "geoHashCode STRING, province STRING, city STRING, region STRING"
 
 
 def area_reference_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towns and districts of the area tree with their named ancestors and coordinates."""
     return geo.area_reference_points(read_table(spark, data_dir, "areas"))
 
 
@@ -30,6 +31,7 @@ def geo_dict_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds ``geoHashCode`` and the dictionary's place names; a miss gives 未知 in all three."""
     events = clean_app_events(spark, data_dir, ["seq", "latitude", "longitude"])
     return geo.geo_enrich(events, geo_dict(spark, data_dir)).select("seq", "geoHashCode", "province", "city", "region")
 
@@ -49,10 +51,12 @@ def _unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_gps_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct coordinate outside the dictionary once, with the first seq that carried it."""
     return geo.unknown_gps_dedup(_unknown(spark, data_dir))
 
 
 def unknown_gps_bloom_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates outside the dictionary passed at most once through fixed-size Bloom filters."""
     return geo.unknown_gps_bloom_dedup(_unknown(spark, data_dir))
 
 

@@ -19,58 +19,72 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_inserts_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted orders only, each change once."""
     return inserts_only(_orders(spark, data_dir)).drop("op")
 
 
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current order table described by the order change log."""
     return orders.current_orders(_orders(spark, data_dir))
 
 
 def order_item_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current order-line table described by the line change log."""
     return orders.current_order_items(_items(spark, data_dir))
 
 
 def order_item_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted orders joined with their inserted lines (no time bound)."""
     return orders.order_item_join(_orders(spark, data_dir), _items(spark, data_dir))
 
 
 def order_item_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted orders and lines whose changes fall in the same tumbling window."""
     return orders.order_item_window_join(_orders(spark, data_dir), _items(spark, data_dir))
 
 
 def hop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value of inserted orders per sliding window; later changes never count."""
     return orders.hop_orders(_orders(spark, data_dir))
 
 
 def hop_orders_by_pay_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value of inserted orders per payment type and sliding window."""
     return orders.hop_orders_by_pay_type(_orders(spark, data_dir))
 
 
 def hop_orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and purchase amount per payment type, category and sliding window."""
     return orders.hop_orders_by_category(_orders(spark, data_dir), _items(spark, data_dir))
 
 
 def hop_top_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five categories by units sold per sliding hour, every ten minutes."""
     return orders.hop_top_by_quantity(_orders(spark, data_dir), _items(spark, data_dir))
 
 
 def hop_top_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five categories by purchase amount per sliding hour, every ten minutes."""
     return orders.hop_top_by_amount(_orders(spark, data_dir), _items(spark, data_dir))
 
 
 def hop_top_by_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten products by coupon discount per sliding hour, every ten minutes."""
     return orders.hop_top_by_coupon(_orders(spark, data_dir), _items(spark, data_dir))
 
 
 def orders_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value of current orders created on ``as_of`` (default: latest creation day)."""
     return orders.orders_today(_orders(spark, data_dir))
 
 
 def orders_by_pay_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and value of current orders per payment type."""
     return orders.orders_by_pay_type(_orders(spark, data_dir))
 
 
 def orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running distinct orders and purchase amount per category over current lines."""
     return orders.orders_by_category(_items(spark, data_dir))
 
 

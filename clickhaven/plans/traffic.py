@@ -15,58 +15,72 @@ def _ctx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detail event with its session id and the session's frozen dimensions."""
     return sessions.split_sessions(_ctx(spark, data_dir))
 
 
 def carry_page_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detail event with the current page and when it was loaded."""
     return sessions.carry_page_context(_ctx(spark, data_dir))
 
 
 def page_close_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page-close marker emitted before each non-boundary page load."""
     return sessions.page_close_markers(_ctx(spark, data_dir))
 
 
 def idle_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The idle heartbeat emitted after each event followed by more than five idle seconds."""
     return sessions.idle_heartbeats(_ctx(spark, data_dir))
 
 
 def traffic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic table: every detail event with session and page context, plus flags and heartbeats."""
     return sessions.traffic_rows(_ctx(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (guid, splitSessionId): frozen dimensions, duration with heartbeats, page loads."""
     return traffic.session_summary(_ctx(spark, data_dir))
 
 
 def traffic_multidim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UV, PV, time and sessions overall, by channel, channel and new flag, device, place."""
     return traffic.traffic_multidim(traffic.session_summary(_ctx(spark, data_dir)))
 
 
 def page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dwell time of every page visit, including its close marker and idle heartbeats."""
     return traffic.page_visits(_ctx(spark, data_dir))
 
 
 def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: total dwell time, distinct sessions, visits and distinct visitors."""
     return traffic.page_stats(traffic.page_visits(_ctx(spark, data_dir)))
 
 
 def top_pages_by_pv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty pages with the most visits."""
     return traffic.top_pages(page_stats(spark, data_dir), "pagePv")
 
 
 def top_pages_by_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty pages with the most distinct visitors."""
     return traffic.top_pages(page_stats(spark, data_dir), "pageUv")
 
 
 def top_pages_by_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty pages with the most dwell time."""
     return traffic.top_pages(page_stats(spark, data_dir), "pageTimeLong")
 
 
 def cumulate_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic measures since the start of each ``size`` period, refreshed every ``step``."""
     return traffic.cumulate_traffic(sessions.traffic_rows(_ctx(spark, data_dir)))
 
 
 def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active on the latest day per channel and device type, by days since first seen."""
     return traffic.retention_report(detail(spark, data_dir))
 
 
@@ -79,6 +93,7 @@ def promoted_pages(visits: DataFrame, top_n: int = 10) -> DataFrame:
 
 
 def promoted_product_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, visitors, sessions and dwell time of the pages that show promoted products."""
     visits = materialize(traffic.page_visits(_ctx(spark, data_dir)))
     return traffic.promoted_product_traffic(visits, promoted_pages(visits))
 
