@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickhaven.operators import geo
+from clickhaven.operators.lookup import broadcast_if_small
 from clickhaven.plans.common import clean_app_events
 from clickhaven.session import job_dir
 from clickhaven.sources import sinks
@@ -20,13 +21,14 @@ def area_reference_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_dict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.geo_dict_build(read_table(spark, data_dir, "areas"))
+    """The geography dictionary of the area tree, broadcast when its row count allows."""
+    return broadcast_if_small(geo.geo_dict_build(read_table(spark, data_dir, "areas")))
 
 
 def geo_dict_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the dictionary and stores it as a keyed table version; returns the stored table."""
     path = job_dir(spark, "geo_dict", data_dir)
-    sinks.write_version(geo_dict(spark, data_dir), path, 0)
+    sinks.write_version(geo.geo_dict_build(read_table(spark, data_dir, "areas")), path, 0)
     return sinks.read_latest(spark, path, GEO_DICT_DDL)
 
 
