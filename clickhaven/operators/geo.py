@@ -134,7 +134,16 @@ def unknown_gps_bloom_dedup(coords: DataFrame, capacity: int = BLOOM_CAPACITY,
     spark = coords.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits, hashes = bloom_parameters(max(1, capacity // n), fpp)
-    hashed = (coords.select("longitude", "latitude")
+
+    def drop_batch_copies(batches):
+        # Before the shuffle: a device that repeats one position (a shared kiosk) sends it
+        # once per Arrow batch instead of once per event, so no task inherits its volume.
+        for pdf in batches:
+            yield pdf.drop_duplicates()
+
+    local_unique = coords.select("longitude", "latitude").mapInPandas(
+        drop_batch_copies, "longitude DOUBLE, latitude DOUBLE")
+    hashed = (local_unique
               .withColumn("_h1", F.xxhash64("longitude", "latitude"))
               .withColumn("_h2", F.xxhash64("latitude", "longitude", F.lit("salt")))
               .repartition(n, "longitude", "latitude"))
