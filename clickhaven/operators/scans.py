@@ -52,16 +52,13 @@ def _local(spec: Running, w) -> Column:
     raise ValueError(spec.kind)
 
 
-def _chunk_total(spec: Running) -> Column:
-    """The spec's value over a whole chunk, read on the chunk's last row."""
-    local = F.col(f"_l_{spec.name}")
-    if not spec.before:
-        return local
+def _chunk_total(spec: Running, order: Column) -> Column:
+    """The spec's value over a whole chunk, as an aggregate that combines map-side."""
     if spec.kind == "sum":
-        return F.coalesce(local, F.lit(0)) + F.coalesce(spec.value, F.lit(0))
+        return F.sum(spec.value)
     if spec.kind == "min":
-        return F.least(local, spec.value)
-    return F.coalesce(spec.value, local)
+        return F.min(spec.value)
+    return F.max_by(spec.value, F.when(spec.value.isNotNull(), order))
 
 
 def _carry(kind: str, col: str, frame) -> Column:
@@ -106,19 +103,24 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[str], time_col:
     row_cols = list(dict.fromkeys([*next_cols, *first_cols]))
     row_struct = F.struct(*[F.col(c).alias(c) for c in row_cols]) if row_cols else F.lit(None)
 
+    if dedup_col is not None and any(sp.kind == "sum" for sp in specs):
+        raise ValueError("running sums need input without repeated rows")
+    raw = data
     if dedup_col is not None:
         copy = F.coalesce(F.lag(F.col(dedup_col)).over(w) == F.col(dedup_col), F.lit(False))
         data = data.withColumn("_copy", copy).filter(~F.col("_copy")).drop("_copy")
     local_cols = [_local(s, w).alias(f"_l_{s.name}") for s in specs]
     local_cols += [F.lead(F.col(c)).over(w).alias(f"_n_{c}") for c in next_cols]
     local_cols.append(F.lead(F.lit(True)).over(w).alias("_has_next"))
-    local_cols.append(F.first(row_struct).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_chunk_first"))
     local = data.select("*", *local_cols)
 
-    # The last row of every chunk carries the chunk's totals; the summaries and the
-    # windowed rows share one shuffle of the input.
-    summary = local.filter(F.col("_has_next").isNull()).select(
-        *part, *[_chunk_total(s).alias(f"_t_{s.name}") for s in specs], "_chunk_first")
+    # Chunk summaries are aggregations over the input, combined map-side before their
+    # shuffle, so this branch moves about one row per chunk and map task, not every row.
+    # Repeated rows cannot change a minimum, a last value or a first row.
+    order_struct = F.struct(*[F.col(c) for c in order])
+    summary = raw.groupBy(*part).agg(
+        *[_chunk_total(sp, order_struct).alias(f"_t_{sp.name}") for sp in specs],
+        F.min_by(row_struct, order_struct).alias("_chunk_first"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
     earlier = wc.rowsBetween(Window.unboundedPreceding, -1)
     carried = [_carry(s.kind, f"_t_{s.name}", earlier).alias(f"_c_{s.name}") for s in specs]
