@@ -184,3 +184,27 @@ def test_cumulate_traffic_matches_row_windows(spark, data_root, scale):
         end_ms = int(r.window_end.timestamp() * 1000)
         got[(end_ms, r.grouping, tuple(getattr(r, c) for c in cols))] = (r.uv, r.pv, r.timeLong, r.sessionCnt)
     assert got == {k: (len(v[0]), v[1], v[2], v[3]) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_session_summary_matches_model(spark, data_root, scale):
+    from collections import defaultdict
+    from tests.models import sessionise
+    data_dir = os.path.join(data_root, scale)
+    detail = pd.read_parquet(os.path.join(data_dir, "detail_log.parquet"))
+    detail = detail[detail.guid.notna()].drop_duplicates("seq")
+    rows = [dict(seq=int(r.seq), guid=int(r.guid), sessionid=r.sessionid, eventid=r.eventid,
+                 timestamp=int(r.timestamp), pageId=dict(r.properties).get("pageId"))
+            for r in detail.itertuples()]
+    ctx, _, beats = sessionise(rows)
+    times, pv = defaultdict(list), defaultdict(int)
+    for r in rows:
+        key = (r["guid"], ctx[r["seq"]][0])
+        times[key].append(r["timestamp"])
+        pv[key] += r["eventid"] == "pageload"
+    for guid, ts, after_seq in beats:
+        times[(guid, ctx[after_seq][0])].append(ts)
+    want = {k: (max(v) - min(v), pv[k]) for k, v in times.items()}
+    got = {(r.guid, r.splitSessionId): (r.sessionTimeLong, r.sessionPv)
+           for r in traffic.session_summary(spark, data_dir).collect()}
+    assert got == want
