@@ -5,9 +5,10 @@ shared device or user holding a large share of all events then becomes the whole
 :func:`chunked_running` splits every key's rows into time chunks and runs in two levels:
 
 1. windows over ``(key, chunk)`` give each row its running value *within* its chunk;
-2. each chunk is summarised (its total, minimum, last non-null value, first row), and a
-   window over the small per-key table of chunk summaries gives each chunk the value
-   carried in from all earlier chunks, the key's first row and the next chunk's first row;
+2. each chunk is summarised by an aggregation that Spark combines map-side (its total,
+   minimum, last non-null value, first row), and a window over the small per-key table of
+   chunk summaries gives each chunk the value carried in from all earlier chunks, the
+   key's first row and the next chunk's first row;
 3. one equi-join on ``(key, chunk)`` combines the two.
 
 A key's chunk table holds at most ``time span / chunk width`` rows, and a chunk holds only
