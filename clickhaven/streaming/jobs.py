@@ -144,23 +144,46 @@ def merge_order_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
             .select("id", "s.*"))
 
 
+def _versions_after(spark: SparkSession, path: str, after: int, upto: int) -> list[str]:
+    return [sinks.version_path(path, v) for v in sinks.committed_versions(spark, path) if after < v <= upto]
+
+
+def read_order_state(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Keyed order state: the newest compacted snapshot merged with the later deltas."""
+    snapshots, deltas = os.path.join(root, "snapshots"), os.path.join(root, "deltas")
+    limit = upto if upto is not None else 2 ** 62
+    snap_versions = [v for v in sinks.committed_versions(spark, snapshots) if v <= limit]
+    snap_version = snap_versions[-1] if snap_versions else -1
+    base = (spark.read.schema(ORDER_STATE_DDL).parquet(sinks.version_path(snapshots, snap_version))
+            if snap_versions else spark.createDataFrame([], ORDER_STATE_DDL))
+    later = _versions_after(spark, deltas, snap_version, limit)
+    if not later:
+        return base
+    return merge_order_changes(base, spark.read.schema(ORDER_STATE_DDL).parquet(*later))
+
+
 def order_snapshot_upsert(spark: SparkSession, data_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, compact_every: int = 8) -> DataFrame:
     """Keeps the primary-keyed order table current from the change stream.
 
-    Every micro-batch is merged into the stored state and written as the version named by
-    its batch id; a retried batch reads the same previous version and rewrites the same
-    result.  The order table is the latest version without deleted orders.
+    Every micro-batch writes only its own changes, reduced to the newest per order, as
+    the delta named by its batch id; every ``compact_every`` batches the newest snapshot
+    and the deltas since are merged into a new snapshot.  A retried batch rewrites the
+    same delta (and snapshot) from the same inputs, and reading merges the newest snapshot
+    with the later deltas by greatest seq, so a late change never overwrites a newer one.
+    The order table is that state without deleted orders.
     """
-    root = job_dir(spark, "order_snapshot_upsert", data_dir)
-    table = os.path.join(root, "orders")
+    root = os.path.join(job_dir(spark, "order_snapshot_upsert", data_dir), "orders")
+    snapshots, deltas = os.path.join(root, "snapshots"), os.path.join(root, "deltas")
+    empty = spark.createDataFrame([], ORDER_STATE_DDL)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        base = sinks.read_latest(batch.sparkSession, table, ORDER_STATE_DDL, before=batch_id)
-        sinks.write_version(merge_order_changes(base, batch), table, batch_id)
+        sinks.write_version(merge_order_changes(empty, batch), deltas, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            sinks.write_version(read_order_state(batch.sparkSession, root, upto=batch_id), snapshots, batch_id)
 
     writer = (_stream(spark, data_dir, "order_changes", max_files_per_trigger).writeStream.foreachBatch(merge)
               .option("checkpointLocation", os.path.join(root, "_checkpoint")))
     run_available_now(writer)
-    state = sinks.read_latest(spark, table, ORDER_STATE_DDL)
+    state = read_order_state(spark, root)
     return state.filter(F.col("op") != "-D").select(*ORDER_COLUMNS)

@@ -61,10 +61,10 @@ def run_twice(job, spark, root, later):
 
 def test_snapshot_and_uv_over_batches(spark, sf001):
     root, later = split_copy(sf001, ["order_changes", "action_lines"], {"order_changes": ["seq"]})
-    jobs.order_snapshot_upsert(spark, root, max_files_per_trigger=1)
+    jobs.order_snapshot_upsert(spark, root, max_files_per_trigger=1, compact_every=2)
     jobs.action_uv_stream(spark, root, max_files_per_trigger=1)
     add_rest(later)
-    snapshot = jobs.order_snapshot_upsert(spark, root, max_files_per_trigger=1)
+    snapshot = jobs.order_snapshot_upsert(spark, root, max_files_per_trigger=1, compact_every=2)
     uv = jobs.action_uv_stream(spark, root, max_files_per_trigger=1)
     assert same(snapshot, orders.order_current_state(spark, sf001))
     assert same(uv, actions.uv_by_channel(spark, sf001))
