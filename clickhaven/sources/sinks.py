@@ -133,3 +133,42 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, key: str, order_col: str,
 def console_sink(stream: DataFrame, mode: str = "update"):
     """Print a live result (development aid); tests use the ``memory`` sink instead."""
     return stream.writeStream.outputMode(mode).format("console").option("truncate", False).start()
+
+
+# ---- keyed state as per-batch deltas plus periodic snapshots -------------------------------
+
+def write_keyed_delta(df: DataFrame, path: str, version: int) -> None:
+    """Write the rows that changed in one batch (full new values per key) as a delta."""
+    write_version(df, os.path.join(path, "deltas"), version)
+
+
+def read_keyed_state(spark: SparkSession, path: str, keys: list[str], schema: str,
+                     upto: int | None = None) -> DataFrame:
+    """Keyed state as of version ``upto``: the newest snapshot plus the later deltas, the
+    newest delta winning per key."""
+    limit = upto if upto is not None else 2 ** 62
+    snaps = [v for v in committed_versions(spark, os.path.join(path, "snapshots")) if v <= limit]
+    snap = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(schema).parquet(version_path(os.path.join(path, "snapshots"), snap))
+                     .withColumn("_version", F.lit(snap)))
+    for v in committed_versions(spark, os.path.join(path, "deltas")):
+        if snap < v <= limit:
+            parts.append(spark.read.schema(schema).parquet(version_path(os.path.join(path, "deltas"), v))
+                         .withColumn("_version", F.lit(v)))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    if len(parts) == 1:
+        return parts[0].drop("_version")
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    values = [c for c in union.columns if c not in keys and c != "_version"]
+    latest = union.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_version")).alias("_s"))
+    return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
+
+
+def compact_keyed_state(spark: SparkSession, path: str, keys: list[str], schema: str, version: int) -> None:
+    """Fold the deltas up to ``version`` into a new snapshot (idempotent for a version)."""
+    write_version(read_keyed_state(spark, path, keys, schema, upto=version), os.path.join(path, "snapshots"), version)

@@ -53,10 +53,10 @@ def same(a, b):
     return normalise(spark_pandas(a.select(*cols)), cols) == normalise(spark_pandas(b.select(*cols)), cols)
 
 
-def run_twice(job, spark, root, later):
-    job(spark, root, max_files_per_trigger=1)
+def run_twice(job, spark, root, later, **kwargs):
+    job(spark, root, max_files_per_trigger=1, **kwargs)
     add_rest(later)
-    return job(spark, root, max_files_per_trigger=1)
+    return job(spark, root, max_files_per_trigger=1, **kwargs)
 
 
 def test_snapshot_and_uv_over_batches(spark, sf001):
@@ -75,7 +75,7 @@ def test_identity_over_batches_in_time_order(spark, sf001):
     shutil.rmtree(os.path.join(root, "members.parquet"))
     shutil.copy(os.path.join(sf001, "members.parquet"), os.path.join(root, "members.parquet"))
     later = [(p, path) for p, path in later if "members" not in path]
-    streamed = run_twice(identity_stream, spark, root, later)
+    streamed = run_twice(identity_stream, spark, root, later, compact_every=2)
     batch = event_jobs.resolve_identity(spark, sf001)
     cols = ["seq", "deviceid", "account", "guid", "registerTime", "firstAccessTime"]
     assert same(streamed.select(*cols), batch.select(*cols))
