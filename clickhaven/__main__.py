@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m clickhaven plans.traffic:traffic_multidim /data/tables --output /data/reports/multidim
-    spark-submit --py-files clickhaven.zip -m clickhaven plans.orders:hop_orders /data/tables --show 20
+    spark-submit --py-files clickhaven.zip clickhaven/__main__.py plans.orders:hop_orders /data/tables --show 20
 
 The job is ``<module>:<function>`` below the package; it is called with the session and
 the table folder, and its result is written as Parquet (``--output``) or printed.
