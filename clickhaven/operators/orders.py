@@ -120,10 +120,11 @@ def orders_today(order_changes: DataFrame, as_of=None) -> DataFrame:
     current = current_orders(order_changes)
     day = F.to_date(F.col("create_time"))
     if as_of is None:
-        target = current.select(F.max(day)).scalar()
-    else:
-        target = F.lit(as_of).cast("date")
-    return current.filter(day == target).agg(
+        # One pass: totals per creation day (a small table), then the latest day's row.
+        per_day = current.groupBy(day.alias("_day")).agg(
+            F.count("*").alias("order_cnt"), F.sum("amount").alias("order_amt"))
+        return per_day.orderBy(F.col("_day").desc()).limit(1).select("order_cnt", "order_amt")
+    return current.filter(day == F.lit(as_of).cast("date")).agg(
         F.count("*").alias("order_cnt"), F.sum("amount").alias("order_amt"))
 
 
