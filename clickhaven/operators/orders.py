@@ -123,7 +123,11 @@ def orders_today(order_changes: DataFrame, as_of=None) -> DataFrame:
         # One pass: totals per creation day (a small table), then the latest day's row.
         per_day = current.groupBy(day.alias("_day")).agg(
             F.count("*").alias("order_cnt"), F.sum("amount").alias("order_amt"))
-        return per_day.orderBy(F.col("_day").desc()).limit(1).select("order_cnt", "order_amt")
+        latest = per_day.orderBy(F.col("_day").desc()).limit(1)
+        # A global aggregate over that (at most one) row keeps the report at one row even
+        # when there are no current orders.
+        return latest.agg(F.coalesce(F.sum("order_cnt"), F.lit(0)).cast("bigint").alias("order_cnt"),
+                          F.sum("order_amt").alias("order_amt"))
     return current.filter(day == F.lit(as_of).cast("date")).agg(
         F.count("*").alias("order_cnt"), F.sum("amount").alias("order_amt"))
 

@@ -41,3 +41,12 @@ def test_current_state_and_join(spark):
     assert orders.order_item_join(o, i).count() == 6   # the line of order 99 finds no order
     top = orders.hop_top_by_quantity(o, i).filter("window_start = '2026-03-02 10:00:00'").orderBy("rn").collect()
     assert [(r.product_category_id, r.quantity, r.rn) for r in top] == [(1, 9, 1), (2, 3, 2)]
+
+
+def test_orders_today_without_orders(spark):
+    o, _ = frames(spark)
+    only_deleted = o.filter("id = 77")
+    row = orders.orders_today(only_deleted).collect()
+    assert [(r.order_cnt, r.order_amt) for r in row] == [(0, None)]
+    latest = orders.orders_today(o).collect()
+    assert [(r.order_cnt, r.order_amt) for r in latest] == [(1, 120.0)]
