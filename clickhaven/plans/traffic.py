@@ -124,3 +124,58 @@ def traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
                     "province", "city", "region").alias("key"),
         "window_end", "uv", "pv", "timeLong", "sessionCnt")
     return multidim.unionByName(stats).unionByName(cumulative)
+
+
+# ---- DuckDB reference SQL ---------------------------------------------------------------
+
+# Known users' detail rows, each seq once, numbered per user in (timestamp, seq) order.
+_ORDERED_DETAIL_CTE = """
+WITH d AS (SELECT DISTINCT ON (seq) * FROM detail_log WHERE guid IS NOT NULL ORDER BY seq),
+b AS (SELECT *, row_number() OVER (PARTITION BY guid ORDER BY "timestamp", seq) AS rn FROM d),
+p AS (SELECT *, (eventid IN ('applaunch', 'wakeup') OR rn = 1) AS bd,
+             (eventid = 'pageload' AND NOT (eventid IN ('applaunch', 'wakeup') OR rn = 1)) AS pl
+      FROM b)
+"""
+
+SPLIT_SESSIONS_SQL = _ORDERED_DETAIL_CTE + """
+, s AS (SELECT *, last_value(CASE WHEN bd THEN seq END IGNORE NULLS) OVER (
+            PARTITION BY guid ORDER BY "timestamp", seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS bseq
+        FROM p)
+SELECT s.seq, s.guid, s."timestamp" AS ts, s.eventid AS eventId,
+       coalesce(x.sessionid, 'null') || ':' || CAST(x."timestamp" AS VARCHAR) AS splitSessionId,
+       x.sessionid AS sessionId, x.province, x.city, x.region, x.devicetype AS deviceType, x.isNew,
+       x.releasechannel AS releaseChannel
+FROM s JOIN d x ON x.seq = s.bseq"""
+
+CARRY_PAGE_CONTEXT_SQL = _ORDERED_DETAIL_CTE + """
+, q AS (SELECT *,
+               last_value(CASE WHEN pl THEN seq END IGNORE NULLS) OVER w AS pseq,
+               last_value(CASE WHEN bd OR pl THEN "timestamp" END IGNORE NULLS) OVER w AS plt
+        FROM p
+        WINDOW w AS (PARTITION BY guid ORDER BY "timestamp", seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT q.seq, q.guid, x.properties['pageId'] AS pageId, q.plt AS pageLoadTime
+FROM q LEFT JOIN d x ON x.seq = q.pseq"""
+
+IDLE_HEARTBEATS_SQL = _ORDERED_DETAIL_CTE + """
+, n AS (SELECT *, lead("timestamp") OVER (PARTITION BY guid ORDER BY "timestamp", seq) AS nxt FROM p)
+SELECT guid, 'x001' AS eventId, "timestamp" + 5000 AS ts, seq AS after_seq FROM n
+WHERE eventid NOT IN ('putback', 'appclose') AND (nxt IS NULL OR nxt > "timestamp" + 5000)"""
+
+RETENTION_REPORT_SQL = """
+WITH r AS (SELECT * FROM detail_log WHERE guid IS NOT NULL),
+day AS (SELECT max("timestamp" // 86400000) AS d FROM r),
+active AS (SELECT DISTINCT ON (seq) r.* FROM r WHERE "timestamp" // 86400000 = (SELECT d FROM day) ORDER BY seq),
+aged AS (
+    SELECT DISTINCT releasechannel, devicetype, guid,
+           CASE WHEN age BETWEEN 1 AND 7 THEN age END AS age
+    FROM (SELECT *, (SELECT d FROM day)
+                    - (CASE WHEN registerTime <> 0 THEN registerTime ELSE firstAccessTime END) // 86400000 AS age
+          FROM active) a
+)
+SELECT CAST(DATE '1970-01-01' + CAST((SELECT d FROM day) AS INTEGER) AS VARCHAR) AS CALC_DATE,
+       releasechannel, devicetype,
+       count(*) FILTER (WHERE age = 1) AS ret_1day, count(*) FILTER (WHERE age = 2) AS ret_2day,
+       count(*) FILTER (WHERE age = 3) AS ret_3day, count(*) FILTER (WHERE age = 4) AS ret_4day,
+       count(*) FILTER (WHERE age = 5) AS ret_5day, count(*) FILTER (WHERE age = 6) AS ret_6day,
+       count(*) FILTER (WHERE age = 7) AS ret_7day
+FROM aged GROUP BY releasechannel, devicetype"""
