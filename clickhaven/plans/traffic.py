@@ -179,3 +179,51 @@ SELECT CAST(DATE '1970-01-01' + CAST((SELECT d FROM day) AS INTEGER) AS VARCHAR)
        count(*) FILTER (WHERE age = 5) AS ret_5day, count(*) FILTER (WHERE age = 6) AS ret_6day,
        count(*) FILTER (WHERE age = 7) AS ret_7day
 FROM aged GROUP BY releasechannel, devicetype"""
+
+# Per row: session boundary seq, page-load seq, page load time, next row's time and name.
+_CONTEXT_CTE = _ORDERED_DETAIL_CTE + """
+, q AS (SELECT *,
+               last_value(CASE WHEN bd THEN seq END IGNORE NULLS) OVER w AS bseq,
+               last_value(CASE WHEN pl THEN seq END IGNORE NULLS) OVER w AS pseq,
+               last_value(CASE WHEN bd OR pl THEN "timestamp" END IGNORE NULLS) OVER w AS plt,
+               lead("timestamp") OVER o AS nxt_ts, lead(eventid) OVER o AS nxt_ev
+        FROM p
+        WINDOW w AS (PARTITION BY guid ORDER BY "timestamp", seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+               o AS (PARTITION BY guid ORDER BY "timestamp", seq)),
+c AS (SELECT q.*, x.properties['pageId'] AS page,
+             coalesce(b.sessionid, 'null') || ':' || CAST(b."timestamp" AS VARCHAR) AS split
+      FROM q LEFT JOIN d x ON x.seq = q.pseq JOIN d b ON b.seq = q.bseq)
+"""
+
+PAGE_CLOSE_MARKERS_SQL = _CONTEXT_CTE + """
+, l AS (SELECT *, lag(page) OVER o AS prev_page, lag(plt) OVER o AS prev_plt
+        FROM c WINDOW o AS (PARTITION BY guid ORDER BY "timestamp", seq))
+SELECT guid, "timestamp" AS ts, 'flag' AS eventId, seq AS before_seq, prev_page AS pageId, prev_plt AS pageLoadTime
+FROM l WHERE pl"""
+
+PAGE_VISITS_SQL = _CONTEXT_CTE + """
+, t AS (SELECT guid, split, page, plt, "timestamp" AS t0,
+               greatest("timestamp",
+                        CASE WHEN eventid NOT IN ('putback', 'appclose')
+                                  AND (nxt_ts IS NULL OR nxt_ts > "timestamp" + 5000) THEN "timestamp" + 5000 END,
+                        CASE WHEN nxt_ev = 'pageload' THEN nxt_ts END) AS t1
+        FROM c WHERE page IS NOT NULL)
+SELECT guid, split AS splitSessionId, page AS pageId, plt AS pageLoadTime, max(t1) - min(t0) AS pageTimeLong
+FROM t GROUP BY guid, split, page, plt"""
+
+PAGE_STATS_SQL = "WITH v AS (" + PAGE_VISITS_SQL + """)
+SELECT pageId, sum(pageTimeLong)::BIGINT AS pageTimeLong, count(DISTINCT splitSessionId) AS sessionCnt,
+       count(*) AS pagePv, count(DISTINCT guid) AS pageUv
+FROM v GROUP BY pageId"""
+
+
+def _top_pages_sql(measure: str) -> str:
+    return "WITH s AS (" + PAGE_STATS_SQL + f""")
+SELECT rank, pageId, {measure} FROM (
+    SELECT row_number() OVER (ORDER BY {measure} DESC NULLS LAST, pageId ASC)::INT AS rank, pageId, {measure} FROM s
+) r WHERE rank <= 20"""
+
+
+TOP_PAGES_BY_PV_SQL = _top_pages_sql("pagePv")
+TOP_PAGES_BY_UV_SQL = _top_pages_sql("pageUv")
+TOP_PAGES_BY_DWELL_SQL = _top_pages_sql("pageTimeLong")
