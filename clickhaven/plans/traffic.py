@@ -191,7 +191,9 @@ _CONTEXT_CTE = _ORDERED_DETAIL_CTE + """
         WINDOW w AS (PARTITION BY guid ORDER BY "timestamp", seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
                o AS (PARTITION BY guid ORDER BY "timestamp", seq)),
 c AS (SELECT q.*, x.properties['pageId'] AS page,
-             coalesce(b.sessionid, 'null') || ':' || CAST(b."timestamp" AS VARCHAR) AS split
+             coalesce(b.sessionid, 'null') || ':' || CAST(b."timestamp" AS VARCHAR) AS split,
+             b."timestamp" AS b_ts, b.province AS b_province, b.city AS b_city, b.region AS b_region,
+             b.devicetype AS b_devicetype, b.isNew AS b_isnew, b.releasechannel AS b_channel
       FROM q LEFT JOIN d x ON x.seq = q.pseq JOIN d b ON b.seq = q.bseq)
 """
 
@@ -227,3 +229,14 @@ SELECT rank, pageId, {measure} FROM (
 TOP_PAGES_BY_PV_SQL = _top_pages_sql("pagePv")
 TOP_PAGES_BY_UV_SQL = _top_pages_sql("pageUv")
 TOP_PAGES_BY_DWELL_SQL = _top_pages_sql("pageTimeLong")
+
+SESSION_SUMMARY_SQL = _CONTEXT_CTE + """
+SELECT guid, split AS splitSessionId,
+       first(b_province ORDER BY b_ts, bseq) AS province, first(b_city ORDER BY b_ts, bseq) AS city,
+       first(b_region ORDER BY b_ts, bseq) AS region, first(b_devicetype ORDER BY b_ts, bseq) AS deviceType,
+       first(b_isnew ORDER BY b_ts, bseq) AS isNew, first(b_channel ORDER BY b_ts, bseq) AS releaseChannel,
+       max(greatest("timestamp", CASE WHEN eventid NOT IN ('putback', 'appclose')
+                                           AND (nxt_ts IS NULL OR nxt_ts > "timestamp" + 5000)
+                                      THEN "timestamp" + 5000 END)) - min("timestamp") AS sessionTimeLong,
+       count(*) FILTER (WHERE eventid = 'pageload') AS sessionPv
+FROM c GROUP BY guid, split"""
