@@ -144,3 +144,29 @@ UNKNOWN_GPS_DEDUP_SQL = GEO_DICT_CTE + r"""
 SELECT longitude, latitude, min(seq) AS first_seq
 FROM tagged t WHERE cell <> '' AND NOT EXISTS (SELECT 1 FROM dict d WHERE d.geoHashCode = t.cell)
 GROUP BY longitude, latitude"""
+
+GEO_DICT_BACKFILL_SQL = GEO_DICT_CTE + r"""
+, clean AS (
+    SELECT DISTINCT ON (seq) * FROM app_log
+    WHERE regexp_matches(deviceid, '[^\s\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1680}\x{0085}]')
+      AND regexp_matches(eventid, '[^\s\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1680}\x{0085}]')
+      AND "timestamp" > 1000000000000 AND properties IS NOT NULL
+    ORDER BY seq
+), unknown AS (
+    SELECT DISTINCT longitude, latitude FROM (
+        SELECT longitude, latitude, """ + _geohash_sql("latitude", "longitude") + r""" AS cell FROM clean
+        WHERE NOT (latitude = 0 AND longitude = 0)) t
+    WHERE cell <> '' AND NOT EXISTS (SELECT 1 FROM dict d WHERE d.geoHashCode = t.cell)
+), resolved AS (
+    SELECT """ + _geohash_sql("g.lat", "g.lng") + r""" AS cell, g.province, g.city, g.district AS region
+    FROM unknown u JOIN gazetteer g ON g.lng = u.longitude AND g.lat = u.latitude
+), cells AS (
+    SELECT cell AS geoHashCode,
+           first({'p': province, 'c': city, 'r': region}
+                 ORDER BY province NULLS FIRST, city NULLS FIRST, region NULLS FIRST) AS m
+    FROM resolved GROUP BY cell
+)
+SELECT geoHashCode, m.p AS province, m.c AS city, m.r AS region FROM dict
+WHERE geoHashCode NOT IN (SELECT geoHashCode FROM cells)
+UNION ALL
+SELECT geoHashCode, m.p, m.c, m.r FROM cells"""
