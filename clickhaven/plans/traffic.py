@@ -240,3 +240,13 @@ SELECT guid, split AS splitSessionId,
                                       THEN "timestamp" + 5000 END)) - min("timestamp") AS sessionTimeLong,
        count(*) FILTER (WHERE eventid = 'pageload') AS sessionPv
 FROM c GROUP BY guid, split"""
+
+TRAFFIC_MULTIDIM_SQL = "WITH s AS (" + SESSION_SUMMARY_SQL + """)
+SELECT CASE grouping(releaseChannel, isNew, deviceType, province, city, region)
+           WHEN 63 THEN 'all' WHEN 31 THEN 'channel' WHEN 15 THEN 'channel_new'
+           WHEN 55 THEN 'device' WHEN 56 THEN 'place' END AS grouping,
+       releaseChannel, isNew, deviceType, province, city, region,
+       count(DISTINCT guid) AS uv, sum(sessionPv)::BIGINT AS pv, sum(sessionTimeLong)::BIGINT AS timeLong,
+       count(*) AS sessionCnt
+FROM s
+GROUP BY GROUPING SETS ((), (releaseChannel), (releaseChannel, isNew), (deviceType), (province, city, region))"""
