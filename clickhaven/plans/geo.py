@@ -170,3 +170,17 @@ SELECT geoHashCode, m.p AS province, m.c AS city, m.r AS region FROM dict
 WHERE geoHashCode NOT IN (SELECT geoHashCode FROM cells)
 UNION ALL
 SELECT geoHashCode, m.p, m.c, m.r FROM cells"""
+
+UNKNOWN_GPS_SPLIT_SQL = GEO_DICT_CTE + r"""
+, clean AS (
+    SELECT DISTINCT ON (seq) * FROM app_log
+    WHERE regexp_matches(deviceid, '[^\s\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1680}\x{0085}]')
+      AND regexp_matches(eventid, '[^\s\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1680}\x{0085}]')
+      AND "timestamp" > 1000000000000 AND properties IS NOT NULL
+    ORDER BY seq
+), tagged AS (
+    SELECT seq, longitude, latitude, """ + _geohash_sql("latitude", "longitude") + r""" AS cell FROM clean
+    WHERE NOT (latitude = 0 AND longitude = 0)
+)
+SELECT seq, CAST(longitude AS VARCHAR) || ',' || CAST(latitude AS VARCHAR) AS coord
+FROM tagged t WHERE cell <> '' AND NOT EXISTS (SELECT 1 FROM dict d WHERE d.geoHashCode = t.cell)"""
