@@ -69,3 +69,10 @@ def test_retention_stream_matches_batch(spark, sf001):
     a = normalise(spark_pandas(retention_report_stream(spark, sf001).select(*cols)), cols)
     b = normalise(spark_pandas(traffic.retention_report(spark, sf001).select(*cols)), cols)
     assert a == b
+
+
+def test_log_stream_and_retention_stream_match_reference_sql(spark, sf001):
+    from clickhaven.plans import traffic
+    from clickhaven.streaming.reports import retention_report_stream
+    assert_same(jobs.log_stream_ingest(spark, sf001), sf001, events.LOG_JSON_INGEST_SQL)
+    assert_same(retention_report_stream(spark, sf001), sf001, traffic.RETENTION_REPORT_SQL)
