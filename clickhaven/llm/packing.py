@@ -8,7 +8,9 @@ open, so that at most one sequence of it is not full; a last step joins those of
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickhaven.llm.segments import SegmentEncoder
+from clickhaven.llm.segments import SegmentEncoder, take_ranges
 from clickhaven.llm.words import buffers
 from clickhaven.session import materialize
 
 OPEN_SEQUENCES = 16
+END_OF_TEXT = "<|endoftext|>"
+#: How byte-level BPE splits a text before it merges.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECES = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, "
           "offset long, full boolean")
 #: Sequence numbers of one task lie this far apart from the next task's.
@@ -44,13 +49,34 @@ def byte_level_cuts(text: np.ndarray) -> np.ndarray:
     return cut
 
 
-def byte_level_encoder(tokenizer_json: str) -> SegmentEncoder:
-    """The ids that ``tokenizers`` gives for whole texts, special tokens in them included."""
-    from tokenizers import Tokenizer
+def byte_level_encoder(ranks: bytes) -> SegmentEncoder:
+    """The ids of whole texts under a byte-level BPE vocabulary, special tokens in them included.
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    return SegmentEncoder(byte_level_cuts, lambda segments: [
-        e.ids for e in tokenizer.encode_batch_fast([s.decode() for s in segments], add_special_tokens=False)])
+    ``ranks`` is the content of a rank file: a token in base64 and its id on every line.  Segments
+    that join safely are encoded as one text, which the lengths of its tokens take apart again.
+    """
+    import tiktoken
+
+    ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    special = {END_OF_TEXT: len(ids)}
+    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ids, special_tokens=special)
+    sizes = np.zeros(len(ids) + 1, np.int64)
+    for token, rank in [*ids.items(), (END_OF_TEXT.encode(), len(ids))]:
+        sizes[rank] = len(token)
+
+    def encode(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        joins = [s[0] in b" \t\n\x0b\x0c\r" and 0x20 < s[-1] < 0x7F for s in segments]
+        order = np.argsort(joins, kind="stable")
+        alone = len(segments) - sum(joins)
+        texts = [segments[k] for k in order[:alone]] + [b"".join(segments[k] for k in order[alone:])]
+        tokens = np.fromiter(chain.from_iterable(
+            encoding.encode(t.decode(), allowed_special="all") for t in texts), np.int32)
+        ends = np.searchsorted(np.cumsum(sizes[tokens]), np.cumsum([len(segments[k]) for k in order])) + 1
+        counts = np.diff(np.concatenate(([0], ends)))
+        back = np.argsort(order)
+        return take_ranges(tokens, (ends - counts)[back], counts[back]), counts[back]
+
+    return SegmentEncoder(byte_level_cuts, encode)
 
 
 class Packer:
@@ -109,25 +135,25 @@ class Packer:
             ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "full"])
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = 1024, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, size: int = 1024, end_id: int = 0) -> DataFrame:
     """Token ids of all texts in sequences of at most ``size``; only the very last is shorter.
 
-    ``tokenizer_json`` is the content of a byte-level BPE file of the ``tokenizers`` library.
+    ``ranks`` is the content of a byte-level BPE vocabulary's rank file.
     Each document's ids are followed by ``end_id``; a null or empty text has only that.  One
     row per piece: doc_id, start (ids of the document before it), length, ids, doc_tokens (ids
     of the document with the last), sequence_id and offset (its place in the sequence).  Rows
     with a null or repeated id are packed like any others; other columns are ignored.
     """
     pieces = materialize(docs.select(F.col("doc_id").cast("long"), "text")
-                         .mapInArrow(_pack(tokenizer_json, size, end_id), PIECES))
+                         .mapInArrow(_pack(ranks, size, end_id), PIECES))
     rest = (pieces.where("not full").repartition(1).sortWithinPartitions("sequence_id", "offset")
             .mapInArrow(_join(size), PIECES))
     return pieces.where("full").unionByName(rest).drop("full")
 
 
-def _pack(tokenizer_json: str, size: int, end_id: int) -> Callable:
+def _pack(ranks: bytes, size: int, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_json)
+        encoder = byte_level_encoder(ranks)
         packer = Packer(size, (1 + TaskContext.get().partitionId()) * TASK_STRIDE)
         for batch in batches:
             docs = batch.column(0).to_pylist()

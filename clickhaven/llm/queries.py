@@ -78,7 +78,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
+    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
     return pieces.select(*columns, "ids").mapInArrow(
         _checksums, pieces.select(*columns).schema.add("ids_crc32", "long"))

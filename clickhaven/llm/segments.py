@@ -2,8 +2,8 @@
 
 A segment is white space with the word that follows it, cut where a tokenizer can never join
 what stands on both sides.  Words repeat far more often than texts, so a task passes each
-distinct segment to the tokenizer once, keeps the answers of recent ones, and puts the ids of
-all texts together from them.
+distinct segment of a few megabytes to the tokenizer once, and puts the ids of all texts
+together from the answers.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ import pandas as pd
 
 from clickhaven.llm.words import SLICE_BYTES, hash_runs, slices
 
-#: Segments whose ids a worker keeps; it starts anew when it has more.
-REMEMBERED = 400_000
 TEXT_BYTES = 4 << 20
 
 
@@ -28,11 +26,14 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 
 class SegmentEncoder:
-    """``cuts`` marks the bytes that start a segment; ``encode`` gives the ids of many segments."""
+    """``cuts`` marks the bytes that start a segment.
+
+    ``encode`` takes many segments and returns their ids, one after another, and how many each has.
+    """
 
     def __init__(self, cuts: Callable[[np.ndarray], np.ndarray],
-                 encode: Callable[[list[bytes]], list[list[int]]]):
-        self.cuts, self.encode, self.known = cuts, encode, {}
+                 encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
+        self.cuts, self.encode = cuts, encode
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For ranges of texts: their first and last number, all their ids, and where each text's begin."""
@@ -53,20 +54,9 @@ class SegmentEncoder:
             codes, distinct = pd.factorize(np.concatenate(hashes))
             example = np.empty(len(distinct), np.int64)
             example[codes[::-1]] = np.arange(len(codes))[::-1]
-            flat, counts = self._ids(text.tobytes(), starts[example].tolist(), lengths[example].tolist())
+            raw = text.tobytes()
+            flat, counts = self.encode([raw[s: s + n] for s, n in zip(starts[example].tolist(), lengths[example].tolist())])
             where = np.cumsum(counts) - counts
             ids = take_ranges(flat, where[codes], counts[codes])
             by_segment = np.concatenate(([0], np.cumsum(counts[codes])))
             yield a, b, ids, by_segment[np.searchsorted(starts, at)]
-
-    def _ids(self, text: bytes, starts: list[int], lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        segments = [text[s: s + n] for s, n in zip(starts, lengths)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        found = [self.known.get(s) for s in segments]
-        missing = [k for k, ids in enumerate(found) if ids is None]
-        for k, ids in zip(missing, self.encode([segments[k] for k in missing])):
-            found[k] = np.array(ids, np.int32).tobytes()
-            if lengths[k] <= 64:
-                self.known[segments[k]] = found[k]
-        return np.frombuffer(b"".join(found), np.int32), np.array([len(x) // 4 for x in found], np.int64)

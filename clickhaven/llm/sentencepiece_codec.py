@@ -3,12 +3,14 @@
 The symbols of a segment start as single characters.  An agenda holds the adjacent pairs that
 form a piece of the vocabulary, ordered by score and then from the left; the best pair merges
 and its new neighbours join the agenda, until none is left.  Characters that are no piece
-become bytes.  Every batch of distinct segments is checked against the ``sentencepiece``
-library, and a difference stops the job.
+become bytes.  The agendas of many short segments advance together in numpy, each by its own
+best pair; long segments have a heap.  Every batch of distinct segments is checked against the
+``sentencepiece`` library, and a difference stops the job.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
@@ -22,6 +24,11 @@ from clickhaven.llm.segments import SegmentEncoder
 from clickhaven.llm.words import buffers
 
 SPACE = "▁"
+#: Segments whose ids a worker keeps; it starts anew when it has more.
+REMEMBERED = 400_000
+CHECKED_AT_ONCE = 20_000
+#: Characters of a segment that merges in step with others.
+LONGEST_TOGETHER = 64
 
 
 class MergeVocabulary:
@@ -32,9 +39,72 @@ class MergeVocabulary:
         self.pieces = {processor.id_to_piece(k): (k, -processor.get_score(k)) for k in range(n)
                        if not (processor.is_control(k) or processor.is_unknown(k) or processor.is_byte(k))}
         self.bytes = [processor.piece_to_id(f"<0x{k:02X}>") for k in range(256)]
+        self._pair_table(n)
         #: Where a piece could hold a space after another character, words may not be cut apart.
         self.cuts_at_spaces = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
 
+    def _pair_table(self, n: int) -> None:
+        """Pieces as numbers: those of single characters, and what each pair of pieces merges to."""
+        self.size, pieces = n, self.pieces
+        self.of_char = -1 - np.arange(0x110000)  # a character that is no piece, to be spelled in bytes
+        self.of_char[:128] = self.bytes[:128]
+        for piece, (k, _) in pieces.items():
+            if len(piece) == 1:
+                self.of_char[ord(piece)] = k
+        pairs = sorted((pieces[p[:k]][0] * n + pieces[p[k:]][0], made) for p, (made, _) in pieces.items()
+                       for k in range(1, len(p)) if p[:k] in pieces and p[k:] in pieces)
+        self.pairs, self.merged = (np.array(x, np.int64) for x in zip(*pairs))
+        costs = np.zeros(n)
+        costs[[k for k, _ in pieces.values()]] = [cost for _, cost in pieces.values()]
+        self.rank = np.unique(costs, return_inverse=True)[1].astype(np.int64)
+        #: A piece with a character that is none itself could not be reached by pairs of pieces.
+        self.reachable = all(self.of_char[ord(c)] in (pieces.get(c) or (None,)) for p in pieces for c in p)
+
+    def _merge(self, left: np.ndarray, right: np.ndarray, joined: np.ndarray) -> np.ndarray:
+        """The piece that each pair makes, or -1."""
+        keys = np.where(joined & (left >= 0) & (right >= 0), left * self.size + right, -1)
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.merged[at], -1)
+
+    def encode_many(self, texts: list[str]) -> list[list[int]]:
+        """Ids of many texts; in each round, every text merges the best pair of its agenda."""
+        if not self.reachable:
+            return [self.encode(t) for t in texts]
+        out = {k: self.encode(t) for k, t in enumerate(texts) if len(t) > LONGEST_TOGETHER}
+        lengths = np.array([0 if k in out else len(t) for k, t in enumerate(texts)], np.int64)
+        codes = np.frombuffer("".join(t for k, t in enumerate(texts) if k not in out).encode("utf-32-le"), np.uint32)
+        result = self.of_char[codes]
+        text, place, symbol = np.repeat(np.arange(len(texts)), lengths), np.arange(len(codes)), result.copy()
+        live = np.zeros(len(codes), bool)
+        pair = np.append(self._merge(symbol[:-1], symbol[1:], text[:-1] == text[1:]), -1)[: len(codes)]
+        while len(symbol):
+            at = np.flatnonzero(pair >= 0)
+            owner = text[at]
+            first = np.flatnonzero(np.concatenate((np.ones(min(1, len(at)), bool), owner[1:] != owner[:-1])))
+            # The lowest rank wins, and of equal ones the leftmost.
+            best = np.minimum.reduceat(self.rank[pair[at]] << 32 | at, first) & 0xFFFFFFFF if len(at) else at
+            going = np.zeros(len(texts), bool)
+            going[text[best]] = True
+            done = ~going[text]
+            live[place[done]], result[place[done]] = True, symbol[done]
+            symbol[best], pair[best] = pair[best], -2
+            keep = ~done
+            keep[best + 1] = False
+            text, place, symbol, pair = text[keep], place[keep], symbol[keep], pair[keep]
+            new = np.flatnonzero(pair == -2)
+            for left in (new, new[new > 0] - 1):
+                right = np.minimum(left + 1, len(symbol) - 1)
+                pair[left] = self._merge(symbol[left], symbol[right], (text[left] == text[right]) & (right > left))
+        ends = np.concatenate(([0], np.cumsum(live)))[np.concatenate(([0], np.cumsum(lengths)))].tolist()
+        ids = result[live].tolist()
+        for k, (a, b) in enumerate(zip(ends, ends[1:])):
+            if k not in out:
+                own = ids[a:b]
+                if own and min(own) < 0:
+                    own = [x for i in own for x in ([i] if i >= 0 else [self.bytes[b] for b in chr(-1 - i).encode()])]
+                out[k] = own
+        return [out[k] for k in range(len(texts))]
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text whose spaces are written as in the vocabulary."""
         pieces = self.pieces
@@ -94,13 +164,25 @@ def checked_encoder(processor) -> SegmentEncoder:
     """Encodes texts that each start with the space a model puts there, segment by segment."""
     vocabulary = MergeVocabulary(processor)
 
-    def encode(segments: list[bytes]) -> list[list[int]]:
-        # The library puts a space before a text, so it gets each segment without its first one.
-        own = [vocabulary.encode(s.decode().replace(" ", SPACE)) for s in segments]
-        longer = [k for k, s in enumerate(segments) if len(s) > 1]
-        if [own[k] for k in longer] != processor.encode([segments[k][1:].decode() for k in longer], num_threads=1):
-            raise ValueError("the merged pieces differ from the sentencepiece library's")
-        return own
+    known: dict[bytes, bytes] = {}
+
+    def encode(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if len(known) > REMEMBERED:
+            known.clear()
+        found = [known.get(s) for s in segments]
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for first in range(0, len(new), CHECKED_AT_ONCE):
+            some = new[first: first + CHECKED_AT_ONCE]
+            own = vocabulary.encode_many([segments[k].decode().replace(" ", SPACE) for k in some])
+            # The library puts a space before a text, so it gets each segment without its first one.
+            theirs = processor.encode([segments[k][1:].decode() for k in some], num_threads=1)
+            for k, ids, expected in zip(some, own, theirs):
+                if ids != expected and len(segments[k]) > 1:
+                    raise ValueError("the merged pieces differ from the sentencepiece library's")
+                found[k] = array("i", ids).tobytes()
+                if len(segments[k]) <= 64:
+                    known[segments[k]] = found[k]
+        return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
     return SegmentEncoder(word_cuts if vocabulary.cuts_at_spaces else lambda t: np.zeros(len(t), bool), encode)
 

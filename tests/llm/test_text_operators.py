@@ -268,7 +268,7 @@ def test_packing_round_trip(stored, odd_docs, tokenizer_json):
     docs = stored.select("doc_id", "text").unionByName(
         odd_docs.where("doc_id is not null").select((F.col("doc_id") + 10**6).alias("doc_id"), "text").distinct()).repartition(4)
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in packing.pack_documents(docs, tokenizer_json).collect():
+    for r in packing.pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken")).collect():
         assert len(r.ids) == r.length > 0
         pieces[r.doc_id].append((r.start, r.ids, r.doc_tokens))
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -346,6 +346,16 @@ def test_pieces_equal_the_library(stored, odd_docs):
         k: library.decode(library.encode(t)) for k, t in texts.items()}
 
 
+def test_agendas_in_step_equal_a_heap():
+    vocabulary = sentencepiece_codec.MergeVocabulary(
+        sentencepiece_codec.load_processor(queries.tokenizer_file("piece_bpe_32k.model")))
+    rnd = random.Random(5)
+    texts = ["▁" + "".join(rnd.choice("aaabeinst▁\n日é\u0378") for _ in range(rnd.randint(0, 70))) for _ in range(2000)]
+    assert vocabulary.reachable and vocabulary.cuts_at_spaces
+    assert vocabulary.encode_many(texts) == [vocabulary.encode(t) for t in texts]
+    assert vocabulary.encode_many([]) == []
+
+
 def test_query_digests(spark, sf001, stored):
     own = {r.doc_id: r.text or "" for r in stored.collect()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
