@@ -46,7 +46,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize what is left and pack it into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json").decode())
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
