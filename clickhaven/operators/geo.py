@@ -88,7 +88,14 @@ def unknown_coordinate(lat: str = "latitude", lng: str = "longitude"):
 
 def coord_text(lat: str = "latitude", lng: str = "longitude"):
     """``"lng,lat"``, longitude first."""
-    return F.concat_ws(",", F.col(lng).cast("string"), F.col(lat).cast("string"))
+    return F.concat_ws(",", *[plain_decimal(F.col(c)) for c in (lng, lat)])
+
+
+def plain_decimal(number):
+    """Shortest decimal text of a coordinate; small ones without an exponent."""
+    small = (F.abs(number) < 1e-3) & (number != 0.0)
+    digits = F.regexp_replace(F.format_number(number, 30), "0+$", "")
+    return F.when(small, digits).otherwise(number.cast("string"))
 
 
 def unknown_gps_split(enriched: DataFrame) -> DataFrame:
@@ -124,16 +131,17 @@ def bloom_parameters(capacity: int = BLOOM_CAPACITY, fpp: float = BLOOM_FPP) ->
 
 def unknown_gps_bloom_dedup(coords: DataFrame, capacity: int = BLOOM_CAPACITY,
                             fpp: float = BLOOM_FPP, partitions: int | None = None) -> DataFrame:
-    """Pass each coordinate at most once through a fixed-size Bloom filter per task.
+    """Pass each coordinate at most once through Bloom filters, one chain per task.
 
     Coordinates are hash-partitioned so equal pairs always meet the same filter; each task
-    keeps ``capacity / partitions`` entries' worth of bits, so total memory stays fixed
-    while a wrongly "seen" coordinate may be dropped at about the ``fpp`` rate.  Within one
-    Arrow batch exact duplicates are removed before the filter is consulted.
+    starts with a filter for ``capacity / partitions`` entries.  When it is full, the task
+    opens another of twice the size and half the error rate and asks all of them, so however
+    many coordinates come, at most about ``fpp`` of them are wrongly taken as seen.  Within
+    one Arrow batch exact duplicates are removed before the filters are consulted.
     """
     spark = coords.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits, hashes = bloom_parameters(max(1, capacity // n), fpp)
+    first_size = max(1, capacity // n)
 
     def drop_batch_copies(batches):
         # Before the shuffle: a device that repeats one position (a shared kiosk) sends it
@@ -149,20 +157,33 @@ def unknown_gps_bloom_dedup(coords: DataFrame, capacity: int = BLOOM_CAPACITY,
               .repartition(n, "longitude", "latitude"))
 
     def run(batches):
-        filt = np.zeros((bits + 7) // 8, dtype=np.uint8)
+        filters, room = [], 0  # each filter: its bytes, bits and number of hashes
+
+        def places(h1, h2, bits, hashes):
+            idx = np.stack([(h1 + np.uint64(i) * h2) % np.uint64(bits) for i in range(hashes)])
+            return (idx // np.uint64(8)).astype(np.int64), (idx % np.uint64(8)).astype(np.uint8)
+
         for pdf in batches:
             pdf = pdf.drop_duplicates(["longitude", "latitude"])
-            if pdf.empty:
-                continue
             h1 = pdf["_h1"].to_numpy(dtype=np.int64).view(np.uint64)
             h2 = pdf["_h2"].to_numpy(dtype=np.int64).view(np.uint64) | np.uint64(1)
-            idx = np.stack([(h1 + np.uint64(i) * h2) % np.uint64(bits) for i in range(hashes)])
-            byte, bit = (idx // np.uint64(8)).astype(np.int64), (idx % np.uint64(8)).astype(np.uint8)
-            seen = np.all((filt[byte] >> bit) & 1, axis=0)
-            fresh = ~seen
-            np.bitwise_or.at(filt, byte[:, fresh].ravel(), (np.uint8(1) << bit[:, fresh]).ravel())
-            yield pd.DataFrame({"longitude": pdf["longitude"].to_numpy()[fresh],
-                                "latitude": pdf["latitude"].to_numpy()[fresh]})
+            seen = np.zeros(len(pdf), dtype=bool)
+            for filt, bits, hashes in filters:
+                byte, bit = places(h1, h2, bits, hashes)
+                seen |= np.all((filt[byte] >> bit) & 1, axis=0)
+            fresh = np.flatnonzero(~seen)
+            at = 0
+            while at < len(fresh):
+                if not room:
+                    room = first_size << len(filters)
+                    bits, hashes = bloom_parameters(room, fpp / 2 ** (len(filters) + 1))
+                    filters.append((np.zeros((bits + 7) // 8, dtype=np.uint8), bits, hashes))
+                part = fresh[at:at + room]
+                filt, bits, hashes = filters[-1]
+                byte, bit = places(h1[part], h2[part], bits, hashes)
+                np.bitwise_or.at(filt, byte.ravel(), (np.uint8(1) << bit).ravel())
+                at, room = at + len(part), room - len(part)
+            yield pdf[["longitude", "latitude"]].iloc[fresh]
 
     return hashed.mapInPandas(run, "longitude DOUBLE, latitude DOUBLE")
 

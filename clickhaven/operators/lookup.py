@@ -44,17 +44,3 @@ def device_dimension(events: DataFrame) -> DataFrame:
 def device_dim_enrich(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Adds the handset attributes of each event's device model (left join)."""
     return events.join(devices, "devicetype", "left")
-
-
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Marks a dimension for broadcast only after counting it.
-
-    Dimensions such as the geography dictionary are bounded by their source tables, not
-    by event volume; this makes the bound a checked fact.  Above ``max_rows`` the
-    dimension is returned unmarked and the join stays a shuffle join (with adaptive
-    skew handling), so the broadcast never grows with the data.
-    """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim

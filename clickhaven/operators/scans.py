@@ -85,7 +85,7 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[str], time_col:
     """Adds each spec's running value in ``order`` per key, plus ``next_<c>`` (the next
     row's value of c, null after a key's last row) and ``first_<c>`` (the key's first row).
 
-    Keys may be null; they are matched null-safely.  ``time_col`` is the leading order
+    Rows with a null key or time are left out.  ``time_col`` is the leading order
     column (epoch milliseconds) and defines the chunks.  The input feeds both levels, so
     it is computed twice unless Spark reuses its shuffle; ``materialize_input`` writes it
     once to the shared checkpoint folder first, which is what chained scans need (each
@@ -129,9 +129,10 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[str], time_col:
     carried.append(F.lead("_chunk_first").over(wc).alias("_next_first"))
     carry = summary.select(*[F.col(c).alias(f"_k_{c}") for c in part], *carried)
 
+    # Plain equality keeps the partitioning of the window above, so its rows are not dealt again.
     cond = None
     for c in part:
-        term = local[c].eqNullSafe(carry[f"_k_{c}"])
+        term = local[c] == carry[f"_k_{c}"]
         cond = term if cond is None else cond & term
     joined = local.join(carry, cond, "inner")
 

@@ -73,9 +73,9 @@ def hop_top_by_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.hop_top_by_coupon(_orders(spark, data_dir), _items(spark, data_dir))
 
 
-def orders_today(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_today(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Count and value of current orders created on ``as_of`` (default: latest creation day)."""
-    return orders.orders_today(_orders(spark, data_dir))
+    return orders.orders_today(_orders(spark, data_dir), as_of)
 
 
 def orders_by_pay_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickhaven.operators import sessions, traffic
 from clickhaven.plans.common import detail
 from clickhaven.session import materialize
+from clickhaven.sources.tables import read_table
 
 
 def _ctx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,23 +80,18 @@ def cumulate_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.cumulate_traffic(sessions.traffic_rows(_ctx(spark, data_dir)))
 
 
-def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users active on the latest day per channel and device type, by days since first seen."""
-    return traffic.retention_report(detail(spark, data_dir))
+def retention_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Users active on ``as_of`` (default: the latest day) per channel and device type, by days since first seen."""
+    return traffic.retention_report(detail(spark, data_dir), as_of)
 
 
-def promoted_pages(visits: DataFrame, top_n: int = 10) -> DataFrame:
-    """Stand-in promotion list derived from the data: the ``top_n`` pages by visits, each
-    promoting the product named by its page id.  A real deployment passes its own table."""
-    stats = traffic.page_stats(visits)
-    return (traffic.top_pages(stats, "pagePv", top_n)
-            .select("pageId", F.concat(F.lit("product:"), F.col("pageId")).alias("product_id")))
+def promoted_product_traffic(spark: SparkSession, data_dir: str, promoted: DataFrame | None = None) -> DataFrame:
+    """Views, visitors, sessions and dwell time of every page that shows promoted products.
 
-
-def promoted_product_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, visitors, sessions and dwell time of the pages that show promoted products."""
-    visits = materialize(traffic.page_visits(_ctx(spark, data_dir)))
-    return traffic.promoted_product_traffic(visits, promoted_pages(visits))
+    ``promoted`` lists pageId and product_id; by default it is the stored table.
+    """
+    promoted = read_table(spark, data_dir, "promoted_products") if promoted is None else promoted
+    return traffic.promoted_product_traffic(traffic.page_visits(_ctx(spark, data_dir)), promoted)
 
 
 def traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ CAMEL_CASE_KEYS = {
 }
 
 ACTION_DDL = "guid BIGINT, action_time BIGINT, event_id STRING, action_timelong BIGINT, channel STRING"
-ACTION_STRICT_DDL = "guid BIGINT, action_time BIGINT, event_id STRING, action_timelong BIGINT"
 
 ORDER_COLUMNS = ["id", "member_id", "amount", "pay_type", "order_source", "order_status",
                  "create_time", "update_time"]

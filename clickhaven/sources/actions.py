@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhaven.functions.text import plain_integer
-from clickhaven.schemas import ACTION_STRICT_DDL
 
+_STRICT_TEXT_DDL = "guid STRING, action_time STRING, event_id STRING, action_timelong STRING"
 _ACTION_TEXT_DDL = "guid STRING, action_time STRING, event_id STRING, action_timelong STRING, channel STRING"
 
 
@@ -39,12 +39,19 @@ def parse_actions(lines: DataFrame, line_col: str = "line",
 
 
 def parse_actions_strict(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Strict four-field parse: the first line that does not fit fails the whole job."""
+    """Strict four-field parse: the first line that does not fit, or holds a number that is
+    not a plain integer, fails the whole job."""
+    def integer(name: str) -> Column:
+        text = F.col(f"a.{name}")
+        return F.when(plain_integer(text).isNotNull(), plain_integer(text)).otherwise(F.raise_error(
+            F.concat(F.lit(f"{name} is not a plain integer: "), F.coalesce(text, F.lit("missing"))))).cast("bigint")
+
     # The null test keeps the parse in the plan even when a caller only counts rows.
     return (lines
-            .select(F.from_csv(F.col(line_col), ACTION_STRICT_DDL, {"mode": "FAILFAST"}).alias("a"))
+            .select(F.from_csv(F.col(line_col), _STRICT_TEXT_DDL, {"mode": "FAILFAST"}).alias("a"))
             .filter(F.col("a").isNotNull())
-            .select("a.*"))
+            .select(integer("guid").alias("guid"), integer("action_time").alias("action_time"), "a.event_id",
+                    integer("action_timelong").alias("action_timelong")))
 
 
 def with_source_metadata(lines: DataFrame, line_col: str = "line") -> DataFrame:

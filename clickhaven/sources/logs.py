@@ -7,33 +7,15 @@ from pyspark.sql import functions as F
 
 from clickhaven.schemas import APP_LOG_COLUMNS, CAMEL_CASE_KEYS
 
-_CORRUPT = "_corrupt_record"
+_STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
-def _message_schema(camel_suffix: str = "") -> str:
-    # Every scalar is read as text so that a field of an unexpected JSON type never
-    # discards the whole message; numbers are converted afterwards.
-    fields = []
-    for name in APP_LOG_COLUMNS:
-        kind = "MAP<STRING,STRING>" if name == "properties" else "STRING"
-        fields.append(f"`{name}`: {kind}")
-        if name in CAMEL_CASE_KEYS:
-            fields.append(f"`{CAMEL_CASE_KEYS[name]}{camel_suffix}`: {kind}")
-    fields.append(f"`{_CORRUPT}`: STRING")
-    return ", ".join(fields)
-
-
-# JSON keys are matched exactly, so both spellings are separate fields.  Column names
-# resolve case-insensitively, so the parsed struct is cast positionally to one whose
-# camelCase fields carry a suffix before any field is referenced.
-MESSAGE_SCHEMA = "STRUCT<" + _message_schema() + ">"
-_RENAMED_SCHEMA = "STRUCT<" + _message_schema("_camel") + ">"
-
-
-def _field(p: Column, name: str) -> Column:
-    lower = p[name]
+def _field(message: Column, name: str) -> Column:
+    """A message's field as text; the lowercase key wins wherever it is present, even if null."""
+    lower = F.element_at(message, name)
     if name in CAMEL_CASE_KEYS:
-        return F.coalesce(lower, p[CAMEL_CASE_KEYS[name] + "_camel"])
+        return F.when(F.map_contains_key(message, name), lower).otherwise(
+            F.element_at(message, CAMEL_CASE_KEYS[name]))
     return lower
 
 
@@ -45,20 +27,21 @@ def parse_log_messages(messages: DataFrame, value_col: str = "value",
     missing latitude, longitude or timestamp is 0.  Messages that are empty, malformed,
     truncated or not a JSON object give no row.
     """
-    parsed = messages.select(
-        *keep,
-        F.from_json(F.col(value_col), MESSAGE_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-        .cast(_RENAMED_SCHEMA).alias("p"),
-    ).filter(F.col("p").isNotNull() & F.col(f"p.{_CORRUPT}").isNull())
-    p = F.col("p")
+    # Wrapped in an array, only a value that is exactly one object parses to one element:
+    # text after it, a second object or a cut-off end all show.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")), "ARRAY<MAP<STRING,STRING>>", _STRICT_JSON)
+    parsed = (messages.select(*keep, wrapped.alias("objects"))
+              .filter((F.size("objects") == 1) & F.col("objects")[0].isNotNull())
+              .select(*keep, F.col("objects")[0].alias("message")))
     out = []
     for name in APP_LOG_COLUMNS:
-        value = _field(p, name)
-        if name in ("latitude", "longitude"):
+        value = _field(F.col("message"), name)
+        if name == "properties":
+            value = F.from_json(value, "MAP<STRING,STRING>", _STRICT_JSON)
+        elif name in ("latitude", "longitude"):
             value = F.coalesce(value.try_cast("double"), F.lit(0.0))
         elif name == "timestamp":
-            value = F.coalesce(value.try_cast("bigint"), F.lit(0)).cast("bigint")
+            value = F.coalesce(value.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0)).cast("bigint")
         out.append(value.alias(name))
     return parsed.select(*keep, *out)
 

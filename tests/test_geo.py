@@ -68,3 +68,22 @@ def test_bloom_dedup_passes_each_at_most_once(spark):
     pairs = [(r.longitude, r.latitude) for r in out]
     assert len(pairs) == len(set(pairs))
     assert len(pairs) >= 990   # at most 1% may be lost to false positives
+
+
+def test_bloom_dedup_grows_past_its_first_capacity(spark):
+    # Ten times the starting capacity, in many Arrow batches per task.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        coords = spark.range(0, 40_000).select((F.col("id") % 20_000).cast("double").alias("longitude"),
+                                               F.lit(1.0).alias("latitude"), F.col("id").alias("seq"))
+        out = [r.longitude for r in geo.unknown_gps_bloom_dedup(coords, capacity=2_000).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(out) == len(set(out))
+    assert len(out) >= 19_800
+
+
+def test_coordinate_text_has_no_exponent(spark):
+    rows = [(0.00005, 10.0), (-0.00012345, 120.123456), (0.0, 0.001)]
+    df = spark.createDataFrame(rows, "longitude DOUBLE, latitude DOUBLE").select(geo.coord_text().alias("t"))
+    assert [r.t for r in df.collect()] == ["0.00005,10.0", "-0.00012345,120.123456", "0.0,0.001"]

@@ -18,10 +18,3 @@ def test_product_lookup_is_exact_text(spark):
     cats = spark.createDataFrame([("17", "n", None)], "id STRING, name STRING, description STRING")
     got = sorted(tuple(r) for r in product_lookup_join(views, cats).collect())
     assert got == [(1, 10, "17", "n", None), (1, 10, "17", "n", None)]
-
-
-def test_broadcast_only_under_the_row_limit(spark):
-    from clickhaven.operators.lookup import broadcast_if_small
-    dim = spark.range(100)
-    assert "broadcast" in broadcast_if_small(dim, 1000)._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" not in broadcast_if_small(dim, 10)._jdf.queryExecution().analyzed().toString()

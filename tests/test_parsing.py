@@ -51,3 +51,28 @@ def test_time_columns(spark):
     df = with_time_columns(spark.createDataFrame([(1_700_000_000_123,)], "t BIGINT"), "t")
     row = df.first()
     assert row.rt.timestamp() * 1000 == 1_700_000_000_123 and row.pt is not None
+
+
+def test_log_messages_must_be_one_json_object(spark):
+    from clickhaven.sources.logs import parse_log_messages
+
+    # Made-up messages: those with an odd number are no single JSON object.
+    values = ['{"deviceid":"a","timestamp":1.772409882744E12}', '{"deviceid":"x"} xyz', '{"deviceid":"b","properties":"text"}',
+              '{"deviceid":"x"},{"deviceid":"y"}', '{"deviceid":null,"deviceId":"c","timestamp":5}', "{'deviceid':'x'}",
+              "{}", "[1]", '{"deviceId":"d","properties":{"k":"v"}}', '{"deviceid":"x"', '{"timestamp":7}', "ping"]
+    df = spark.createDataFrame(list(enumerate(values)) + [(99, None), (101, "")], "msg_id BIGINT, value STRING")
+    found = {r.msg_id: r for r in parse_log_messages(df).collect()}
+    assert sorted(found) == [0, 2, 4, 6, 8, 10]
+    assert [found[k].deviceid for k in (0, 2, 4, 8)] == ["a", "b", None, "d"]
+    assert [found[k].timestamp for k in (0, 4, 6, 10)] == [1772409882744, 5, 0, 7]
+    assert found[8].properties == {"k": "v"}
+
+
+@pytest.mark.parametrize("line", ["1,2,e,", "1,2.0,e,3", "x,2,e,3", "1,2,e,3,app"])
+def test_strict_actions_fail_on_anything_but_plain_integers(spark, line):
+    from clickhaven.sources.actions import parse_actions_strict
+
+    good = spark.createDataFrame([("1,2,e,3",)], "line STRING")
+    assert [tuple(r) for r in parse_actions_strict(good).collect()] == [(1, 2, "e", 3)]
+    with pytest.raises(Exception):
+        parse_actions_strict(spark.createDataFrame([(line,)], "line STRING")).collect()
