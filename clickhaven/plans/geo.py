@@ -62,13 +62,18 @@ def unknown_gps_bloom_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_dict_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolves distinct unknown coordinates through the gazetteer and writes the upserted
-    dictionary as the next table version; past detail rows are left as they are."""
+    """Resolves distinct unknown coordinates through the gazetteer and upserts their cells into
+    the stored dictionary, as its next version; past detail rows are left as they are.
+
+    Cells that earlier runs resolved stay, also when their events have left the input; the
+    area tree renews its own cells.
+    """
     path = job_dir(spark, "geo_dict_backfill", data_dir)
     base = geo_dict(spark, data_dir)
     unknown = geo.unknown_gps_dedup(_unknown(spark, data_dir)).select("longitude", "latitude")
-    updated = geo.geo_dict_backfill(unknown, read_table(spark, data_dir, "gazetteer"), base)
-    sinks.write_version(updated, path, 1)
+    stored = sinks.keyed_table_upsert(sinks.read_latest(spark, path, GEO_DICT_DDL), base, "geoHashCode")
+    updated = geo.geo_dict_backfill(unknown, read_table(spark, data_dir, "gazetteer"), stored)
+    sinks.write_version(updated, path, max(sinks.committed_versions(spark, path), default=0) + 1)
     return sinks.read_latest(spark, path, GEO_DICT_DDL)
 
 

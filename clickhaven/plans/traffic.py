@@ -97,29 +97,20 @@ def promoted_product_traffic(spark: SparkSession, data_dir: str, promoted: DataF
 def traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session, page and cumulative reports from one sessionisation, as one long table.
 
-    ``report`` names the report; ``key`` and the measure columns are shared so a
-    dashboard can read every report from one result.
+    ``report`` names the report; a column that a report doesn't have is null in its rows, so
+    a dashboard can read every report from one result.
     """
     # Sessionise once; the three reports read the stored context.
     ctx = materialize(_ctx(spark, data_dir))
-    summary = traffic.session_summary(ctx)
-    multidim = traffic.traffic_multidim(summary).select(
-        F.lit("traffic_multidim").alias("report"),
-        F.concat_ws("|", "grouping", "releaseChannel", F.col("isNew").cast("string"), "deviceType",
-                    "province", "city", "region").alias("key"),
-        F.lit(None).cast("timestamp").alias("window_end"),
-        "uv", "pv", "timeLong", "sessionCnt")
+    multidim = traffic.traffic_multidim(traffic.session_summary(ctx))
+    cumulative = traffic.cumulate_traffic(sessions.traffic_rows(ctx))
     stats = traffic.page_stats(traffic.page_visits(ctx)).select(
-        F.lit("page_stats").alias("report"), F.col("pageId").alias("key"),
-        F.lit(None).cast("timestamp").alias("window_end"),
-        F.col("pageUv").alias("uv"), F.col("pagePv").alias("pv"),
-        F.col("pageTimeLong").alias("timeLong"), F.col("sessionCnt"))
-    cumulative = traffic.cumulate_traffic(sessions.traffic_rows(ctx)).select(
-        F.lit("cumulate_traffic").alias("report"),
-        F.concat_ws("|", "grouping", "releaseChannel", F.col("isNew").cast("string"), "deviceType",
-                    "province", "city", "region").alias("key"),
-        "window_end", "uv", "pv", "timeLong", "sessionCnt")
-    return multidim.unionByName(stats).unionByName(cumulative)
+        "pageId", F.col("pageUv").alias("uv"), F.col("pagePv").alias("pv"),
+        F.col("pageTimeLong").alias("timeLong"), "sessionCnt")
+    named = [df.withColumn("report", F.lit(name)) for name, df in (
+        ("cumulate_traffic", cumulative), ("traffic_multidim", multidim), ("page_stats", stats))]
+    whole = named[0].unionByName(named[1], True).unionByName(named[2], True)
+    return whole.select("report", *[c for c in whole.columns if c != "report"])
 
 
 # ---- DuckDB reference SQL ---------------------------------------------------------------

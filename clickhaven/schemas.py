@@ -36,6 +36,10 @@ DETAIL_COLUMNS = [
     "longitude", "geoHashCode", "province", "city", "region", "dw_date",
 ]
 
+# Handset and network fields of the raw event that the warehouse stores with each detail row.
+HANDSET_COLUMNS = ["appid", "appversion", "carrier", "ip", "nettype", "osname", "osversion", "resolution"]
+STORED_DETAIL_COLUMNS = [*DETAIL_COLUMNS[:-1], *HANDSET_COLUMNS, DETAIL_COLUMNS[-1]]
+
 TRAFFIC_COLUMNS = [
     "guid", "sessionId", "splitSessionId", "eventId", "ts", "pageId", "pageLoadTime",
     "province", "city", "region", "deviceType", "isNew", "releaseChannel",

@@ -25,9 +25,11 @@ def detail_rows_for_storage(detail: DataFrame) -> DataFrame:
     return detail.select(*cols, sorted_map_json(F.col("properties")).alias("propsJson"), "dw_date")
 
 
-def write_detail_table(detail: DataFrame, path: str) -> None:
-    """Append detail rows to a table partitioned by ``dw_date``; old partitions stay as they are."""
-    detail_rows_for_storage(detail).write.mode("append").partitionBy("dw_date").parquet(path)
+def replace_days(rows: DataFrame, path: str) -> None:
+    """Write rows to a table partitioned by ``dw_date``: the days that they hold are replaced,
+    all other days stay as they are, so a job can be repeated for any day."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dw_date").parquet(path))
 
 
 def json_messages(df: DataFrame, key: Column | None = None) -> DataFrame:

@@ -16,8 +16,9 @@ RETENTION_DDL = ("CALC_DATE STRING, releasechannel STRING, devicetype STRING, "
                  ", ".join(f"ret_{n}day BIGINT" for n in range(1, 8)))
 
 
-def retention_report_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Retention for the latest day, updated with every micro-batch of detail events.
+def retention_report_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                            as_of: str | None = None) -> DataFrame:
+    """Retention for ``as_of`` (default: the latest day), updated with every micro-batch of detail events.
 
     Each batch appends its distinct daily activity to a folder named by the batch id
     (partitioned by day, so a rerun of the batch replaces exactly its own rows) and writes
@@ -32,7 +33,7 @@ def retention_report_stream(spark: SparkSession, data_dir: str, max_files_per_tr
         daily_activity(batch).write.mode("overwrite").partitionBy("day").parquet(
             os.path.join(activity_path, f"batch={batch_id:010d}"))
         activity = batch.sparkSession.read.parquet(activity_path).drop("batch")
-        sinks.write_version(retention_from_activity(activity), report_path, batch_id)
+        sinks.write_version(retention_from_activity(activity, as_of), report_path, batch_id)
 
     writer = detail.writeStream.foreachBatch(update).option("checkpointLocation", os.path.join(root, "_checkpoint"))
     run_available_now(writer)

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+#: Files in a micro-batch unless a job says otherwise, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
 def glob_for(path: str) -> str:
     """A glob that matches exactly ``path``; file stream sources need a folder or a pattern."""
     return path[:-1] + f"[{path[-1]}]"
@@ -13,9 +17,7 @@ def glob_for(path: str) -> str:
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table (a file or a folder of files) read as a stream with a fixed schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(glob_for(path) if path.endswith(".parquet") else path)
 
 
