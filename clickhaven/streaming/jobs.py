@@ -90,28 +90,35 @@ def tumble_uv_stream(spark: SparkSession, data_dir: str, size: str = "2 seconds"
 
 
 def hop_orders_stream(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "10 minutes",
-                      delay: str = "10 minutes") -> DataFrame:
+                      delay: str = "10 minutes", by: str | None = None) -> DataFrame:
     """Sliding-window totals of inserted orders on the change stream, emitted as windows close.
 
-    The watermark on creation time bounds both the de-duplication of redelivered changes
-    and the window state; a restart resumes from the checkpoint.
+    ``by`` names a column of the orders that splits the totals.  The watermark on creation
+    time bounds both the de-duplication of redelivered changes and the window state; a
+    restart resumes from the checkpoint.
     """
-    root = job_dir(spark, "hop_orders_stream", data_dir)
+    root = job_dir(spark, f"hop_orders_stream_by_{by}" if by else "hop_orders_stream", data_dir)
+    keys = [by] if by else []
     inserted = (_stream(spark, data_dir, "order_changes")
                 .filter((F.col("op") == "+I") & F.col("create_time").isNotNull())
                 .withColumn("et", F.col("create_time").cast("timestamp"))
                 .withWatermark("et", delay)
                 .dropDuplicatesWithinWatermark(["seq"]))
-    totals = (inserted.groupBy(F.window("et", size, slide).alias("w"))
+    totals = (inserted.groupBy(F.window("et", size, slide).alias("w"), *keys)
               .agg(F.count("*").alias("order_cnt"), F.sum("amount").alias("order_amt"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "order_cnt", "order_amt"))
+                      *keys, "order_cnt", "order_amt"))
     writer = (totals.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", os.path.join(root, "_checkpoint")))
     run_available_now(writer, os.path.join(root, "totals"))
     return spark.read.parquet(os.path.join(root, "totals"))
 
 
+def hop_orders_by_pay_type_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live sliding-window order totals, one row per window and payment type."""
+    return hop_orders_stream(spark, data_dir, by="pay_type")
+
+
 def order_item_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted orders joined with inserted lines as both streams arrive, each pair once.
 

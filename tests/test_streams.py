@@ -39,13 +39,15 @@ def test_tumble_stream_is_subset_of_batch(spark, sf001):
 
 
 def test_hop_orders_stream_windows_are_exact(spark, sf001):
-    streamed = jobs.hop_orders_stream(spark, sf001)
-    batch = orders.hop_orders(spark, sf001)
-    joined = streamed.join(batch.withColumnRenamed("order_cnt", "b_cnt").withColumnRenamed("order_amt", "b_amt"),
-                           ["window_start", "window_end"])
-    assert joined.count() == streamed.count()
-    # Rows later than the watermark may be left out, never added.
-    assert joined.filter("order_cnt > b_cnt").count() == 0
+    for streamed, batch, keys in (
+            (jobs.hop_orders_stream(spark, sf001), orders.hop_orders(spark, sf001), []),
+            (jobs.hop_orders_by_pay_type_stream(spark, sf001), orders.hop_orders_by_pay_type(spark, sf001),
+             ["pay_type"])):
+        joined = streamed.join(batch.withColumnRenamed("order_cnt", "b_cnt").withColumnRenamed("order_amt", "b_amt"),
+                               ["window_start", "window_end", *keys])
+        assert joined.count() == streamed.count() > 0
+        # Rows later than the watermark may be left out, never added.
+        assert joined.filter("order_cnt > b_cnt").count() == 0
 
 
 def test_stream_sessions_release_exact_batch_rows(spark, sf001):
