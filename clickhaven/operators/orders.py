@@ -75,8 +75,11 @@ def hop_orders_by_pay_type(order_changes: DataFrame, size: str = "1 hour", slide
 
 def hop_orders_by_category(order_changes: DataFrame, item_changes: DataFrame,
                            size: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
-    """Per payment type and category: distinct orders and ``sum(quantity * price)``."""
-    lines = inserted_lines_with_orders(order_changes, item_changes)
+    return category_windows(inserted_lines_with_orders(order_changes, item_changes), size, slide)
+
+
+def category_windows(lines: DataFrame, size: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
+    """Per payment type and category: distinct orders and ``sum(quantity * price)`` of joined lines."""
     return (sliced_hop(lines, "create_time", size, slide, ["pay_type", "product_category_id"],
                        [F.sum(F.col("quantity") * F.col("price")).alias("_amt")],
                        [F.countDistinct("id").alias("order_cnt"), F.sum("_amt").alias("order_amt")],

@@ -31,8 +31,8 @@ def parse_log_messages(messages: DataFrame, value_col: str = "value",
     # text after it, a second object or a cut-off end all show.
     wrapped = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")), "ARRAY<MAP<STRING,STRING>>", _STRICT_JSON)
     parsed = (messages.select(*keep, wrapped.alias("objects"))
-              .filter((F.size("objects") == 1) & F.col("objects")[0].isNotNull())
-              .select(*keep, F.col("objects")[0].alias("message")))
+              .filter((F.size("objects") == 1) & F.get("objects", 0).isNotNull())
+              .select(*keep, F.get("objects", 0).alias("message")))
     out = []
     for name in APP_LOG_COLUMNS:
         value = _field(F.col("message"), name)

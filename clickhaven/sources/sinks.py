@@ -25,11 +25,13 @@ def detail_rows_for_storage(detail: DataFrame) -> DataFrame:
     return detail.select(*cols, sorted_map_json(F.col("properties")).alias("propsJson"), "dw_date")
 
 
-def replace_days(rows: DataFrame, path: str) -> None:
-    """Write rows to a table partitioned by ``dw_date``: the days that they hold are replaced,
-    all other days stay as they are, so a job can be repeated for any day."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dw_date").parquet(path))
+def replace_days(rows: DataFrame, path: str, by: tuple[str, ...] = ("dw_date",)) -> None:
+    """Write rows to a table partitioned by day: the partitions that they hold are replaced and
+    all others stay as they are, so a job can be repeated for any day.
+
+    A stream adds its batch number to ``by``, so that a repeated batch replaces its own rows alone.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def json_messages(df: DataFrame, key: Column | None = None) -> DataFrame:
@@ -101,6 +103,13 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from a table folder; one that no run has written yet is an empty table."""
+    fs, jpath, _ = _fs(spark, path)
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*empty.columns) if fs.exists(jpath) else empty
+
+
 def version_path(path: str, version: int) -> str:
     return os.path.join(path, f"v={version:010d}")
 
@@ -144,28 +153,36 @@ def write_keyed_delta(df: DataFrame, path: str, version: int) -> None:
     write_version(df, os.path.join(path, "deltas"), version)
 
 
+def _snapshot_and_deltas(spark: SparkSession, path: str, schema: str, upto: int | None) -> DataFrame:
+    """The newest snapshot's rows and those of all later deltas, each with its ``_version``."""
+    limit = upto if upto is not None else 2 ** 62
+    snapshots = [(v, "snapshots") for v in committed_versions(spark, os.path.join(path, "snapshots")) if v <= limit][-1:]
+    oldest = snapshots[0][0] if snapshots else -1
+    deltas = [(v, "deltas") for v in committed_versions(spark, os.path.join(path, "deltas")) if oldest < v <= limit]
+    union = spark.createDataFrame([], schema).withColumn("_version", F.lit(-1).cast("bigint"))
+    for version, kind in snapshots + deltas:
+        rows = spark.read.schema(schema).parquet(version_path(os.path.join(path, kind), version))
+        union = union.unionByName(rows.withColumn("_version", F.lit(version).cast("bigint")))
+    return union
+
+
+def read_newest_groups(spark: SparkSession, path: str, key: str, schema: str, upto: int | None = None) -> DataFrame:
+    """All rows of each key's newest version, for deltas that replace a key's rows as a whole."""
+    union = _snapshot_and_deltas(spark, path, schema, upto)
+    newest = union.groupBy(key).agg(F.max("_version").alias("_version"))
+    return union.join(newest, [key, "_version"], "left_semi").drop("_version")
+
+
+def compact_groups(spark: SparkSession, path: str, key: str, schema: str, version: int) -> None:
+    """Fold the deltas up to ``version`` into a new snapshot (idempotent for a version)."""
+    write_version(read_newest_groups(spark, path, key, schema, upto=version), os.path.join(path, "snapshots"), version)
+
+
 def read_keyed_state(spark: SparkSession, path: str, keys: list[str], schema: str,
                      upto: int | None = None) -> DataFrame:
     """Keyed state as of version ``upto``: the newest snapshot plus the later deltas, the
     newest delta winning per key."""
-    limit = upto if upto is not None else 2 ** 62
-    snaps = [v for v in committed_versions(spark, os.path.join(path, "snapshots")) if v <= limit]
-    snap = snaps[-1] if snaps else -1
-    parts = []
-    if snaps:
-        parts.append(spark.read.schema(schema).parquet(version_path(os.path.join(path, "snapshots"), snap))
-                     .withColumn("_version", F.lit(snap)))
-    for v in committed_versions(spark, os.path.join(path, "deltas")):
-        if snap < v <= limit:
-            parts.append(spark.read.schema(schema).parquet(version_path(os.path.join(path, "deltas"), v))
-                         .withColumn("_version", F.lit(v)))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    if len(parts) == 1:
-        return parts[0].drop("_version")
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    union = _snapshot_and_deltas(spark, path, schema, upto)
     values = [c for c in union.columns if c not in keys and c != "_version"]
     latest = union.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_version")).alias("_s"))
     return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
