@@ -73,3 +73,15 @@ def materialize(df, path: str | None = None):
         path = os.path.join(checkpoint_root(df.sparkSession), "materialized", uuid.uuid4().hex)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_shared_file(spark: SparkSession, content: bytes) -> str:
+    """Write a new file below the shared checkpoint folder, on whatever file system it lies."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        os.path.join(checkpoint_root(spark), "files", uuid.uuid4().hex))
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+    return path.toString()
