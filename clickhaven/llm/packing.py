@@ -3,7 +3,8 @@
 Every task keeps a fixed number of open sequences.  A document gives as many full sequences
 as it can; its rest goes into the open sequence that it fills best.  When none has room, the
 fullest is filled up with the head of the rest and closed.  At its end a task joins what is
-open, so that at most one sequence of it is not full; a last step joins those of all tasks.
+open, so that at most one sequence of it is not full; a last step joins those of all tasks,
+in a task of its own for every ``RESTS_AT_ONCE`` pieces.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ PIECES = ("doc_id long, start long, length long, ids array<int>, doc_tokens long
 #: Sequence numbers of one task lie this far apart from the next task's.
 TASK_STRIDE = 1 << 33
 PIECES_PER_BATCH = 2000
+#: Pieces that the last step joins in one task; each such task leaves at most one shorter sequence.
+RESTS_AT_ONCE = 200_000
 
 
 def byte_level_cuts(text: np.ndarray) -> np.ndarray:
@@ -136,7 +139,7 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, size: int = 1024, end_id: int = 0) -> DataFrame:
-    """Token ids of all texts in sequences of at most ``size``; only the very last is shorter.
+    """Token ids of all texts in sequences of at most ``size``; only the last of each joining task is shorter.
 
     ``ranks`` is the content of a byte-level BPE vocabulary's rank file.
     Each document's ids are followed by ``end_id``; a null or empty text has only that.  One
@@ -146,7 +149,8 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 1024, end_id: int
     """
     pieces = materialize(docs.select(F.col("doc_id").cast("long"), "text")
                          .mapInArrow(_pack(ranks, size, end_id), PIECES))
-    rest = (pieces.where("not full").repartition(1).sortWithinPartitions("sequence_id", "offset")
+    rest = pieces.where("not full")
+    rest = (rest.repartition(1 + rest.count() // RESTS_AT_ONCE, "sequence_id").sortWithinPartitions("sequence_id", "offset")
             .mapInArrow(_join(size), PIECES))
     return pieces.where("full").unionByName(rest).drop("full")
 
@@ -169,7 +173,8 @@ def _pack(ranks: bytes, size: int, end_id: int) -> Callable:
 
 def _join(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(size, 0, open_sequences=1)
+        # Numbers below zero are free: packing tasks count from above it.
+        packer = Packer(size, -(1 + TaskContext.get().partitionId()) * TASK_STRIDE, open_sequences=1)
         for batch in batches:
             ids = batch.column(3)
             for k, (doc, start, total) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 4)))):

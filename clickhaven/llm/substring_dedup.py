@@ -16,7 +16,8 @@ same one.
    is cut out.
 
 Equal fragments of one task are sent once, so a passage in a third of all documents costs a
-shard one entry per task.  A false answer of the Bloom filter only adds a fragment that turns
+shard one entry per task.  A phrase that many documents hold in different surroundings would
+still fill one shard; its windows are dealt one by one instead, each by all of its words.  A false answer of the Bloom filter only adds a fragment that turns
 out to be a first occurrence.
 """
 
@@ -38,6 +39,8 @@ FILTER_MB = 32
 REFERENCE_WORDS = 50_000
 #: Fragments that a task gathers before it sends them on.
 BUFFERED_FRAGMENTS = 100_000
+#: A phrase with this many fragments (as a power of two) has its windows dealt one by one.
+FREQUENT_LEVEL = 13
 #: Shards for each key range of the filter; their number grows with the corpus.
 SHARDS = 128
 NO_ID = -(2**63)
@@ -134,7 +137,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, carry: Sequence[
         FILTER_MB, parts, least=2, prune=False)
     shared = spark.sparkContext.broadcast(repeated.bits)
     firsts = (
-        narrow.mapInArrow(_reference(window, shared, parts),
+        narrow.mapInArrow(_reference(window, shared, parts, FREQUENT_LEVEL),
                           "shard int, keys binary, marks binary, docs binary, starts binary, sizes binary, words binary")
         .groupBy("shard").applyInArrow(_first_occurrences(window), "first_id long, start int, mask long")
         .groupBy("first_id").agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks")))
@@ -157,7 +160,15 @@ def _count_phrases(window: int, parts: int) -> Callable:
     return run
 
 
-def _reference(window: int, shared, parts: int) -> Callable:
+def _spread(keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray, frequent: np.ndarray, whole: np.ndarray):
+    """Fragments of frequent phrases as single windows, which get keys of their own."""
+    ends = np.cumsum(sizes[frequent])
+    alone = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[frequent] - ends + sizes[frequent], sizes[frequent])
+    return (np.concatenate((keys[~frequent], mix(whole[alone]))), np.concatenate((starts[~frequent], alone)),
+            np.concatenate((sizes[~frequent], np.ones(len(alone), sizes.dtype))))
+
+
+def _reference(window: int, shared, parts: int, frequent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = frequency_filter.FrequencyFilter(shared.value, 2, parts)
         held, n = [], 0
@@ -169,8 +180,9 @@ def _reference(window: int, shared, parts: int) -> Callable:
                 keys, starts, sizes = fragments(hashes, firsts, window)
                 hit = repeated.contains(keys, 2)
                 keys, starts, sizes = keys[hit], starts[hit], sizes[hit]
-                doc = np.searchsorted(firsts, starts, "right") - 1
                 whole = window_hashes(hashes, window)  # the first and the last window hold all words of a fragment
+                keys, starts, sizes = _spread(keys, starts, sizes, repeated.contains(keys, frequent), whole)
+                doc = np.searchsorted(firsts, starts, "right") - 1
                 marks = mix(whole[starts] + mix(whole[starts + sizes - 1] + sizes.astype(np.uint64)))
                 lengths = sizes + window - 1
                 ends = np.cumsum(lengths)

@@ -10,8 +10,6 @@ hit.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -21,12 +19,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickhaven.session import write_shared_file
+
 ALLOW, BLOCK = "allow", "block"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def write_rules(rules: Mapping[str, str], path: str) -> None:
-    """Store rules like ``{"example.org/es/": "block"}``; each is a host, a slash and the start of a path."""
+def packed_rules(rules: Mapping[str, str]) -> bytes:
+    """The content of a rule file for rules like ``{"example.org/es/": "block"}``; each is a host, a slash and the start of a path."""
     for rule, verdict in rules.items():
         if "/" not in rule or verdict not in (ALLOW, BLOCK):
             raise ValueError(f"not a rule: {rule!r}: {verdict!r}")
@@ -35,12 +35,9 @@ def write_rules(rules: Mapping[str, str], path: str) -> None:
     texts = [list(rules)[k] for k in order]
     stored = [(("+" if rules[t] == ALLOW else "-") + t).encode() for t in texts]
     lengths = sorted({len(t) - t.index("/") for t in texts})
-    with open(path, "wb") as out:
-        out.write(np.array([len(texts), len(lengths)], np.int64).tobytes())
-        out.write(digests[order].tobytes())
-        out.write(np.cumsum([0, *map(len, stored)]).astype(np.int64).tobytes())
-        out.write(np.array(lengths, np.int64).tobytes())
-        out.write(b"".join(stored))
+    parts = [np.array([len(texts), len(lengths)], np.int64), digests[order],
+             np.cumsum([0, *map(len, stored)]).astype(np.int64), np.array(lengths, np.int64)]
+    return b"".join([*(x.tobytes() for x in parts), *stored])
 
 
 class Rules:
@@ -84,13 +81,11 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], default: str = ALLOW)
     rule is null and the verdict is ``default``; that holds for null urls and those without a
     host, too.  Other columns are ignored; repeated rows are kept.
     """
-    name = f"url-rules-{uuid.uuid4().hex}"
-    local = os.path.join(tempfile.mkdtemp(prefix="url-rules-"), name)
-    write_rules(rules, local)
-    pages.sparkSession.sparkContext.addFile(local)
+    file = write_shared_file(pages.sparkSession, packed_rules(rules))
+    pages.sparkSession.sparkContext.addFile(file)
     host, path = url_parts(F.col("url"))
     return pages.select("page_id", host.alias("host"), path.alias("path")).mapInArrow(
-        _judge(name, default), pages.select("page_id").schema.add("host", "string").add("path", "string")
+        _judge(os.path.basename(file), default), pages.select("page_id").schema.add("host", "string").add("path", "string")
         .add("rule", "string").add("verdict", "string"))
 
 

@@ -65,7 +65,9 @@ def assert_repeats_removed(docs, rows):
     assert found == without_repeats(rows)
 
 
-def test_repeated_passages_of_made_up_texts(spark):
+@pytest.mark.parametrize("frequent_level", [2, 4, substring_dedup.FREQUENT_LEVEL])
+def test_repeated_passages_of_made_up_texts(spark, monkeypatch, frequent_level):
+    monkeypatch.setattr(substring_dedup, "FREQUENT_LEVEL", frequent_level)
     rnd = random.Random(1)
     base = [rnd.choice("abcdefghij") * rnd.randint(1, 2) for _ in range(400)]
     rows = []
@@ -261,9 +263,11 @@ def test_quality_order_does_not_change_verdicts(stored, monkeypatch):
 # -- packing
 
 
-def test_packing_round_trip(stored, odd_docs, tokenizer_json):
+@pytest.mark.parametrize("rests_at_once, most_shorter", [(packing.RESTS_AT_ONCE, 1), (2, 4)])
+def test_packing_round_trip(stored, odd_docs, tokenizer_json, monkeypatch, rests_at_once, most_shorter):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(packing, "RESTS_AT_ONCE", rests_at_once)
     tokenizer = Tokenizer.from_str(tokenizer_json)
     docs = stored.select("doc_id", "text").unionByName(
         odd_docs.where("doc_id is not null").select((F.col("doc_id") + 10**6).alias("doc_id"), "text").distinct()).repartition(4)
@@ -283,7 +287,7 @@ def test_packing_round_trip(stored, odd_docs, tokenizer_json):
             assert offset == at
             at += length
         sizes.append(at)
-    assert sorted(sizes)[1:] == [1024] * (len(sizes) - 1) and max(sizes) == 1024
+    assert max(sizes) == 1024 and sum(n < 1024 for n in sizes) <= most_shorter
 
 
 # -- language model
