@@ -29,7 +29,8 @@ END_OF_TEXT = "<|endoftext|>"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECES = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, "
           "offset long, full boolean")
-#: Sequence numbers of one task lie this far apart from the next task's.
+#: Sequence numbers of one task lie this far apart from the next task's; packing tasks take the
+#: even multiples and joining tasks the odd ones.
 TASK_STRIDE = 1 << 33
 PIECES_PER_BATCH = 2000
 #: Pieces that the last step joins in one task; each such task leaves at most one shorter sequence.
@@ -158,7 +159,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 1024, end_id: int
 def _pack(ranks: bytes, size: int, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(ranks)
-        packer = Packer(size, (1 + TaskContext.get().partitionId()) * TASK_STRIDE)
+        packer = Packer(size, 2 * TaskContext.get().partitionId() * TASK_STRIDE)
         for batch in batches:
             docs = batch.column(0).to_pylist()
             for a, b, ids, firsts in encoder(*buffers(batch.column(1))):
@@ -173,8 +174,7 @@ def _pack(ranks: bytes, size: int, end_id: int) -> Callable:
 
 def _join(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Numbers below zero are free: packing tasks count from above it.
-        packer = Packer(size, -(1 + TaskContext.get().partitionId()) * TASK_STRIDE, open_sequences=1)
+        packer = Packer(size, (2 * TaskContext.get().partitionId() + 1) * TASK_STRIDE, open_sequences=1)
         for batch in batches:
             ids = batch.column(3)
             for k, (doc, start, total) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 4)))):
