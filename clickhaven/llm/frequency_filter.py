@@ -7,6 +7,9 @@ levels in turn until one is absent gives back the level; an error can only raise
 The filter has a fixed number of bits whatever the corpus holds, which bounds what is
 broadcast.  Keys below a least level are left out: it is the smallest at which the filter
 stays sparse enough for the wanted error rate.
+
+Where no frequency may be lost, ``fill`` makes filters that are as large as their keys need,
+each for the keys that one reader asks for, and ``RangedFilter`` reads them.
 """
 
 from __future__ import annotations
@@ -72,7 +75,7 @@ class FrequencyFilter:
         self.unused = np.uint64(32 - SEGMENT_BITS - (parts - 1).bit_length())
 
     @staticmethod
-    def positions(keys: np.ndarray, levels: np.ndarray | int, segment_bits: int) -> Iterator[np.ndarray]:
+    def positions(keys: np.ndarray, levels: np.ndarray | int, segment_bits: np.ndarray | int) -> Iterator[np.ndarray]:
         """Bit positions within the key's segment, one array per probe."""
         h = mix(keys + np.asarray(levels, np.uint64) * np.uint64(0xA24BAED4963EE407))
         step = (h >> np.uint64(32)) | np.uint64(1)
@@ -84,7 +87,11 @@ class FrequencyFilter:
         segment_bits = len(self.bits) * 8 // SEGMENTS
         keys = (keys >> self.unused) << self.unused
         base = (keys >> np.uint64(64 - SEGMENT_BITS)) * np.uint64(segment_bits)
-        found = np.arange(len(keys))
+        return self.probe(keys, level, segment_bits, base, np.arange(len(keys)))
+
+    def probe(self, keys: np.ndarray, level: int, segment_bits: np.ndarray | int, base: np.ndarray,
+              found: np.ndarray) -> np.ndarray:
+        """Which of the keys numbered in ``found`` have all their bits set, counted from ``base``."""
         for at in self.positions(keys, level, segment_bits):
             at = at[found] + base[found]
             found = found[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
@@ -103,6 +110,35 @@ class FrequencyFilter:
         return out
 
 
+class RangedFilter(FrequencyFilter):
+    """Filters made by ``fill``, one for each key range; a key's range is what lies above its low 32 bits."""
+
+    def __init__(self, filters: list[bytes]):
+        self.bits, self.least = np.frombuffer(b"".join(filters), np.uint8), 1
+        self.sizes = np.array([8 * len(x) for x in filters], np.uint64)
+        self.starts = np.cumsum(self.sizes, dtype=np.uint64) - self.sizes
+
+    def contains(self, keys: np.ndarray, level: int) -> np.ndarray:
+        place = (keys >> np.uint64(32)).astype(np.int64)
+        sizes = self.sizes[place]
+        return self.probe(keys, level, sizes, self.starts[place], np.flatnonzero(sizes))
+
+
+def fill(keys: np.ndarray, counts: np.ndarray, group: np.ndarray, groups: int) -> list[bytes]:
+    """One filter for each group of keys, as large as its own keys need; counts of zero are left out."""
+    levels = level_of(counts)
+    sizes = np.ceil(np.bincount(group, levels, groups) / (8 * MOST_PER_BIT)).astype(np.int64)
+    ends = np.cumsum(sizes)
+    bits = np.zeros(8 * int(ends[-1]), bool)
+    segment_bits, base = 8 * sizes[group].astype(np.uint64), 8 * (ends - sizes)[group].astype(np.uint64)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        own = np.flatnonzero(levels >= level)
+        for at in FrequencyFilter.positions(keys[own], level, segment_bits[own]):
+            bits[at + base[own]] = True
+    packed = np.packbits(bits, bitorder="little").tobytes()
+    return [packed[end - size: end] for end, size in zip(ends.tolist(), sizes.tolist())]
+
+
 def parts_for(rows: int) -> int:
     """How many key ranges each segment is counted in, for a corpus of so many documents."""
     return 1 << max(0, (rows // (SEGMENTS * 4096)).bit_length())

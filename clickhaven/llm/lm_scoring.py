@@ -1,11 +1,12 @@
-"""Score texts with a language model whose bigram counts sit in a log-frequency Bloom filter.
-
-Words are counted exactly.  Their vocabulary grows with the corpus, so it is never broadcast:
-documents are dealt into chunks, each chunk asks for the counts of its own words, and the
-answers travel to where the chunk is scored.  Bigrams seen at least twice go into a filter of
-fixed size that every worker holds.  The chance of a word is a blend of its share among all
-words and of its share after the word before it, the latter read from the filter by probing
-one level of frequency after another.
+"""Score texts with a language model whose bigram counts sit in log-frequency Bloom filters.
+
+Words and bigrams are counted exactly, however rare.  Both grow with the corpus, so neither is
+ever broadcast: documents are dealt into chunks, each chunk asks the key ranges for the counts
+of its own words and bigrams, and the answers travel to where the chunk is scored.  Bigrams are
+answered with a filter as large as those asked for need, so its error rate is the same for any
+corpus.  The chance of a word is a blend of its share among all words and of its share after
+the word before it, the latter read from the filter by probing one level of frequency after
+another.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from clickhaven.llm import frequency_filter
 from clickhaven.llm.words import buffers, mix, slices, words
 from clickhaven.session import materialize
 
-FILTER_MB = 64
 CHUNK_ROWS = 8192
 #: Added to every count in the share of a word among all.
 ADDED = 0.1
@@ -29,7 +29,7 @@ ADDED = 0.1
 BIGRAM_WEIGHT = 0.4
 #: Stand for the end of a text, and for what comes before its first word.
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-ASKED = "part int, chunk int, keys binary, counts binary"
+ASKED = "part int, chunk int, keys binary, counts binary, pair_keys binary, pair_counts binary"
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,68 +64,69 @@ def score_texts(docs: DataFrame) -> DataFrame:
     equally likely.  Rows with a repeated or null id are scored like any others.  Other columns
     are ignored.
     """
-    spark = docs.sparkSession
-    rows = docs.count()
-    chunks = max(1, -(-rows // CHUNK_ROWS))
-    word_parts = 1 << (chunks - 1).bit_length() + 2
+    chunks = max(1, -(-docs.count() // CHUNK_ROWS))
+    parts = 1 << (chunks - 1).bit_length() + 2
     narrow = docs.select(
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)).cast("int").alias("chunk"),
         "doc_id", F.coalesce("training", F.lit(False)).alias("training"), "text")
 
-    parts = frequency_filter.parts_for(rows)
-    packed = narrow.where("training").select("text").mapInArrow(_count_bigrams(parts), frequency_filter.COUNTS_SCHEMA)
-    model = frequency_filter.build(packed, FILTER_MB, parts, least=2)
-
-    asked = narrow.select("chunk", "training", "text").repartition("chunk").mapInArrow(_ask(word_parts), ASKED)
+    asked = (narrow.select("chunk", "training", "text").repartition("chunk").sortWithinPartitions("chunk")
+             .mapInArrow(_ask(parts), ASKED))
     answers = materialize(asked.groupBy("part").applyInArrow(
-        _answer, "chunk int, keys binary, counts binary, total long, distinct long"))
+        _answer, "chunk int, part int, keys binary, counts binary, pairs binary, total long, distinct long"))
     total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
-    shared = spark.sparkContext.broadcast((model.bits, model.least))
     nothing = lambda kind: F.lit(None).cast(kind)
     return (
-        answers.select("chunk", F.lit(False).alias("is_text"), "keys", "counts",
+        answers.select("chunk", F.lit(False).alias("is_text"), "part", "keys", "counts", "pairs",
                        nothing(narrow.schema["doc_id"].dataType).alias("doc_id"), nothing("string").alias("text"))
-        .unionByName(narrow.select("chunk", F.lit(True).alias("is_text"), nothing("binary").alias("keys"),
-                                   nothing("binary").alias("counts"), "doc_id", "text"))
+        .unionByName(narrow.select("chunk", F.lit(True).alias("is_text"), nothing("int").alias("part"),
+                                   *(nothing("binary").alias(x) for x in ("keys", "counts", "pairs")), "doc_id", "text"))
         .repartition("chunk").sortWithinPartitions("chunk", "is_text")
-        .mapInArrow(_score(shared, parts, total, distinct), docs.select("doc_id").schema.add("n_tokens", "long")
+        .mapInArrow(_score(parts, total, distinct), docs.select("doc_id").schema.add("n_tokens", "long")
                     .add("n_known", "long").add("base_score", "double").add("score", "double"))
         .withColumn("train_tokens", F.lit(total).cast("long")))
 
 
-def _count_bigrams(parts: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [bigrams(hashes, firsts) for _, _, hashes, firsts in token_batches(batch.column(0))]
-            if keys:
-                yield frequency_filter.pack_counts(np.concatenate(keys), parts)
-    return run
+def _short(pairs: np.ndarray, parts: int) -> np.ndarray:
+    """The bits that name a bigram's key range, and 32 more.
+
+    Ranges grow in number with the corpus, so the chance that two bigrams meet does not.
+    """
+    return pairs >> np.uint64(33 - parts.bit_length())
 
 
 def _ask(parts: int) -> Callable:
+    def ranges(held: list[tuple[np.ndarray, np.ndarray]], low_bits: int, kind: type) -> list[pa.Array]:
+        keys, counts = _sum(held)
+        edges = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) << np.uint64(low_bits)).tolist()
+        return [pa.array([x[a:b].tobytes() for a, b in zip([0, *edges], [*edges, len(keys)])], pa.binary())
+                for x in (keys.astype(kind), counts.astype(np.uint32))]
+
+    def questions(chunk: int, words_held: list, pairs_held: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.arange(parts), pa.int32()), pa.array(np.full(parts, chunk), pa.int32()),
+            *ranges(words_held, 65 - parts.bit_length(), np.uint64), *ranges(pairs_held, 32, np.uint32),
+        ], ["part", "chunk", "keys", "counts", "pair_keys", "pair_counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        held: dict[int, tuple[list, list]] = {}
         for batch in batches:
             chunk, training = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            for c in [c for c in held if len(chunk) and c != chunk[0]]:  # rows come by chunk, so these are whole
+                yield questions(c, *held.pop(c))
             for a, b, hashes, firsts in token_batches(batch.column(2)):
                 sizes = np.diff(firsts)
                 of, learns = np.repeat(chunk[a:b], sizes), np.repeat(training[a:b], sizes)
+                pairs = _short(bigrams(hashes, firsts), parts)
                 for c in np.unique(of):
-                    keys, where = np.unique(hashes[of == c], return_inverse=True)
-                    held.setdefault(int(c), []).append((keys, np.bincount(where, learns[of == c], len(keys))))
-                    if len(held[int(c)]) >= 32:
-                        held[int(c)] = [_sum(held[int(c)])]
+                    own = of == c
+                    for kind, keys in zip(held.setdefault(int(c), ([], [])), (hashes, pairs)):
+                        kind.append(_sum([(keys[own], learns[own])]))
+                        if len(kind) >= 32:
+                            kind[:] = [_sum(kind)]
         for c in list(held):
-            keys, counts = _sum(held.pop(c))
-            edges = np.searchsorted(keys, np.arange(parts, dtype=np.uint64) * np.uint64(2**64 // parts))
-            edges = np.append(edges, len(keys))
-            full = np.flatnonzero(np.diff(edges))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(full, pa.int32()), pa.array(np.full(len(full), c), pa.int32()),
-                pa.array([keys[edges[k]: edges[k + 1]].tobytes() for k in full], pa.binary()),
-                pa.array([counts[edges[k]: edges[k + 1]].astype(np.uint32).tobytes() for k in full], pa.binary()),
-            ], ["part", "chunk", "keys", "counts"])
+            yield questions(c, *held.pop(c))
     return run
 
 
@@ -135,25 +136,31 @@ def _sum(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndar
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """The corpus count of each word that a chunk asked for, and this range's totals."""
-    asked = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
-    keys, where = np.unique(np.concatenate(asked), return_inverse=True)
-    sums = np.bincount(where, counts, len(keys)).astype(np.int64)
-    edges = np.cumsum([0, *map(len, asked)])
+    """The corpus counts of what each chunk asked for, and this range's totals of words."""
+    def summed(keys: str, counts: str, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        asked = [np.frombuffer(k, kind) for k in table[keys].to_pylist()]
+        distinct, where = np.unique(np.concatenate(asked), return_inverse=True)
+        sums = np.bincount(where, np.frombuffer(b"".join(table[counts].to_pylist()), np.uint32), len(distinct))
+        return distinct, where, sums.astype(np.int64), np.array([len(x) for x in asked])
+
+    _, where, sums, sizes = summed("keys", "counts", np.uint64)
+    edges = np.cumsum([0, *sizes])
     replies = sums[where]
-    first = np.arange(len(asked)) == 0
+    pairs, pair_where, pair_sums, pair_sizes = summed("pair_keys", "pair_counts", np.uint32)
+    pairs = pairs | np.uint64(table["part"][0].as_py() << 32)
+    filters = frequency_filter.fill(pairs[pair_where], pair_sums[pair_where],
+                                    np.repeat(np.arange(len(pair_sizes)), pair_sizes), len(pair_sizes))
+    first = np.arange(len(sizes)) == 0
     return pa.table([
-        table["chunk"], table["keys"], pa.array([replies[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
+        table["chunk"], table["part"], table["keys"],
+        pa.array([replies[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()), pa.array(filters, pa.binary()),
         pa.array(np.where(first, sums.sum(), 0)), pa.array(np.where(first, (sums > 0).sum(), 0)),
-    ], ["chunk", "keys", "counts", "total", "distinct"])
+    ], ["chunk", "part", "keys", "counts", "pairs", "total", "distinct"])
 
 
-def _score(shared, parts: int, total: int, distinct: int) -> Callable:
+def _score(parts: int, total: int, distinct: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, least = shared.value
-        model = frequency_filter.FrequencyFilter(bits, least, parts)
-        chunk, held, keys, counts = None, [], None, None
+        chunk, held, keys, counts, model = None, [], None, None, None
         for batch in batches:
             chunks, is_text = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             edges = np.flatnonzero((chunks[1:] != chunks[:-1]) | (is_text[1:] != is_text[:-1])) + 1
@@ -164,27 +171,28 @@ def _score(shared, parts: int, total: int, distinct: int) -> Callable:
                 if chunks[first] != chunk:
                     chunk, held = chunks[first], []
                 if not is_text[first]:
-                    held += zip(own.column(2).to_pylist(), own.column(3).to_pylist())
+                    held += zip(*(own.column(k).to_pylist() for k in range(2, 6)))
                     continue
                 if held:
-                    keys = np.frombuffer(b"".join(k for k, _ in held), np.uint64)
-                    order = np.argsort(keys)
-                    keys, counts = keys[order], np.frombuffer(b"".join(c for _, c in held), np.int64)[order]
+                    # By key range, which is also the order of the keys.
+                    _, keys, counts, pairs = zip(*sorted(held))
+                    keys, counts = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(counts), np.int64)
+                    model = frequency_filter.RangedFilter(pairs)
                     held = []
-                for a, b, hashes, firsts in token_batches(own.column(5)):
+                for a, b, hashes, firsts in token_batches(own.column(7)):
                     found = counts[np.searchsorted(keys, hashes)]
                     share = (found + ADDED) / (total + ADDED * (distinct + 1))
                     # Before a text's first word stands its start, seen once for every end.
                     ends = counts[np.searchsorted(keys, END)]
                     before = np.concatenate(([0], found[:-1]))
                     before[firsts[:-1]] = ends
-                    levels = model.levels(bigrams(hashes, firsts)).astype(np.int64)
+                    levels = model.levels(_short(bigrams(hashes, firsts), parts)).astype(np.int64)
                     pair = np.where(levels > 0, 1 << np.maximum(levels - 1, 0), 0)
                     follows = np.minimum(pair, np.minimum(before, found)) / np.maximum(before, 1)
                     blend = np.where(before > 0, BIGRAM_WEIGHT * follows + (1 - BIGRAM_WEIGHT) * share, share)
                     sums = [np.add.reduceat(x, firsts[:-1]) for x in (
                         (found > 0).astype(np.int64), np.log10(share), np.log10(blend))]
                     yield pa.RecordBatch.from_arrays(
-                        [own.column(4).slice(a, b - a), pa.array(np.diff(firsts)), *map(pa.array, sums)],
+                        [own.column(6).slice(a, b - a), pa.array(np.diff(firsts)), *map(pa.array, sums)],
                         ["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return run

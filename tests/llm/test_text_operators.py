@@ -307,6 +307,32 @@ def test_base_score_and_held_out_gain(stored):
     assert sum(r.score for r in found if r.held) > sum(r.base_score for r in found if r.held)
 
 
+@pytest.mark.parametrize("chunk_rows", [lm_scoring.CHUNK_ROWS, 100])
+def test_every_pair_counts_however_rare(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(lm_scoring, "CHUNK_ROWS", chunk_rows)
+    rnd = random.Random(4)
+    rows = [(k, " ".join(f"w{int(rnd.paretovariate(0.5)) % 300}" for _ in range(20)), k % 4 > 0) for k in range(1000)]
+    texts = {k: [None, *t.split(), None] for k, t, _ in rows}
+    learned = [texts[k] for k, _, learns in rows if learns]
+    single = Counter(w for t in learned for w in t[1:])
+    pairs = Counter(p for t in learned for p in zip(t, t[1:]))
+    total = sum(single.values())
+    assert sum(n == 1 for n in pairs.values()) > 1000
+
+    def score(text):
+        out = 0
+        for before, word in zip(text, text[1:]):
+            share = (single[word] + 0.1) / (total + 0.1 * (len(single) + 1))
+            level = 1 << pairs[before, word].bit_length() - 1 if pairs[before, word] else 0
+            follows = min(level, single[before], single[word]) / max(single[before], 1)
+            out += np.log10(0.4 * follows + 0.6 * share if single[before] else share)
+        return out
+    found = spark.createDataFrame(rows, DOCS + ", training boolean").repartition(3)
+    over = np.array([r.score - score(texts[r.doc_id]) for r in lm_scoring.score_texts(found).collect()])
+    # A filter's rare errors can only raise a frequency.
+    assert len(over) == 1000 and over.min() > -1e-6 and np.median(over) < 0.2
+
+
 def test_scores_of_odd_texts(odd_docs):
     found = lm_scoring.score_texts(odd_docs.withColumn("training", F.lit(None).cast("boolean"))).collect()
     assert len(found) == len(ODD_TEXTS) + 2
