@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -194,6 +195,20 @@ def test_neighbours_recall_and_order(spark, sf001):
     assert hits / 20 / len(found) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [0, 0.5, 1])
+def test_neighbours_in_a_full_shard_of_unequal_lengths(spark, spread):
+    rng = np.random.RandomState(2)
+    vectors = rng.normal(size=(neighbours.SHARD_ROWS, 64))
+    vectors *= np.exp(spread * rng.normal(size=len(vectors)))[:, None] / np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    found = defaultdict(set)
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id < 100"), 20).collect():
+        found[r.query_id].add(r.vec_id)
+    scores = vectors[:100] @ vectors.T
+    scores[np.arange(100), np.arange(100)] = -np.inf
+    assert sum(len(found[q] & set(np.argsort(-scores[q])[:20])) for q in range(100)) / 2000 >= 0.95
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(k, [1.0, 0.0]) for k in range(30)] + [
         (40, None), (41, []), (42, [0.0, 0.0]), (43, [None, 1.0]), (44, [float("nan"), 1.0]), (45, [float("inf"), 1.0]),
