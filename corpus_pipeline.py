@@ -6,7 +6,7 @@ one stage at most.  All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhaven.llm import language_id, packing, quality, simhash, substring_dedup
@@ -18,30 +18,42 @@ from clickhaven.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def narrowed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns, and all but the text in the struct ``carried``, where no name can clash."""
+    quoted = (F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c != "text")
+    return docs.select(*needed, F.struct(*quoted).alias("carried"))
+
+
+def restored(found: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns that ``narrowed`` was given, with the present text and what else changed."""
+    changed["text"] = F.col("text")
+    return found.select(*(changed.get(c, F.col("carried").getField(c)).alias(c) for c in columns))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    return quality.judge_quality(docs, carry=others).where("kept").select(docs.columns)
+    found = quality.judge_quality(narrowed(docs, "doc_id", "text"), carry=["carried"])
+    return restored(found.where("kept"), docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language; the labels of the others teach the languages."""
-    others = [c for c in docs.columns if c != "doc_id"]
-    found = language_id.predict_languages(docs, language_id.learn_languages(docs), carry=others)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(
-        docs.columns)
+    found = language_id.predict_languages(
+        narrowed(docs, "doc_id", "text"), language_id.learn_languages(docs), carry=["text", "carried"])
+    return restored(found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)),
+                    docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id from each group of near copies."""
     first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").select(*(F.col("`" + c.replace("`", "``") + "`") for c in docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds out of the texts."""
-    found = substring_dedup.remove_repeated_passages(docs, carry=["lang", "source"])
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = substring_dedup.remove_repeated_passages(narrowed(docs, "doc_id", "text"), carry=["carried"])
+    return restored(found, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
