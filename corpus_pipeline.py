@@ -45,14 +45,31 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id from each group of near copies."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*(F.col("`" + c.replace("`", "``") + "`") for c in docs.columns))
+    """Keep one row from each group of near copies: that of the smallest id.
+
+    Rows without an id are compared like any others, and kept if no row of their group has
+    one.  Of rows that repeat an id within a group, one is kept.
+    """
+    # Written once, so that every reader and every retry sees the same keys.
+    rows = materialize(narrowed(docs, "text").withColumn("row_id", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_id"), "component_id")
+    ids = rows.select("row_id", F.col("carried.doc_id").alias("doc_id"))
+    first = groups.join(ids, "row_id").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")).alias("first"))
+    return restored(rows.join(first.select("first.row_id"), "row_id", "left_semi"), docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds out of the texts."""
-    found = substring_dedup.remove_repeated_passages(narrowed(docs, "doc_id", "text"), carry=["carried"])
+    """Cut passages that an earlier document holds out of the texts.
+
+    Documents come in the order of their ids, those without one first.  Each row is a document
+    of its own, also where ids repeat.
+    """
+    rows = materialize(narrowed(docs, "text").orderBy("carried.doc_id", F.xxhash64("text"))
+                       .withColumn("row_id", F.monotonically_increasing_id()))
+    found = substring_dedup.remove_repeated_passages(
+        rows.select(F.col("row_id").alias("doc_id"), "text", "carried"), carry=["carried"])
     return restored(found, docs.columns, n_chars=F.length("text").cast("long"))
 
 

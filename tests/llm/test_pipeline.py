@@ -30,3 +30,20 @@ def test_extra_and_clashing_columns_pass_through(spark, stored, tmp_path):
         (r.n_words, r.score, r.row_id, r.carried, r["a.b"], r.fingerprint) == ("a", 1.5, r.doc_id, "b", [1], None) for r in rows)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {r.doc_id for r in rows}
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    rnd = random.Random(3)
+    text = lambda n=80: " ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(n))
+    alone, shared, twice, again, passage = text(), text(), text(), text(), text(30)
+    rows = [(None, alone), (None, shared), (7, shared), (5, shared), (3, twice), (3, twice), (3, twice), (3, again),
+            (None, f"{text()} {passage}"), (None, f"{passage} {text(90)}"), (9, f"{text(70)} {passage} {text(70)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = through(spark, docs, corpus_pipeline.one_of_near_duplicates)
+    order = lambda found: sorted(found, key=str)
+    assert order((r.doc_id, r.text) for r in kept.collect()) == order(
+        [(None, alone), (5, shared), (3, twice), (3, again), *rows[-3:]])
+    cut = through(spark, kept, corpus_pipeline.without_repeated_passages).collect()
+    assert len(cut) == 7 and sum(passage in r.text for r in cut) == 1
+    assert next(len(r.text.split()) for r in cut if r.doc_id == 9) == 140
+    assert sorted(len(r.text.split()) for r in cut if r.doc_id is None) in ([80, 80, 120], [80, 90, 110])
