@@ -23,6 +23,8 @@ BUCKETS = 1 << 16
 UNKNOWN = "und"
 SMOOTHING = 0.5
 CHARS_AT_ONCE = 200_000
+#: How far a text's mean log probability may at least lie below that of labelled texts.
+LEAST_MARGIN = 1.0
 #: Stands between texts; it is no letter, and none may hold it.
 SEPARATOR = "\U0010ffff"
 
@@ -100,25 +102,41 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["lang", "bucket", "n"])
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ()) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = (),
+                      with_fit: bool = False) -> DataFrame:
     """doc_id, lang_pred and score, the probability of that language among those learned.
 
     A text that is null, or has no letter, is of language ``und`` with score 0, and so is every
     text if nothing was learned.  Ties go to the first language by name.  The columns named
     in ``carry`` are passed on after doc_id and others ignored; repeated rows are kept.
+    ``with_fit`` adds fit, the mean log probability of the text's features in that language,
+    which is null for ``und``.  Unlike score, it is low for a text in none of the languages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.select("doc_id", *carry)
+    schema = kept.schema.add("lang_pred", "string").add("score", "double")
     return docs.select("text", "doc_id", *carry).mapInArrow(
-        _predict(shared), kept.schema.add("lang_pred", "string").add("score", "double"))
+        _predict(shared, with_fit), schema.add("fit", "double") if with_fit else schema)
 
 
-def _predict(shared) -> Callable:
+def least_fits(labelled: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """The fit that a text needs to count as being in each language.
+
+    It lies below what all but a thousandth of the language's labelled texts reach, by as much
+    again as that is below their median, or by ``LEAST_MARGIN``.
+    """
+    fits = predict_languages(labelled.select(F.lit(0).alias("doc_id"), "text", "lang"), model, ["lang"], with_fit=True)
+    found = fits.where("lang is not null and fit is not null").groupBy("lang_pred").agg(
+        F.percentile_approx("fit", [0.001, 0.5], 100_000).alias("fits")).collect()
+    return {r.lang_pred: low - max(LEAST_MARGIN, median - low) for r in found for low, median in [r.fits]}
+
+
+def _predict(shared, with_fit: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
         for batch in batches:
             texts = [t or "" for t in batch.column(0).to_pylist()]
-            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            names, scores, fits = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
             for a, b in _pieces(texts) if model.languages else ():
                 buckets, text = features(texts[a:b])
                 if not len(text):
@@ -128,8 +146,12 @@ def _predict(shared) -> Callable:
                                   for k in range(len(model.languages))], axis=1) + model.log_prior
                 best = total.argmax(1)
                 share = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+                if with_fit:
+                    fits[a + text[first]] = (total.max(1) - model.log_prior[best]) / np.diff(first, append=len(text))
                 for k, language, score in zip((a + text[first]).tolist(), best.tolist(), share.tolist()):
                     names[k], scores[k] = model.languages[language], score
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores)],
-                                             [*batch.schema.names[1:], "lang_pred", "score"])
+            columns = [*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores), pa.array(fits, from_pandas=True)]
+            names = [*batch.schema.names[1:], "lang_pred", "score", "fit"]
+            wanted = len(names) if with_fit else -1
+            yield pa.RecordBatch.from_arrays(columns[:wanted], names[:wanted])
     return run

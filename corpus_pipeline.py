@@ -14,10 +14,6 @@ from clickhaven.llm.queries import tokenizer_file
 from clickhaven.session import materialize
 from clickhaven.sources.tables import read_table
 
-#: A text whose likeliest language has a smaller chance than this is in none of them.
-LEAST_LANGUAGE_SCORE = 0.5
-
-
 def narrowed(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns, and all but the text in the struct ``carried``, where no name can clash."""
     quoted = (F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c != "text")
@@ -37,11 +33,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language; the labels of the others teach the languages."""
+    """Drop documents in no known language; the labels of the others teach the languages.
+
+    A text is in its likeliest language if it fits that nearly as well as labelled texts do.
+    """
+    model = language_id.learn_languages(docs)
+    least = language_id.least_fits(docs, model)
     found = language_id.predict_languages(
-        narrowed(docs, "doc_id", "text"), language_id.learn_languages(docs), carry=["text", "carried"])
-    return restored(found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)),
-                    docs.columns)
+        narrowed(docs, "doc_id", "text"), model, carry=["text", "carried"], with_fit=True)
+    fits = F.lit(False)
+    for language, fit in least.items():
+        fits = fits | ((F.col("lang_pred") == language) & (F.col("fit") >= fit))
+    return restored(found.where(fits), docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

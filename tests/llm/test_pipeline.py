@@ -47,3 +47,19 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert len(cut) == 7 and sum(passage in r.text for r in cut) == 1
     assert next(len(r.text.split()) for r in cut if r.doc_id == 9) == 140
     assert sorted(len(r.text.split()) for r in cut if r.doc_id is None) in ([80, 80, 120], [80, 90, 110])
+
+
+ITALIAN = """Il governo ha annunciato ieri che la nuova legge sulla scuola entrerà in vigore il prossimo anno, dopo una
+lunga discussione in parlamento. Gli insegnanti chiedono più risorse e classi meno numerose, mentre le famiglie sperano
+che gli edifici vengano finalmente ristrutturati. Nella piccola città vicino al mare i bambini giocano ancora per strada."""
+
+
+def test_only_known_languages_are_kept(spark, stored):
+    rnd = random.Random(1)
+    noise = [" ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=rnd.randint(2, 9))) for _ in range(80))
+             for _ in range(50)]
+    clean = through(spark, stored, corpus_pipeline.quality_rules).select(
+        "doc_id", "text", F.when(F.col("doc_id") % 4 > 0, F.col("lang")).alias("lang"))
+    strange = spark.createDataFrame([(-k - 1, t, None) for k, t in enumerate([ITALIAN, *noise])], clean.schema)
+    found = {r.doc_id for r in corpus_pipeline.known_language(spark, clean.unionByName(strange), "").collect()}
+    assert found == {r.doc_id for r in clean.collect()}
