@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickhaven.llm import chat, language_id, lm_scoring, neighbours, packing, quality, sentencepiece_codec, simhash
-from clickhaven.llm import substring_dedup, url_filter
+from clickhaven.llm import chat, clusters, jaccard_join, language_id, lm_scoring, neighbours, packing, quality
+from clickhaven.llm import ranked_search, sentencepiece_codec, simhash, substring_dedup, url_filter
 from clickhaven.sources.tables import read_table
 
 #: Urls that are let through or kept out whatever else is known of them.
@@ -112,3 +112,20 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest id of those that share four fifths of its five-word phrases."""
+    return jaccard_join.similar_texts(read_table(spark, sf_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of its centroid."""
+    return clusters.cluster_vectors(read_table(spark, sf_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

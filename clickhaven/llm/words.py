@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_SOLID = np.ones(256, bool)
+_SOLID[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: One random 64-bit value per byte and an odd base make up the polynomial hash of a word.
@@ -74,14 +74,15 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return mix((sums[starts + lengths] - sums[starts]) * inverse[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, solid_bytes: np.ndarray = _SOLID):
     """Start, length and hash of every word, and the index of each text's first word.
 
-    ``lower`` folds A-Z before hashing.  The last array has one entry more than texts.
+    ``lower`` folds A-Z before hashing.  ``solid_bytes`` says which of the 256 byte values words
+    are made of.  The last array has one entry more than texts.
     """
     if lower:
         data = _LOWER[data]
-    solid = ~_SPACE[data]
+    solid = solid_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate(([False], solid[:-1])) if len(solid) else solid
