@@ -55,20 +55,28 @@ def uv_cube(actions: DataFrame) -> DataFrame:
             .select("channel", "event_id", "gid", "uv"))
 
 
-def top_users_per_channel(actions: DataFrame, n: int = 5) -> DataFrame:
-    """Per channel the ``n`` users with the largest total duration (ties by guid).
+def user_durations(actions: DataFrame) -> DataFrame:
+    """Each user's total duration per channel."""
+    return (actions.filter(F.col("guid").isNotNull())
+            .groupBy("channel", "guid")
+            .agg(F.sum("action_timelong").alias("sum_actiontime")))
+
+
+def top_users(totals: DataFrame, n: int = 5) -> DataFrame:
+    """Per channel the ``n`` users with the largest total (ties by guid).
 
     The rank filter lets Spark insert a partial per-partition top-n before the shuffle
     by channel, so a dominant channel sends only n rows per partition.
     """
-    totals = (actions.filter(F.col("guid").isNotNull())
-              .groupBy("channel", "guid")
-              .agg(F.sum("action_timelong").alias("sum_actiontime")))
     w = Window.partitionBy("channel").orderBy(F.col("sum_actiontime").desc_nulls_last(), F.col("guid").asc())
     return (totals.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= n)
             .select("channel", "guid", "sum_actiontime", F.col("rn").cast("int").alias("rn")))
 
 
+def top_users_per_channel(actions: DataFrame, n: int = 5) -> DataFrame:
+    return top_users(user_durations(actions), n)
+
+
 def tumble_uv(actions: DataFrame, size: str = "2 seconds") -> DataFrame:
     """Distinct visitors per channel in tumbling event-time windows."""
     timed = with_event_time(actions)
@@ -101,13 +109,7 @@ def cumulate_uv(actions: DataFrame, step_ms: int = 2_000, size_ms: int = 86_400_
     where the count changes (at most ``size / step`` rows per period and channel), and the
     dense steps in between are filled by one narrow ``explode`` after the last shuffle.
     """
-    if size_ms % step_ms:
-        raise ValueError("size must be a multiple of step")
-    steps = size_ms // step_ms
-    timed = actions.filter(F.col("action_time").isNotNull())
-    period = F.floor(F.col("action_time") / size_ms)
-    step = F.floor((F.col("action_time") - period * size_ms) / step_ms) + 1
-    keyed = timed.select(period.alias("period"), "channel", "guid", step.cast("int").alias("k"))
+    keyed = action_steps(actions, step_ms, size_ms)
     first_steps = (keyed.filter(F.col("guid").isNotNull())
                    .groupBy("period", "channel", "guid").agg(F.min("k").alias("k"))
                    .groupBy("period", "channel", "k").agg(F.count("*").alias("new_uv")))
@@ -115,13 +117,31 @@ def cumulate_uv(actions: DataFrame, step_ms: int = 2_000, size_ms: int = 86_400_
               .withColumn("new_uv", F.lit(0).cast("bigint")))
     sparse = (starts.unionByName(first_steps)
               .groupBy("period", "channel", "k").agg(F.sum("new_uv").alias("new_uv")))
+    return uv_by_step(uv_stretches(sparse, size_ms // step_ms), step_ms, size_ms)
+
+
+def action_steps(actions: DataFrame, step_ms: int, size_ms: int) -> DataFrame:
+    """The period that each timed action falls in, and its step ``k`` there, from 1."""
+    if size_ms % step_ms:
+        raise ValueError("size must be a multiple of step")
+    period = F.floor(F.col("action_time") / size_ms)
+    step = F.floor((F.col("action_time") - period * size_ms) / step_ms) + 1
+    return actions.filter(F.col("action_time").isNotNull()).select(
+        period.alias("period"), "channel", "guid", step.cast("int").alias("k"))
+
+
+def uv_stretches(new_visitors: DataFrame, steps: int) -> DataFrame:
+    """Stretches of steps ``k`` to ``k_last`` with the same count, from the new visitors of single steps."""
     w = Window.partitionBy("period", "channel").orderBy("k")
-    changes = sparse.select(
-        "period", "channel", "k",
-        F.sum("new_uv").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("uv"),
-        F.coalesce(F.lead("k").over(w) - 1, F.lit(steps)).alias("k_last"))
-    dense = changes.select("period", "channel", "uv",
-                           F.explode(F.sequence(F.col("k"), F.col("k_last"))).alias("k"))
+    return new_visitors.select(
+        "period", "channel", "k", F.coalesce(F.lead("k").over(w) - 1, F.lit(steps)).alias("k_last"),
+        F.sum("new_uv").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("uv"))
+
+
+def uv_by_step(stretches: DataFrame, step_ms: int, size_ms: int) -> DataFrame:
+    """One row for every step of the stretches."""
+    dense = stretches.select("period", "channel", "uv",
+                             F.explode(F.sequence(F.col("k"), F.col("k_last"))).alias("k"))
     start_ms = F.col("period") * size_ms
     return dense.select(
         F.timestamp_millis(start_ms).alias("window_start"),

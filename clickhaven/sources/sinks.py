@@ -110,6 +110,13 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*empty.columns) if fs.exists(jpath) else empty
 
 
+def made_folder(spark: SparkSession, path: str) -> str:
+    """The path of a folder that is there, so that a stream can read it before anything is written."""
+    fs, jpath, _ = _fs(spark, path)
+    fs.mkdirs(jpath)
+    return path
+
+
 def version_path(path: str, version: int) -> str:
     return os.path.join(path, f"v={version:010d}")
 

@@ -23,8 +23,8 @@ from clickhaven.schemas import APP_LOG_COLUMNS
 from clickhaven.session import job_dir, materialize
 from clickhaven.sources import sinks
 from clickhaven.sources.logs import parse_log_messages
-from clickhaven.sources.tables import read_table, table_path
-from clickhaven.streaming.runner import run_available_now, stream_table
+from clickhaven.sources.tables import read_table
+from clickhaven.streaming.runner import foreach_batch, table_stream
 
 ORDER_REPORT_DDL = ("grouping STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, pay_type INT, "
                     "product_category_id INT, order_cnt BIGINT, order_amt DOUBLE")
@@ -40,14 +40,6 @@ LIVE_DETAIL_COLUMNS = [
     "geoHashCode", "province", "city", "region", "propsJson", "dw_date"]
 
 
-def _source(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, name), read_table(spark, data_dir, name).schema, max_files_per_trigger)
-
-
-def _run(stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    run_available_now(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint))
-
-
 # ---- orders ------------------------------------------------------------------------------
 
 def _rebuild_windows(rows: DataFrame, batch_id: int, root: str, report: Callable[[DataFrame], DataFrame]) -> None:
@@ -90,9 +82,9 @@ def live_order_reports(spark: SparkSession, data_dir: str, max_files_per_trigger
     rebuilds only the days that its orders were created on.
     """
     root = job_dir(spark, "live_order_reports", data_dir)
-    new_orders = _source(spark, data_dir, "order_changes", max_files_per_trigger).where(
+    new_orders = table_stream(spark, data_dir, "order_changes", max_files_per_trigger).where(
         "op = '+I' and create_time is not null").select("seq", "op", "id", "pay_type", "amount", "create_time")
-    new_lines = _source(spark, data_dir, "order_item_changes", max_files_per_trigger).where("op = '+I'").select(
+    new_lines = table_stream(spark, data_dir, "order_item_changes", max_files_per_trigger).where("op = '+I'").select(
         F.col("seq").alias("line_seq"), "order_id", "product_category_id", "quantity", "price")
     pairs = new_lines.join(new_orders.withColumnRenamed("seq", "order_seq"), F.col("order_id") == F.col("id")).select(
         "order_seq", "line_seq", "id", "pay_type", "create_time", "product_category_id", "quantity", "price")
@@ -100,7 +92,7 @@ def live_order_reports(spark: SparkSession, data_dir: str, max_files_per_trigger
     folders = []
     for name, stream, report in (("orders", new_orders, _order_windows), ("categories", pairs, _category_windows)):
         own = os.path.join(root, name)
-        _run(stream, lambda batch, n, own=own, report=report: _rebuild_windows(batch, n, own, report),
+        foreach_batch(stream, lambda batch, n, own=own, report=report: _rebuild_windows(batch, n, own, report),
              os.path.join(own, "_checkpoint"))
         folders.append(os.path.join(own, "report"))
     found = [sinks.read_stored(spark, folder, ORDER_REPORT_DDL) for folder in folders]
@@ -123,7 +115,7 @@ def live_traffic_reports(spark: SparkSession, data_dir: str, max_files_per_trigg
     columns = ["seq", "guid", "sessionid", "eventid", "timestamp", "properties", "province", "city", "region", "devicetype",
                "isNew", "releasechannel"]
     page_only = F.when(F.col("properties")["pageId"].isNotNull(), F.create_map(F.lit("pageId"), F.col("properties")["pageId"]))
-    detail = _source(spark, data_dir, "detail_log", max_files_per_trigger).where("guid is not null").select(
+    detail = table_stream(spark, data_dir, "detail_log", max_files_per_trigger).where("guid is not null").select(
         *columns).withColumn("properties", page_only)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -146,7 +138,7 @@ def live_traffic_reports(spark: SparkSession, data_dir: str, max_files_per_trigg
         for measure in ("pagePv", "pageUv", "pageTimeLong"):
             sinks.write_version(traffic.top_pages(pages, measure), os.path.join(root, "top_pages", measure), batch_id)
 
-    _run(detail, update, os.path.join(root, "_checkpoint"))
+    foreach_batch(detail, update, os.path.join(root, "_checkpoint"))
     columns = [c.split()[0] for c in TRAFFIC_REPORT_DDL.split(", ")]
     return sinks.read_latest(spark, report_table, TRAFFIC_REPORT_DDL).select(*columns)
 
@@ -165,7 +157,7 @@ def live_product_views(spark: SparkSession, data_dir: str, max_files_per_trigger
         rows = product_lookup_join(batch, read_table(batch.sparkSession, data_dir, "product_category"))
         rows.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
-    _run(_source(spark, data_dir, "product_views", max_files_per_trigger), enrich, os.path.join(root, "_checkpoint"))
+    foreach_batch(table_stream(spark, data_dir, "product_views", max_files_per_trigger), enrich, os.path.join(root, "_checkpoint"))
     return sinks.read_stored(spark, out, VIEW_DDL)
 
 
@@ -184,7 +176,7 @@ def live_log_etl(spark: SparkSession, data_dir: str, max_files_per_trigger: int
         os.path.join(root, name) for name in ("devices", "accounts", "first_seen", "detail", "messages", "unknown_gps"))
     members = read_table(spark, data_dir, "members")
     cells = materialize(geo.geo_dict_build(read_table(spark, data_dir, "areas")))
-    clean = cleaning.clean_events(parse_log_messages(_source(spark, data_dir, "log_lines", max_files_per_trigger)))
+    clean = cleaning.clean_events(parse_log_messages(table_stream(spark, data_dir, "log_lines", max_files_per_trigger)))
     tables = [(devices_path, ["deviceid"], DEVICE_STATE_DDL), (accounts_path, ["deviceid", "account"], ACCOUNT_STATE_DDL),
               (first_seen_path, ["msg_id"], FIRST_SEEN_DDL)]
 
@@ -193,14 +185,16 @@ def live_log_etl(spark: SparkSession, data_dir: str, max_files_per_trigger: int
         events = materialize(batch)
         devices, accounts, first_seen = (
             sinks.read_keyed_state(session, path, keys, ddl, upto=batch_id - 1) for path, keys, ddl in tables)
-        # The place in the topic stands for the time, and firstAccessTime names a device's first message.
-        ordered = events.select(F.col("msg_id").alias("seq"), "deviceid", "account", F.col("msg_id").alias("timestamp"))
+        # The place in the topic stands for the time, and firstAccessTime names a device's first message.  Places
+        # start at 1, since 0 says that a user has no first access.
+        place = F.col("msg_id") + 1
+        ordered = events.select(F.col("msg_id").alias("seq"), "deviceid", "account", place.alias("timestamp"))
         resolved, changed_devices, changed_accounts = resolve_with_state(ordered, members, devices, accounts)
         resolved, changed_devices = materialize(resolved), materialize(changed_devices)
-        new_first = events.join(changed_devices.select(F.col("temp_fat").alias("msg_id")), "msg_id", "left_semi").select(
+        new_first = events.join(changed_devices.select((F.col("temp_fat") - 1).alias("msg_id")), "msg_id", "left_semi").select(
             "msg_id", "timestamp")
         times = first_seen.unionByName(new_first).select(
-            F.col("msg_id").alias("first_message"), F.col("timestamp").alias("first_time"))
+            place.alias("first_message"), F.col("timestamp").alias("first_time"))
         identity = resolved.select(F.col("seq").alias("msg_id"), "account", "guid", "registerTime",
                                    F.col("firstAccessTime").alias("first_message")).join(times, "first_message", "left").select(
             "msg_id", "account", "guid", "registerTime", F.coalesce("first_time", F.lit(0)).alias("firstAccessTime"))
@@ -219,7 +213,7 @@ def live_log_etl(spark: SparkSession, data_dir: str, max_files_per_trigger: int
             if batch_id % compact_every == compact_every - 1:
                 sinks.compact_keyed_state(session, path, keys, ddl, batch_id)
 
-    _run(clean, resolve, os.path.join(root, "_checkpoint"))
+    foreach_batch(clean, resolve, os.path.join(root, "_checkpoint"))
     texts = {"msg_id": "BIGINT", "latitude": "DOUBLE", "longitude": "DOUBLE", "timestamp": "BIGINT", "guid": "BIGINT",
              "registerTime": "BIGINT", "firstAccessTime": "BIGINT", "isNew": "INT"}
     ddl = ", ".join(f"{c} {texts.get(c, 'STRING')}" for c in LIVE_DETAIL_COLUMNS)
