@@ -7,11 +7,11 @@ grow with event volume; adaptive execution broadcasts it after measuring its siz
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickhaven.functions.geohash import geohash5, valid_coordinates
+from clickhaven.functions.membership import GrowingFilter
 from clickhaven.schemas import UNKNOWN_PLACE
 
 
@@ -122,13 +122,6 @@ BLOOM_CAPACITY = 10_000_000
 BLOOM_FPP = 0.01
 
 
-def bloom_parameters(capacity: int = BLOOM_CAPACITY, fpp: float = BLOOM_FPP) -> tuple[int, int]:
-    """Bits and hash count of a Bloom filter for ``capacity`` entries at ``fpp``."""
-    bits = int(np.ceil(-capacity * np.log(fpp) / (np.log(2) ** 2)))
-    hashes = max(1, int(round(bits / capacity * np.log(2))))
-    return bits, hashes
-
-
 def unknown_gps_bloom_dedup(coords: DataFrame, capacity: int = BLOOM_CAPACITY,
                             fpp: float = BLOOM_FPP, partitions: int | None = None) -> DataFrame:
     """Pass each coordinate at most once through Bloom filters, one chain per task.
@@ -157,32 +150,10 @@ def unknown_gps_bloom_dedup(coords: DataFrame, capacity: int = BLOOM_CAPACITY,
               .repartition(n, "longitude", "latitude"))
 
     def run(batches):
-        filters, room = [], 0  # each filter: its bytes, bits and number of hashes
-
-        def places(h1, h2, bits, hashes):
-            idx = np.stack([(h1 + np.uint64(i) * h2) % np.uint64(bits) for i in range(hashes)])
-            return (idx // np.uint64(8)).astype(np.int64), (idx % np.uint64(8)).astype(np.uint8)
-
+        seen = GrowingFilter(first_size, fpp)
         for pdf in batches:
             pdf = pdf.drop_duplicates(["longitude", "latitude"])
-            h1 = pdf["_h1"].to_numpy(dtype=np.int64).view(np.uint64)
-            h2 = pdf["_h2"].to_numpy(dtype=np.int64).view(np.uint64) | np.uint64(1)
-            seen = np.zeros(len(pdf), dtype=bool)
-            for filt, bits, hashes in filters:
-                byte, bit = places(h1, h2, bits, hashes)
-                seen |= np.all((filt[byte] >> bit) & 1, axis=0)
-            fresh = np.flatnonzero(~seen)
-            at = 0
-            while at < len(fresh):
-                if not room:
-                    room = first_size << len(filters)
-                    bits, hashes = bloom_parameters(room, fpp / 2 ** (len(filters) + 1))
-                    filters.append((np.zeros((bits + 7) // 8, dtype=np.uint8), bits, hashes))
-                part = fresh[at:at + room]
-                filt, bits, hashes = filters[-1]
-                byte, bit = places(h1[part], h2[part], bits, hashes)
-                np.bitwise_or.at(filt, byte.ravel(), (np.uint8(1) << bit).ravel())
-                at, room = at + len(part), room - len(part)
+            fresh = seen.pass_new(*(pdf[h].to_numpy(dtype=np.int64) for h in ("_h1", "_h2")))
             yield pdf[["longitude", "latitude"]].iloc[fresh]
 
     return hashed.mapInPandas(run, "longitude DOUBLE, latitude DOUBLE")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+DEVICE_ATTRIBUTES = ["brand", "screen_inches", "memory_gb", "release_year"]
+
 
 def product_lookup_join(views: DataFrame, categories: DataFrame) -> DataFrame:
     """Inner join of views to the category table on exact ``pid = id`` text.
@@ -17,30 +19,10 @@ def product_lookup_join(views: DataFrame, categories: DataFrame) -> DataFrame:
             .select("uid", "actTime", "pid", "name", "description"))
 
 
-def device_dimension(events: DataFrame) -> DataFrame:
-    """Handset attributes per device model, derived from the events themselves.
+def device_dim_enrich(events: DataFrame, devices: DataFrame) -> DataFrame:
+    """Adds brand, screen, memory and release year of each event's device model.
 
-    For every ``devicetype``: its most common operating system, OS version and screen
-    resolution (ties to the smallest value), and how many distinct devices report it.
-    One pass: the attributes are unpivoted into (model, attribute, value) rows, counted
-    with map-side partial aggregation, and the modes are picked from the small counts.
+    Models match by exact text; events of an unknown or missing model keep their row.
     """
-    attrs = ["osname", "osversion", "resolution", "deviceid"]
-    pairs = F.explode(F.array(*[F.struct(F.lit(a).alias("k"), F.col(a).alias("v")) for a in attrs]))
-    counts = (events.filter(F.col("devicetype").isNotNull())
-              .select("devicetype", pairs.alias("a"))
-              .filter(F.col("a.v").isNotNull())
-              .groupBy("devicetype", F.col("a.k").alias("k"), F.col("a.v").alias("v")).count())
-    per_attr = (counts.groupBy("devicetype", "k")
-                .agg(F.min_by("v", F.struct(-F.col("count"), F.col("v"))).alias("mode"),
-                     F.count("*").alias("values")))
-    mode = per_attr.groupBy("devicetype").agg(
-        *[F.max(F.when(F.col("k") == a, F.col("mode"))).alias(f"dim_{a}") for a in attrs[:3]],
-        F.max(F.when(F.col("k") == "deviceid", F.col("values"))).alias("device_count"))
-    return mode.select("devicetype", "dim_osname", "dim_osversion", "dim_resolution",
-                       F.coalesce(F.col("device_count"), F.lit(0)).alias("device_count"))
-
-
-def device_dim_enrich(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Adds the handset attributes of each event's device model (left join)."""
-    return events.join(devices, "devicetype", "left")
+    return events.join(devices.select("devicetype", *DEVICE_ATTRIBUTES), "devicetype", "left").select(
+        *events.columns, *DEVICE_ATTRIBUTES)

@@ -4,10 +4,13 @@ de-duplication and dictionary backfill."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickhaven.operators import geo
+from clickhaven.operators.cleaning import clean_events
 from clickhaven.plans.common import clean_app_events
-from clickhaven.session import job_dir
+from clickhaven.plans.events import LOG_JSON_INGEST_SQL
+from clickhaven.session import job_dir, materialize
 from clickhaven.sources import sinks
 from clickhaven.sources.tables import read_table
 
@@ -69,8 +72,10 @@ def geo_dict_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     area tree renews its own cells.
     """
     path = job_dir(spark, "geo_dict_backfill", data_dir)
-    base = geo_dict(spark, data_dir)
-    unknown = geo.unknown_gps_dedup(_unknown(spark, data_dir)).select("longitude", "latitude")
+    # Both are small and read more than once, so they are written first.
+    base = materialize(geo_dict(spark, data_dir))
+    events = clean_events(read_table(spark, data_dir, "app_log")).select("latitude", "longitude").distinct()
+    unknown = materialize(geo.unknown_coordinates(events.withColumn("seq", F.lit(0)), base).select("longitude", "latitude"))
     stored = sinks.keyed_table_upsert(sinks.read_latest(spark, path, GEO_DICT_DDL), base, "geoHashCode")
     updated = geo.geo_dict_backfill(unknown, read_table(spark, data_dir, "gazetteer"), stored)
     sinks.write_version(updated, path, max(sinks.committed_versions(spark, path), default=0) + 1)
@@ -95,6 +100,11 @@ def _geohash_sql(lat: str, lng: str) -> str:
     return f"(CASE WHEN {valid} THEN {chars} ELSE '' END)"
 
 
+CLEAN_MESSAGES_SQL = f"""
+SELECT * FROM ({LOG_JSON_INGEST_SQL}) m
+WHERE regexp_matches(deviceid, '[^\\s]') AND regexp_matches(eventid, '[^\\s]')
+  AND "timestamp" > 1000000000000 AND properties IS NOT NULL"""
+
 GEO_CELL_TAG_SQL = f"""
 SELECT seq, latitude, longitude, {_geohash_sql('latitude', 'longitude')} AS geoHashCode FROM app_log"""
 
@@ -188,3 +198,20 @@ UNKNOWN_GPS_SPLIT_SQL = GEO_DICT_CTE + r"""
 )
 SELECT seq, CAST(longitude AS VARCHAR) || ',' || CAST(latitude AS VARCHAR) AS coord
 FROM tagged t WHERE cell <> '' AND NOT EXISTS (SELECT 1 FROM dict d WHERE d.geoHashCode = t.cell)"""
+
+
+# Messages as in the live log jobs; cells learn their place from the first answered message.
+LIVE_GEO_BACKFILL_SQL = GEO_DICT_CTE + f"""
+, answers AS (
+    SELECT lng, lat, first({{'p': province, 'c': city, 'r': district}}
+                           ORDER BY province NULLS FIRST, city NULLS FIRST, district NULLS FIRST) AS m
+    FROM gazetteer GROUP BY lng, lat
+), located AS (
+    SELECT msg_id, longitude, latitude, {_geohash_sql('latitude', 'longitude')} AS cell FROM ({CLEAN_MESSAGES_SQL}) e
+    WHERE NOT (latitude = 0 AND longitude = 0)
+), learned AS (
+    SELECT cell, arg_min(a.m, msg_id) AS m FROM located JOIN answers a ON a.lng = longitude AND a.lat = latitude
+    WHERE cell <> '' AND cell NOT IN (SELECT geoHashCode FROM dict) GROUP BY cell
+)
+SELECT geoHashCode, m.p AS province, m.c AS city, m.r AS region FROM dict
+UNION ALL SELECT cell, m.p, m.c, m.r FROM learned"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhaven.schemas import ORDER_COLUMNS
@@ -137,6 +137,31 @@ def order_item_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "pairs"))
 
 
+def order_item_window_join_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                                  size: str = "5 seconds", delay: str = "30 days") -> DataFrame:
+    """Inserted orders and lines that change in the same window, joined as both streams arrive, each pair once.
+
+    A window's rows are forgotten once event time is ``delay`` past its end.  Rows that come later than
+    that are lost, so the default is longer than the time that the change logs cover.
+    """
+    root = job_dir(spark, "order_item_window_join_stream", data_dir)
+
+    def inserted(table: str, window: str, *columns: Column) -> DataFrame:
+        rows = _stream(spark, data_dir, table, max_files_per_trigger).where("op = '+I'")
+        return rows.withWatermark("change_time", delay).dropDuplicatesWithinWatermark(["seq"]).select(
+            F.window("change_time", size).alias(window), *columns)
+
+    orders = inserted("order_changes", "w", F.col("id"), F.col("amount"))
+    lines = inserted("order_item_changes", "line_w", F.col("id").alias("item_id"), F.col("order_id"), F.col("product_id"),
+                     F.col("quantity"))
+    pairs = lines.join(orders, (F.col("order_id") == F.col("id")) & (F.col("line_w") == F.col("w"))).select(
+        "id", "amount", "item_id", "product_id", "quantity", F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"))
+    run_available_now(pairs.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "_checkpoint")),
+                      os.path.join(root, "pairs"))
+    return spark.read.schema(pairs.schema).parquet(os.path.join(root, "pairs"))
+
+
 def merge_order_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Keyed order state after applying changes: per id the greatest seq wins.
 

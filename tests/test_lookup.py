@@ -1,15 +1,16 @@
 """Dimension lookups."""
 
-from clickhaven.operators.lookup import device_dim_enrich, device_dimension, product_lookup_join
+from clickhaven.operators.lookup import product_lookup_join
+from clickhaven.plans import publish
+from tests.compare import assert_same_large
 
 
-def test_device_dimension(spark):
-    rows = [("m1", "d1", "ios", "1", "a"), ("m1", "d1", "ios", "2", "b"), ("m1", "d2", "android", "2", "b"),
-            ("m1", "d3", "android", "3", None), ("m2", "d4", None, None, None), (None, "d5", "ios", "1", "a")]
-    ev = spark.createDataFrame(rows, "devicetype STRING, deviceid STRING, osname STRING, osversion STRING, resolution STRING")
-    dims = {r.devicetype: tuple(r)[1:] for r in device_dimension(ev).collect()}
-    assert dims == {"m1": ("android", "2", "b", 3), "m2": (None, None, None, 1)}
-    assert device_dim_enrich(ev, device_dimension(ev)).count() == len(rows)
+def test_device_attributes_keep_every_event(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        found = publish.device_dim_enrich(spark, folder)
+        assert found.columns[-4:] == ["brand", "screen_inches", "memory_gb", "release_year"]
+        assert found.where("brand is null and devicetype is not null").count() > 0  # a model without a row
+        assert_same_large(found.drop("properties"), folder, publish.DEVICE_DIM_ENRICH_SQL)
 
 
 def test_product_lookup_is_exact_text(spark):
