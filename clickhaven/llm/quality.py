@@ -3,7 +3,7 @@
 All measures are SQL expressions over whole texts.  Each rule's running time and its share of
 rejected texts are estimated on a sample; the rules then run in order of rejection per cost
 inside one CASE expression, which stops at the first rule that rejects.  The order changes
-how long a text takes, never its verdict.
+how long a text takes, never its verdict or the reason given for it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 SPACES = r"[ \t\n\x0B\f\r]+"
 SYMBOLS = r"[#*$%&|<>]+"
 FEWEST_WORDS, MOST_REPEATED_PERCENT = 50, 50
-SAMPLE_SHARE, SAMPLE_ROWS = 0.02, 500
+#: The sample, and how often each of its texts is judged to time a rule: enough to outweigh a job's start.
+SAMPLE_SHARE, SAMPLE_ROWS, TIMES = 0.02, 500, 100
 
 
 def let(value: Column, use) -> Column:
@@ -83,19 +84,29 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(measured: DataFrame, rules: Mapping[str, Column]) -> list[str]:
+def order_rules(docs: DataFrame, rules: Mapping[str, Column]) -> list[str]:
     """Names by estimated rejection per second, best first; ties by name.
 
-    A sample of bounded size serves for the estimate alone.
+    A sample of bounded size serves for the estimate alone; only its texts are measured.
     """
-    sample = measured.sample(SAMPLE_SHARE, seed=5).limit(SAMPLE_ROWS).persist()
+    sample = measure(docs.select("doc_id", "text").sample(SAMPLE_SHARE, seed=5).limit(SAMPLE_ROWS), repeats=False).persist()
     try:
         total = sample.count()
+        # The copies differ in a column that the count reads, so that each is judged.
+        copies = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism).withColumn(
+            "copy", F.explode(F.sequence(F.lit(1), F.lit(TIMES))))
+
+        def seconds(rejects: Column) -> tuple[float, int]:
+            began = time.perf_counter()
+            rejected = copies.agg(F.sum(F.when(rejects, F.col("copy")))).first()[0] or 0
+            return time.perf_counter() - began, rejected * 2 // (TIMES * (TIMES + 1))
+
+        seconds(F.lit(True))
+        start, _ = seconds(F.lit(True))
         gain = {}
         for name, rejects in rules.items():
-            began = time.perf_counter()
-            rejected = sample.where(rejects).count()
-            gain[name] = (rejected + 0.5) / (total + 1) / (time.perf_counter() - began)
+            spent, rejected = seconds(rejects)
+            gain[name] = (rejected + 0.5) / (total + 1) / max(spent - start, start / 100)
         return sorted(rules, key=lambda name: (-gain[name], name))
     finally:
         sample.unpersist()
@@ -105,17 +116,17 @@ def judge_quality(docs: DataFrame, rules: Mapping[str, Column] | None = None, ca
     """doc_id, text, the measures, base_failed, rejected_by and kept of every row.
 
     ``base_failed`` marks texts of fewer than 50 words, or with over half of their words in
-    repeated windows; the rules judge the others.  ``rejected_by`` names the first rule that
-    rejected (``base`` for the former).  A null or empty text fails.  The columns named in
+    repeated windows; the rules judge the others.  ``rejected_by`` names the first rule in the
+    order of ``rules`` that rejects (``base`` for the former).  A null or empty text fails.  The columns named in
     ``carry`` are passed on and others ignored; repeated rows are kept.
     """
     rules = default_rules() if rules is None else rules
-    verdict = F.when(F.col("base_failed"), "base")
-    order = order_rules(measure(docs, repeats=False), rules)
-    for name in order:
-        verdict = verdict.when(rules[name], name)
+    rejected, reason = F.when(F.col("base_failed"), True), F.when(F.col("base_failed"), "base")
+    for name in order_rules(docs, rules):
+        rejected = rejected.when(rules[name], True)
+    for name, rejects in rules.items():
+        reason = reason.when(rejects, name)
     failed = (F.col("n_words") < FEWEST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return (measure(docs, carry=carry).withColumn("base_failed", failed).withColumn("rejected_by", verdict)
-            .withColumn("kept", F.col("rejected_by").isNull()))
-
+    return (measure(docs, carry=carry).withColumn("base_failed", failed)
+            .withColumn("kept", rejected.isNull()).withColumn("rejected_by", F.when(~F.col("kept"), reason)))
