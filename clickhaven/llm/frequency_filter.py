@@ -4,12 +4,11 @@ Keys are 64-bit hashes.  A key seen ``c`` times has level ``floor(log2(c)) + 1``
 into the filter once for each level up to its own, as the pair (key, level).  Probing the
 levels in turn until one is absent gives back the level; an error can only raise it.
 
-The filter has a fixed number of bits whatever the corpus holds, which bounds what is
-broadcast.  Keys below a least level are left out: it is the smallest at which the filter
-stays sparse enough for the wanted error rate.
+A filter for the whole corpus grows with it up to a stated size, which bounds what is broadcast;
+beyond that it finds absent keys more often.  The most frequent keys are also known exactly.
 
-Where no frequency may be lost, ``fill`` makes filters that are as large as their keys need,
-each for the keys that one reader asks for, and ``RangedFilter`` reads them.
+``fill`` makes filters that are as large as their keys need, each for the keys that one reader
+asks for, and ``RangedFilter`` reads them.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from clickhaven.session import materialize
 PROBES = 4
 #: At most this many insertions per bit: with four probes, about 2% of absent keys are found.
 MOST_PER_BIT = 0.12
+LEAST_MEGABYTES = 32
 SEGMENT_BITS = 9
 SEGMENTS = 1 << SEGMENT_BITS
 LEVELS = 48
@@ -89,6 +89,11 @@ class FrequencyFilter:
         base = (keys >> np.uint64(64 - SEGMENT_BITS)) * np.uint64(segment_bits)
         return self.probe(keys, level, segment_bits, base, np.arange(len(keys)))
 
+    def among(self, keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Which keys are among the frequent ones that ``build`` returned."""
+        keys = (keys >> self.unused) << self.unused
+        return chosen[np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)] == keys if len(chosen) else np.zeros(len(keys), bool)
+
     def probe(self, keys: np.ndarray, level: int, segment_bits: np.ndarray | int, base: np.ndarray,
               found: np.ndarray) -> np.ndarray:
         """Which of the keys numbered in ``found`` have all their bits set, counted from ``base``."""
@@ -111,9 +116,13 @@ class FrequencyFilter:
 
 
 class RangedFilter(FrequencyFilter):
-    """Filters made by ``fill``, one for each key range; a key's range is what lies above its low 32 bits."""
+    """Filters made by ``fill``, one for each key range; a key's range is what lies above its low 32 bits.
+
+    ``misread`` has the keys that they read too high, in ascending order, with their right levels.
+    """
 
-    def __init__(self, filters: list[bytes]):
+    def __init__(self, filters: list[bytes], misread: np.ndarray):
+        self.misread = misread
         self.bits, self.least = np.frombuffer(b"".join(filters), np.uint8), 1
         self.sizes = np.array([8 * len(x) for x in filters], np.uint64)
         self.starts = np.cumsum(self.sizes, dtype=np.uint64) - self.sizes
@@ -123,9 +132,20 @@ class RangedFilter(FrequencyFilter):
         sizes = self.sizes[place]
         return self.probe(keys, level, sizes, self.starts[place], np.flatnonzero(sizes))
 
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        out = super().levels(keys)
+        if len(self.misread):
+            at = np.minimum(np.searchsorted(self.misread[:, 0], keys), len(self.misread) - 1)
+            wrong = self.misread[at, 0] == keys
+            out[wrong] = self.misread[at[wrong], 1]
+        return out
+
 
-def fill(keys: np.ndarray, counts: np.ndarray, group: np.ndarray, groups: int) -> list[bytes]:
-    """One filter for each group of keys, as large as its own keys need; counts of zero are left out."""
+def fill(keys: np.ndarray, counts: np.ndarray, group: np.ndarray, groups: int) -> tuple[list[bytes], np.ndarray]:
+    """One filter for each group of keys, as large as its own keys need, and which keys it reads too high.
+
+    Counts of zero are left out.
+    """
     levels = level_of(counts)
     sizes = np.ceil(np.bincount(group, levels, groups) / (8 * MOST_PER_BIT)).astype(np.int64)
     ends = np.cumsum(sizes)
@@ -135,8 +155,13 @@ def fill(keys: np.ndarray, counts: np.ndarray, group: np.ndarray, groups: int) -
         own = np.flatnonzero(levels >= level)
         for at in FrequencyFilter.positions(keys[own], level, segment_bits[own]):
             bits[at + base[own]] = True
+    # Reading stops at the first absent level, so a key is misread if it seems to have the next one.
+    misread = sizes[group] > 0
+    asked = np.flatnonzero(misread)
+    for at in FrequencyFilter.positions(keys[asked], levels[asked] + 1, segment_bits[asked]):
+        misread[asked] &= bits[at + base[asked]]
     packed = np.packbits(bits, bitorder="little").tobytes()
-    return [packed[end - size: end] for end, size in zip(ends.tolist(), sizes.tolist())]
+    return [packed[end - size: end] for end, size in zip(ends.tolist(), sizes.tolist())], misread
 
 
 def parts_for(rows: int) -> int:
@@ -144,24 +169,20 @@ def parts_for(rows: int) -> int:
     return 1 << max(0, (rows // (SEGMENTS * 4096)).bit_length())
 
 
-def build(packed: DataFrame, megabytes: int, parts: int, least: int = 1, prune: bool = True) -> FrequencyFilter:
-    """Add up packed counts per key and fill a filter of ``megabytes``.
+def build(packed: DataFrame, most_megabytes: int, parts: int, least: int, frequent: int) -> tuple[FrequencyFilter, np.ndarray]:
+    """Add up packed counts per key; a filter of the keys from level ``least`` on, and the frequent keys.
 
     ``packed`` has the columns of ``COUNTS_SCHEMA``, each task's rows made by
-    ``pack_counts``.  ``least`` is the lowest level worth keeping; with ``prune`` it rises
-    until the filter is sparse enough, without it a full filter only answers yes more often.
+    ``pack_counts``.  Frequent are keys with a count of at least ``frequent``, and of at least a
+    millionth of all counts, so there are at most a million.  Of each, the bits that ``unpack`` gives.
     Every key range is summed in its own group, so a frequent key costs one entry per task.
     """
     summed = materialize(packed.groupBy("segment", "part").applyInArrow(
-        _sum_counts(parts, least), COUNTS_SCHEMA + ", at_level array<long>"))
-    held = [0] * LEVELS
-    for row in (summed.select(F.posexplode("at_level").alias("level", "n")).groupBy("level")
-                .agg(F.sum("n").alias("n")).collect()):
-        held[row["level"]] = row["n"]
-    # A key of level l is inserted once for each level from the least to l.
-    insertions = lambda lowest: sum(n * (k - lowest + 1) for k, n in enumerate(held) if k >= lowest)
-    while prune and insertions(least) > MOST_PER_BIT * megabytes * 2**23:
-        least += 1
+        _sum_counts(parts, least), COUNTS_SCHEMA + ", insertions long, total long"))
+    insertions, total = summed.agg(F.coalesce(F.sum("insertions"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
+    megabytes = LEAST_MEGABYTES
+    while megabytes < most_megabytes and insertions > MOST_PER_BIT * megabytes * 2**23:
+        megabytes *= 2
     segment_bits = megabytes * 2**23 // SEGMENTS
     rows = (summed.select("segment", "part", "keys", "counts").repartition("segment").sortWithinPartitions("segment")
             .mapInArrow(_segment_writer(segment_bits, parts, least), "segment int, bits binary").toLocalIterator())
@@ -169,7 +190,21 @@ def build(packed: DataFrame, megabytes: int, parts: int, least: int = 1, prune:
     width = segment_bits // 8
     for row in rows:
         bits[row["segment"] * width: (row["segment"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
-    return FrequencyFilter(bits, least, parts)
+    often = summed.select("segment", "part", "keys", "counts").mapInArrow(
+        _frequent_keys(max(frequent, total // 1_000_000), parts), "key long").toArrow()["key"].to_numpy()
+    return FrequencyFilter(bits, least, parts), np.sort(often.view(np.uint64))
+
+
+def _frequent_keys(frequent: int, parts: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty(0, np.uint64)]
+            for segment, part, low, counts in zip(*(batch.column(k).to_pylist() for k in range(4))):
+                often = np.frombuffer(counts, np.uint32) >= frequent
+                if often.any():
+                    found.append(unpack(segment * parts + part, parts, low)[often])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["key"])
+    return run
 
 
 def _sum_counts(parts: int, least: int) -> Callable:
@@ -187,8 +222,9 @@ def _sum_counts(parts: int, least: int) -> Callable:
         return pa.table([
             table["segment"].slice(0, 1), table["part"].slice(0, 1), pa.array([keys[kept].tobytes()], pa.binary()),
             pa.array([counts[kept].astype(np.uint32).tobytes()], pa.binary()),
-            pa.array([np.bincount(levels, minlength=LEVELS)], pa.list_(pa.int64())),
-        ], ["segment", "part", "keys", "counts", "at_level"])
+            # A key is inserted once for each level from the least to its own.
+            pa.array([int((levels[kept] - least + 1).sum())]), pa.array([int(counts.sum())]),
+        ], ["segment", "part", "keys", "counts", "insertions", "total"])
     return run
 
 

@@ -3,8 +3,8 @@
 Words and bigrams are counted exactly, however rare.  Both grow with the corpus, so neither is
 ever broadcast: documents are dealt into chunks, each chunk asks the key ranges for the counts
 of its own words and bigrams, and the answers travel to where the chunk is scored.  Bigrams are
-answered with a filter as large as those asked for need, so its error rate is the same for any
-corpus.  The chance of a word is a blend of its share among all words and of its share after
+answered with a filter as large as those asked for need, and with the few levels that it reads too
+high, so equal texts have equal scores wherever they are scored.  The chance of a word is a blend of its share among all words and of its share after
 the word before it, the latter read from the filter by probing one level of frequency after
 another.
 """
@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,11 @@ from clickhaven.llm import frequency_filter
 from clickhaven.llm.words import buffers, mix, slices, words
 from clickhaven.session import materialize
 
-CHUNK_ROWS = 8192
+#: Documents in a chunk.  Larger corpora have larger chunks, up to the second, so that chunks and key
+#: ranges, and with them the rows that they exchange, stay few.
+CHUNK_ROWS, MOST_CHUNK_ROWS, MANY_CHUNKS = 8192, 131_072, 2048
+#: Documents for each key range: their bigrams fit a task.
+RANGE_ROWS = 8192
 #: Added to every count in the share of a word among all.
 ADDED = 0.1
 #: Weight of what follows a word against what is frequent anywhere.
@@ -54,6 +59,13 @@ def token_batches(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield a, b, *tokens(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
 
 
+def layout(documents: int) -> tuple[int, int]:
+    """How many chunks and key ranges there are; the latter are a power of two."""
+    size = max(CHUNK_ROWS, min(MOST_CHUNK_ROWS, documents // MANY_CHUNKS))
+    ranges = max(4, -(-documents // RANGE_ROWS))
+    return max(1, -(-documents // size)), 1 << (ranges - 1).bit_length()
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Learn from the rows where the boolean column ``training`` is true, and score all.
 
@@ -64,8 +76,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     equally likely.  Rows with a repeated or null id are scored like any others.  Other columns
     are ignored.
     """
-    chunks = max(1, -(-docs.count() // CHUNK_ROWS))
-    parts = 1 << (chunks - 1).bit_length() + 2
+    chunks, parts = layout(docs.count())
     narrow = docs.select(
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)).cast("int").alias("chunk"),
         "doc_id", F.coalesce("training", F.lit(False)).alias("training"), "text")
@@ -73,15 +84,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     asked = (narrow.select("chunk", "training", "text").repartition("chunk").sortWithinPartitions("chunk")
              .mapInArrow(_ask(parts), ASKED))
     answers = materialize(asked.groupBy("part").applyInArrow(
-        _answer, "chunk int, part int, keys binary, counts binary, pairs binary, total long, distinct long"))
+        _answer, "chunk int, part int, keys binary, counts binary, pairs binary, misread binary, total long, distinct long"))
     total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
     nothing = lambda kind: F.lit(None).cast(kind)
     return (
-        answers.select("chunk", F.lit(False).alias("is_text"), "part", "keys", "counts", "pairs",
+        answers.select("chunk", F.lit(False).alias("is_text"), "part", "keys", "counts", "pairs", "misread",
                        nothing(narrow.schema["doc_id"].dataType).alias("doc_id"), nothing("string").alias("text"))
         .unionByName(narrow.select("chunk", F.lit(True).alias("is_text"), nothing("int").alias("part"),
-                                   *(nothing("binary").alias(x) for x in ("keys", "counts", "pairs")), "doc_id", "text"))
+                                   *(nothing("binary").alias(x) for x in ("keys", "counts", "pairs", "misread")), "doc_id", "text"))
         .repartition("chunk").sortWithinPartitions("chunk", "is_text")
         .mapInArrow(_score(parts, total, distinct), docs.select("doc_id").schema.add("n_tokens", "long")
                     .add("n_known", "long").add("base_score", "double").add("score", "double"))
@@ -104,10 +115,11 @@ def _ask(parts: int) -> Callable:
                 for x in (keys.astype(kind), counts.astype(np.uint32))]
 
     def questions(chunk: int, words_held: list, pairs_held: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
+        asked = pa.RecordBatch.from_arrays([
             pa.array(np.arange(parts), pa.int32()), pa.array(np.full(parts, chunk), pa.int32()),
             *ranges(words_held, 65 - parts.bit_length(), np.uint64), *ranges(pairs_held, 32, np.uint32),
         ], ["part", "chunk", "keys", "counts", "pair_keys", "pair_counts"])
+        return asked.filter(pc.greater(pc.add(pc.binary_length(asked["keys"]), pc.binary_length(asked["pair_keys"])), 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[list, list]] = {}
@@ -148,14 +160,18 @@ def _answer(table: pa.Table) -> pa.Table:
     replies = sums[where]
     pairs, pair_where, pair_sums, pair_sizes = summed("pair_keys", "pair_counts", np.uint32)
     pairs = pairs | np.uint64(table["part"][0].as_py() << 32)
-    filters = frequency_filter.fill(pairs[pair_where], pair_sums[pair_where],
-                                    np.repeat(np.arange(len(pair_sizes)), pair_sizes), len(pair_sizes))
+    filters, misread = frequency_filter.fill(pairs[pair_where], pair_sums[pair_where],
+                                             np.repeat(np.arange(len(pair_sizes)), pair_sizes), len(pair_sizes))
+    # The full key of a misread bigram, and its level.
+    right = np.stack((pairs[pair_where], frequency_filter.level_of(pair_sums[pair_where]).astype(np.uint64)), axis=1)
+    right = [right[a:b][misread[a:b]].tobytes() for a, b in zip(np.cumsum(pair_sizes) - pair_sizes, np.cumsum(pair_sizes))]
     first = np.arange(len(sizes)) == 0
     return pa.table([
         table["chunk"], table["part"], table["keys"],
         pa.array([replies[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()), pa.array(filters, pa.binary()),
+        pa.array(right, pa.binary()),
         pa.array(np.where(first, sums.sum(), 0)), pa.array(np.where(first, (sums > 0).sum(), 0)),
-    ], ["chunk", "part", "keys", "counts", "pairs", "total", "distinct"])
+    ], ["chunk", "part", "keys", "counts", "pairs", "misread", "total", "distinct"])
 
 
 def _score(parts: int, total: int, distinct: int) -> Callable:
@@ -171,15 +187,18 @@ def _score(parts: int, total: int, distinct: int) -> Callable:
                 if chunks[first] != chunk:
                     chunk, held = chunks[first], []
                 if not is_text[first]:
-                    held += zip(*(own.column(k).to_pylist() for k in range(2, 6)))
+                    held += zip(*(own.column(k).to_pylist() for k in range(2, 7)))
                     continue
                 if held:
                     # By key range, which is also the order of the keys.
-                    _, keys, counts, pairs = zip(*sorted(held))
+                    answered, keys, counts, pairs, misread = zip(*sorted(held))
                     keys, counts = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(counts), np.int64)
-                    model = frequency_filter.RangedFilter(pairs)
+                    filters = [b""] * parts
+                    for part, own_filter in zip(answered, pairs):
+                        filters[part] = own_filter
+                    model = frequency_filter.RangedFilter(filters, np.frombuffer(b"".join(misread), np.uint64).reshape(-1, 2))
                     held = []
-                for a, b, hashes, firsts in token_batches(own.column(7)):
+                for a, b, hashes, firsts in token_batches(own.column(8)):
                     found = counts[np.searchsorted(keys, hashes)]
                     share = (found + ADDED) / (total + ADDED * (distinct + 1))
                     # Before a text's first word stands its start, seen once for every end.
@@ -193,6 +212,6 @@ def _score(parts: int, total: int, distinct: int) -> Callable:
                     sums = [np.add.reduceat(x, firsts[:-1]) for x in (
                         (found > 0).astype(np.int64), np.log10(share), np.log10(blend))]
                     yield pa.RecordBatch.from_arrays(
-                        [own.column(6).slice(a, b - a), pa.array(np.diff(firsts)), *map(pa.array, sums)],
+                        [own.column(7).slice(a, b - a), pa.array(np.diff(firsts)), *map(pa.array, sums)],
                         ["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return run

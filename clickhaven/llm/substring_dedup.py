@@ -6,7 +6,7 @@ same one.
 
 1. Each window is represented by its least eight-word phrase, so equal windows share it.
    Neighbouring windows with the same phrase form a fragment.  Phrases are counted over the
-   whole corpus, and those seen twice go into a Bloom filter of fixed size.
+   whole corpus, and those seen twice go into a Bloom filter of limited size.
 2. Fragments whose phrase passes the filter are the reference.  They are dealt into shards
    by phrase, so that equal windows meet.  A shard's fragments are streamed in document
    order through suffix automata, each over a bounded number of words.  The matching
@@ -17,8 +17,9 @@ same one.
 
 Equal fragments of one task are sent once, so a passage in a third of all documents costs a
 shard one entry per task.  A phrase that many documents hold in different surroundings would
-still fill one shard; its windows are dealt one by one instead, each by all of its words.  A false answer of the Bloom filter only adds a fragment that turns
-out to be a first occurrence.
+still fill one shard; its windows are dealt one by one instead, each by all of its words.  Such
+phrases are known by their exact counts.  A false answer of the Bloom filter only adds a fragment
+that turns out to be a first occurrence.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ from clickhaven.llm import frequency_filter
 from clickhaven.llm.words import buffers, mix, slices, window_hashes, words
 
 PHRASE = 8
-FILTER_MB = 32
+MOST_FILTER_MB = 128
 #: Words of one automaton; whole phrases beyond it go to the next.
 REFERENCE_WORDS = 50_000
 #: Fragments that a task gathers before it sends them on.
 BUFFERED_FRAGMENTS = 100_000
-#: A phrase with this many fragments (as a power of two) has its windows dealt one by one.
-FREQUENT_LEVEL = 13
+#: A phrase with this many fragments has its windows dealt one by one.
+FREQUENT = 4096
 #: Shards for each key range of the filter; their number grows with the corpus.
 SHARDS = 128
 NO_ID = -(2**63)
@@ -132,12 +133,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, carry: Sequence[
     spark = docs.sparkSession
     narrow = docs.select(F.coalesce(F.col("doc_id"), F.lit(NO_ID)).cast("long").alias("doc_id"), "text")
     parts = frequency_filter.parts_for(docs.count())
-    repeated = frequency_filter.build(
+    repeated, frequent = frequency_filter.build(
         narrow.select("text").mapInArrow(_count_phrases(window, parts), frequency_filter.COUNTS_SCHEMA),
-        FILTER_MB, parts, least=2, prune=False)
+        MOST_FILTER_MB, parts, 2, FREQUENT)
     shared = spark.sparkContext.broadcast(repeated.bits)
     firsts = (
-        narrow.mapInArrow(_reference(window, shared, parts, FREQUENT_LEVEL),
+        narrow.mapInArrow(_reference(window, shared, parts, spark.sparkContext.broadcast(frequent)),
                           "shard int, keys binary, marks binary, docs binary, starts binary, sizes binary, words binary")
         .groupBy("shard").applyInArrow(_first_occurrences(window), "first_id long, start int, mask long")
         .groupBy("first_id").agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks")))
@@ -168,7 +169,7 @@ def _spread(keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray, frequent: n
             np.concatenate((sizes[~frequent], np.ones(len(alone), sizes.dtype))))
 
 
-def _reference(window: int, shared, parts: int, frequent: int) -> Callable:
+def _reference(window: int, shared, parts: int, frequent) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = frequency_filter.FrequencyFilter(shared.value, 2, parts)
         held, n = [], 0
@@ -181,7 +182,7 @@ def _reference(window: int, shared, parts: int, frequent: int) -> Callable:
                 hit = repeated.contains(keys, 2)
                 keys, starts, sizes = keys[hit], starts[hit], sizes[hit]
                 whole = window_hashes(hashes, window)  # the first and the last window hold all words of a fragment
-                keys, starts, sizes = _spread(keys, starts, sizes, repeated.contains(keys, frequent), whole)
+                keys, starts, sizes = _spread(keys, starts, sizes, repeated.among(keys, frequent.value), whole)
                 doc = np.searchsorted(firsts, starts, "right") - 1
                 marks = mix(whole[starts] + mix(whole[starts + sizes - 1] + sizes.astype(np.uint64)))
                 lengths = sizes + window - 1

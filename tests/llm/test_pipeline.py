@@ -63,3 +63,8 @@ def test_only_known_languages_are_kept(spark, stored):
     strange = spark.createDataFrame([(-k - 1, t, None) for k, t in enumerate([ITALIAN, *noise])], clean.schema)
     found = {r.doc_id for r in corpus_pipeline.known_language(spark, clean.unionByName(strange), "").collect()}
     assert found == {r.doc_id for r in clean.collect()}
+
+
+def test_without_labels_no_document_is_dropped(spark, stored):
+    unlabelled = stored.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == stored.count()

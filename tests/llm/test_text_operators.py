@@ -14,7 +14,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from clickhaven.llm import (chat, components, language_id, lm_scoring, neighbours, packing, quality, queries,
+from clickhaven.llm.words import mix
+from clickhaven.llm import (chat, components, frequency_filter, language_id, lm_scoring, neighbours, packing, quality, queries,
                             sentencepiece_codec, simhash, substring_dedup, url_filter)
 
 DOCS = "doc_id long, text string"
@@ -66,9 +67,10 @@ def assert_repeats_removed(docs, rows):
     assert found == without_repeats(rows)
 
 
-@pytest.mark.parametrize("frequent_level", [2, 4, substring_dedup.FREQUENT_LEVEL])
-def test_repeated_passages_of_made_up_texts(spark, monkeypatch, frequent_level):
-    monkeypatch.setattr(substring_dedup, "FREQUENT_LEVEL", frequent_level)
+@pytest.mark.parametrize("frequent, least_megabytes", [(2, 32), (8, 1), (substring_dedup.FREQUENT, 32)])
+def test_repeated_passages_of_made_up_texts(spark, monkeypatch, frequent, least_megabytes):
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
+    monkeypatch.setattr(frequency_filter, "LEAST_MEGABYTES", least_megabytes)
     rnd = random.Random(1)
     base = [rnd.choice("abcdefghij") * rnd.randint(1, 2) for _ in range(400)]
     rows = []
@@ -91,6 +93,18 @@ def test_text_without_repeats_is_untouched(odd_docs):
     assert all(r.n_removed == 0 for r in found)
 
 
+def test_full_filter_sends_frequent_phrases_alone_only(spark):
+    """A filter grows up to its limit; a full one doesn't make phrases frequent."""
+    rng = np.random.RandomState(2)
+    keys = mix(rng.randint(0, 2**62, 200_000).astype(np.uint64))
+    keys = np.concatenate((keys, keys[:5].repeat(50)))
+    packed = spark.range(1, numPartitions=1).select("id").mapInArrow(
+        lambda batches: (frequency_filter.pack_counts(keys, 1) for _ in batches), frequency_filter.COUNTS_SCHEMA)
+    small, often = frequency_filter.build(packed, 1, 1, 1, 40)
+    assert len(often) == 5 and small.among(keys[:10], often).tolist() == [True] * 5 + [False] * 5
+    assert small.contains(keys, 1).all()
+
+
 def test_automaton_reports_earlier_windows():
     assert substring_dedup.seen_before([[1, 2, 3, 4], [9, 2, 3, 4], [5, 5, 5, 5]], 3) == [0, 0b10, 0b10]
 
@@ -270,9 +284,9 @@ def test_quality_measures(stored, odd_docs):
 
 
 def test_quality_order_does_not_change_verdicts(stored, monkeypatch):
-    first = {r.doc_id: r.kept for r in quality.judge_quality(stored).collect()}
-    monkeypatch.setattr(quality, "order_rules", lambda measured, rules: sorted(rules, reverse=True))
-    assert {r.doc_id: r.kept for r in quality.judge_quality(stored).collect()} == first
+    first = {r.doc_id: (r.kept, r.rejected_by) for r in quality.judge_quality(stored).collect()}
+    monkeypatch.setattr(quality, "order_rules", lambda docs, rules: sorted(rules, reverse=True))
+    assert {r.doc_id: (r.kept, r.rejected_by) for r in quality.judge_quality(stored).collect()} == first
 
 
 # -- packing
@@ -343,9 +357,14 @@ def test_every_pair_counts_however_rare(spark, monkeypatch, chunk_rows):
             out += np.log10(0.4 * follows + 0.6 * share if single[before] else share)
         return out
     found = spark.createDataFrame(rows, DOCS + ", training boolean").repartition(3)
-    over = np.array([r.score - score(texts[r.doc_id]) for r in lm_scoring.score_texts(found).collect()])
-    # A filter's rare errors can only raise a frequency.
-    assert len(over) == 1000 and over.min() > -1e-6 and np.median(over) < 0.2
+    found = lm_scoring.score_texts(found).collect()
+    assert len(found) == 1000 and all(abs(r.score - score(texts[r.doc_id])) < 1e-6 for r in found)
+
+
+def test_rows_exchanged_grow_no_faster_than_documents():
+    for documents in (0, 1, 10_000, 300_000, 10**7, 10**9):
+        chunks, parts = lm_scoring.layout(documents)
+        assert chunks * parts <= max(4, 1.1 * documents) and parts & (parts - 1) == 0
 
 
 def test_scores_of_odd_texts(odd_docs):
