@@ -36,9 +36,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents in no known language; the labels of the others teach the languages.
 
     A text is in its likeliest language if it fits that nearly as well as labelled texts do.
+    Without any labelled text no language is known, and all documents stay.
     """
     model = language_id.learn_languages(docs)
     least = language_id.least_fits(docs, model)
+    if not least:
+        return docs
     found = language_id.predict_languages(
         narrowed(docs, "doc_id", "text"), model, carry=["text", "carried"], with_fit=True)
     fits = F.lit(False)
