@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhaven.functions.text import has_text, sorted_map_json
 from clickhaven.functions.time import millis_to_date, millis_to_date_str
+from clickhaven.sources.logs import event_fields, read_objects
 
 MIN_MILLIS = 1_000_000_000_000  # timestamps at or below this are seconds or missing
 
 
+def faults() -> dict[str, Column]:
+    """What makes a raw event unusable, by the field at fault."""
+    return {"deviceid": ~has_text(F.col("deviceid")), "eventid": ~has_text(F.col("eventid")),
+            "timestamp": ~F.coalesce(F.col("timestamp") > MIN_MILLIS, F.lit(False)), "properties": F.col("properties").isNull()}
+
+
 def clean_events(log: DataFrame) -> DataFrame:
     """Keep events with a device, an event name, a millisecond timestamp and a property map."""
     return log.filter(
@@ -19,6 +26,18 @@ def clean_events(log: DataFrame) -> DataFrame:
     )
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages that give no clean event: msg_id, reason and value.
+
+    The reason is ``unreadable``, or the first field at fault.
+    """
+    event = read_objects(messages, "value", ("msg_id", "value")).select("msg_id", "value", "message", *event_fields())
+    reason = F.when(F.col("message").isNull(), "unreadable")
+    for name, fault in faults().items():
+        reason = reason.when(fault, name)
+    return event.select("msg_id", reason.alias("reason"), "value").where("reason is not null")
+
+
 def once_per_seq(df: DataFrame) -> DataFrame:
     """Drop repeated deliveries: rows sharing a ``seq`` are copies."""
     return df.dropDuplicates(["seq"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickhaven.functions.time import millis_to_date
 from clickhaven.operators.scans import Running, chunked_running
+from clickhaven.session import materialize
 
 
 def last_visit_before_order(visits: DataFrame, orders: DataFrame) -> DataFrame:
@@ -64,3 +65,23 @@ def member_profile(members: DataFrame, detail: DataFrame, sessions: DataFrame, o
     counted = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
     return joined.select("guid", "account", "registerTime", counted("activeDays"), "lastActiveTime", counted("sessionCnt"),
                          counted("timeLong"), counted("order_cnt"), "order_amt", "lastOrderTime")
+
+
+def conversion_funnel(context: DataFrame) -> DataFrame:
+    """Sessions per channel that view a page, then fill the cart, then submit an order.
+
+    ``context`` is that of :func:`clickhaven.operators.sessions.session_context`.  A cart counts after
+    the session's first page, and leads to an order if it comes before the session's last one, so
+    only cart events meet their session again.
+    """
+    session, at = ["guid", "splitSessionId"], F.struct("ts", "seq")
+    events = materialize(context.select(*session, "ts", "seq", "eventid", "releaseChannel", "b_ts", "b_seq"))
+    summary = events.groupBy(*session).agg(
+        F.min_by("releaseChannel", F.struct("b_ts", "b_seq")).alias("releaseChannel"),
+        F.min(F.when(F.col("eventid") == "pageload", at)).alias("first_page"),
+        F.max(F.when(F.col("eventid") == "submit_order", at)).alias("last_order"))
+    carts = events.where("eventid = 'addcart'").select(*session, at.alias("cart")).join(summary, session).where(
+        "cart > first_page").groupBy(*session).agg(F.max(F.coalesce(F.col("cart") < F.col("last_order"), F.lit(False))).alias("ordered"))
+    return summary.join(carts, session, "left").groupBy("releaseChannel").agg(
+        F.count("*").alias("sessionCnt"), F.count("first_page").alias("viewCnt"), F.count("ordered").alias("cartCnt"),
+        F.count_if("ordered").alias("submitCnt"))

@@ -11,7 +11,7 @@ from clickhaven.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns node and component (the smallest id reachable) of every node with a link.
 
-    ``links`` has the long columns a and b.  Each round hangs the larger neighbours of a node
+    ``links`` has the columns a and b, of one type that can be ordered.  Each round hangs the larger neighbours of a node
     below its least one, then a node and its smaller neighbours below the least of them; paths
     shorten fast, and the rounds end when only stars are left.  Each round is a written table,
     so a lost executor costs one round.

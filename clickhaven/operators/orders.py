@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickhaven.operators.windows import sliced_hop
 from clickhaven.schemas import ORDER_COLUMNS, ORDER_ITEM_COLUMNS
+from clickhaven.session import materialize
 from clickhaven.sources.changelog import current_state, inserts_only
 
 
@@ -144,3 +145,21 @@ def orders_by_category(item_changes: DataFrame) -> DataFrame:
     return (current_order_items(item_changes).groupBy("product_category_id")
             .agg(F.countDistinct("order_id").alias("order_cnt"),
                  F.sum(F.col("quantity") * F.col("price")).alias("order_amt")))
+
+
+def bought_together(order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
+    """Pairs of products in the same current order: how many orders hold both, and how many each.
+
+    Lines are reduced to distinct products per order before they meet, and pairs form within
+    an order only.
+    """
+    orders = current_orders(order_changes).select(F.col("id").alias("order_id"))
+    held = materialize(current_order_items(item_changes).where("product_id is not null").select(
+        "order_id", "product_id").distinct().join(orders, "order_id", "left_semi"))
+    a, b = (held.select("order_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count("*").alias("order_cnt"))
+    for x in "ab":
+        pairs = pairs.join(held.groupBy(F.col("product_id").alias(f"product_{x}")).agg(
+            F.count("*").alias(f"order_cnt_{x}")), f"product_{x}")
+    return pairs.select("product_a", "product_b", "order_cnt", "order_cnt_a", "order_cnt_b")

@@ -8,7 +8,7 @@ from clickhaven.operators import customers, sessions, traffic
 from clickhaven.operators.orders import current_orders
 from clickhaven.plans.common import detail
 from clickhaven.plans.orders import ORDER_CURRENT_STATE_SQL
-from clickhaven.plans.traffic import SESSION_SUMMARY_SQL
+from clickhaven.plans.traffic import SESSION_SUMMARY_SQL, SPLIT_SESSIONS_SQL
 from clickhaven.sources.tables import read_table
 
 
@@ -25,6 +25,11 @@ def member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         current_orders(read_table(spark, data_dir, "order_changes")))
 
 
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, how many sessions go from viewing a page to filling the cart to submitting an order."""
+    return customers.conversion_funnel(sessions.session_context(detail(spark, data_dir)))
+
+
 # ---- DuckDB reference SQL ---------------------------------------------------------------
 
 CHANNEL_SALES_SQL = "WITH cur AS (" + ORDER_CURRENT_STATE_SQL + """),
@@ -50,3 +55,18 @@ SELECT m.id AS guid, m.account, m.create_time AS registerTime, coalesce(a.days,
        a.latest AS lastActiveTime, coalesce(v.n, 0) AS sessionCnt, coalesce(v.t, 0)::BIGINT AS timeLong,
        coalesce(o.n, 0) AS order_cnt, o.amt AS order_amt, o.latest AS lastOrderTime
 FROM members m LEFT JOIN a ON a.guid = m.id LEFT JOIN v ON v.guid = m.id LEFT JOIN o ON o.member_id = m.id"""
+
+
+CONVERSION_FUNNEL_SQL = "WITH e AS (" + SPLIT_SESSIONS_SQL + """),
+pages AS (SELECT guid, splitSessionId, arg_min({'c': releaseChannel}, {'ts': ts, 'seq': seq}).c AS releaseChannel,
+                 min({'ts': ts, 'seq': seq}) FILTER (eventId = 'pageload') AS page FROM e GROUP BY ALL),
+carts AS (SELECT e.guid, e.splitSessionId, min({'ts': ts, 'seq': seq}) AS cart
+          FROM e JOIN pages p ON p.guid = e.guid AND p.splitSessionId = e.splitSessionId
+          WHERE eventId = 'addcart' AND {'ts': ts, 'seq': seq} > p.page GROUP BY ALL),
+submits AS (SELECT DISTINCT e.guid, e.splitSessionId
+            FROM e JOIN carts c ON c.guid = e.guid AND c.splitSessionId = e.splitSessionId
+            WHERE eventId = 'submit_order' AND {'ts': ts, 'seq': seq} > c.cart)
+SELECT releaseChannel, count(*) AS sessionCnt, count(page) AS viewCnt, count(c.guid) AS cartCnt, count(s.guid) AS submitCnt
+FROM pages p LEFT JOIN carts c ON p.guid = c.guid AND p.splitSessionId = c.splitSessionId
+LEFT JOIN submits s ON p.guid = s.guid AND p.splitSessionId = s.splitSessionId
+GROUP BY releaseChannel"""

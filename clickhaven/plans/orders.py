@@ -104,6 +104,11 @@ def order_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return total.unionByName(by_pay).unionByName(by_cat)
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that current orders hold together, and in how many orders."""
+    return orders.bought_together(read_table(spark, data_dir, "order_changes"), read_table(spark, data_dir, "order_item_changes"))
+
+
 # ---- DuckDB reference SQL ---------------------------------------------------------------
 
 INSERTED_CTE = """
@@ -200,3 +205,13 @@ SELECT pay_type, count(*) AS order_cnt, sum(amount) AS order_amt FROM cur GROUP
 ORDERS_BY_CATEGORY_SQL = "WITH cur AS (" + ORDER_ITEM_CURRENT_STATE_SQL + """)
 SELECT product_category_id, count(DISTINCT order_id) AS order_cnt, sum(quantity * price) AS order_amt
 FROM cur GROUP BY product_category_id"""
+
+
+BOUGHT_TOGETHER_SQL = "WITH cur AS (" + ORDER_CURRENT_STATE_SQL + "), lines AS (" + ORDER_ITEM_CURRENT_STATE_SQL + """),
+held AS (SELECT DISTINCT order_id, product_id FROM lines WHERE product_id IS NOT NULL AND order_id IN (SELECT id FROM cur)),
+single AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS order_cnt,
+       any_value(x.n) AS order_cnt_a, any_value(y.n) AS order_cnt_b
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN single x ON x.product_id = a.product_id JOIN single y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""

@@ -19,6 +19,15 @@ def _field(message: Column, name: str) -> Column:
     return lower
 
 
+def read_objects(messages: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFrame:
+    """Each message as the map ``message`` of its top-level fields; null unless it is exactly one JSON object."""
+    # Wrapped in an array, only a value that is exactly one object parses to one element:
+    # text after it, a second object or a cut-off end all show.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")), "ARRAY<MAP<STRING,STRING>>", _STRICT_JSON)
+    return messages.select(*keep, wrapped.alias("objects")).select(
+        *keep, F.when(F.size("objects") == 1, F.get("objects", F.lit(0))).alias("message"))
+
+
 def parse_log_messages(messages: DataFrame, value_col: str = "value",
                        keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Typed raw events from JSON messages, accepting lowercase and camelCase keys.
@@ -27,12 +36,12 @@ def parse_log_messages(messages: DataFrame, value_col: str = "value",
     missing latitude, longitude or timestamp is 0.  Messages that are empty, malformed,
     truncated or not a JSON object give no row.
     """
-    # Wrapped in an array, only a value that is exactly one object parses to one element:
-    # text after it, a second object or a cut-off end all show.
-    wrapped = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")), "ARRAY<MAP<STRING,STRING>>", _STRICT_JSON)
-    parsed = (messages.select(*keep, wrapped.alias("objects"))
-              .filter((F.size("objects") == 1) & F.get("objects", 0).isNotNull())
-              .select(*keep, F.get("objects", 0).alias("message")))
+    parsed = read_objects(messages, value_col, keep).where("message is not null")
+    return parsed.select(*keep, *event_fields())
+
+
+def event_fields() -> list[Column]:
+    """The typed fields of a raw event from the map ``message``."""
     out = []
     for name in APP_LOG_COLUMNS:
         value = _field(F.col("message"), name)
@@ -43,7 +52,7 @@ def parse_log_messages(messages: DataFrame, value_col: str = "value",
         elif name == "timestamp":
             value = F.coalesce(value.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0)).cast("bigint")
         out.append(value.alias(name))
-    return parsed.select(*keep, *out)
+    return out
 
 
 def log_stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

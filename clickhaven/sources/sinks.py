@@ -136,10 +136,9 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 
 def jdbc_upsert(df: DataFrame, url: str, table: str, key: str, order_col: str,
                 properties: dict | None = None) -> None:
-    """Insert-or-replace by primary key: last row per key, staged, then merged.
+    """The last row of each key, written to ``{table}_staging``, which the database then merges by ``key``.
 
-    Only the latest row per key leaves Spark, so the database sees one row per key per
-    batch; the final ``MERGE`` statement is issued by the database's own client.
+    The merge itself is left to the database: Spark only inserts over JDBC.
     """
     latest = df.groupBy(key).agg(F.max_by(F.struct(*df.columns), F.col(order_col)).alias("r")).select("r.*")
     writer = latest.write.format("jdbc").option("url", url).option("dbtable", f"{table}_staging")
