@@ -14,9 +14,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from clickhaven.llm.words import mix
-from clickhaven.llm import (chat, components, frequency_filter, language_id, lm_scoring, neighbours, packing, quality, queries,
+from clickhaven.llm import (chat, frequency_filter, language_id, lm_scoring, neighbours, packing, quality, queries,
                             sentencepiece_codec, simhash, substring_dedup, url_filter)
+from clickhaven.llm.words import mix
+from clickhaven.operators import graph
 
 DOCS = "doc_id long, text string"
 ODD_TEXTS = [None, "", " ", "\n\n", "x", "é", "a b", " lead", "trail ", "a\u00a0b  \u00a0 c", "<|endoftext|> x",
@@ -184,9 +185,9 @@ def test_large_groups_are_split_without_loss(spark, monkeypatch):
 def test_components_of_chains_and_stars(spark):
     pairs = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in
-             components.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+             graph.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert found == groups_of(pairs, {n for p in pairs for n in p})
-    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+    assert graph.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 # -- neighbours
