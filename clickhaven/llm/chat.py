@@ -30,6 +30,8 @@ _TO_ESCAPE, _ESCAPED = (re.compile(_MARKS.format(n, n)) for n in "*+")
 TRAINED_ROLE = "assistant"
 #: Tokens after which a tree is written out and the next one begun.
 TREE_TOKENS = 32_768
+#: Conversations whose distinct turns are tokenized in one call.
+ENCODED_AT_ONCE = 1000
 TASK_STRIDE = 1 << 33
 INTERVALS = "array<struct<start: int, end: int>>"
 TREES = (f"tree_id long, ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
@@ -127,7 +129,8 @@ def _grow(tokenizer_json: str, schema: pa.Schema) -> Callable:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        known: dict[str, list[int]] = {}
+        encode = lambda texts: [known[t] for t in texts]
         number = TaskContext.get().partitionId() * TASK_STRIDE
 
         def row(tree: PrefixTree) -> pa.RecordBatch:
@@ -137,11 +140,16 @@ def _grow(tokenizer_json: str, schema: pa.Schema) -> Callable:
 
         tree = PrefixTree(encode)
         for batch in batches:
-            for conv_id, roles, texts in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                tree.add(conv_id, list(zip(roles, texts)))
-                if len(tree.ids) + len(tree.conversations) >= TREE_TOKENS:
-                    yield row(tree)
-                    number, tree = number + 1, PrefixTree(encode)
+            for a in range(0, len(batch), ENCODED_AT_ONCE):
+                rows = list(zip(*(batch.column(k).slice(a, ENCODED_AT_ONCE).to_pylist() for k in range(3))))
+                parts = list({part for _, roles, texts in rows for turn in set(zip(roles, texts)) for part in turn_parts(*turn)})
+                known.clear()
+                known.update(zip(parts, (e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False))))
+                for conv_id, roles, texts in rows:
+                    tree.add(conv_id, list(zip(roles, texts)))
+                    if len(tree.ids) + len(tree.conversations) >= TREE_TOKENS:
+                        yield row(tree)
+                        number, tree = number + 1, PrefixTree(encode)
         if tree.conversations:
             yield row(tree)
     return run
@@ -152,23 +160,27 @@ def _read(tokenizer_json: str) -> Callable:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        decode = lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
         for batch in batches:
             columns = {name: batch.column(k) for k, name in enumerate(batch.schema.names)}
             for k in range(len(batch)):
                 ids = columns["ids"][k].values.to_numpy()
                 loss = columns["loss_mask"][k].values.to_numpy(zero_copy_only=False)
-                nodes, out = columns["nodes"][k].as_py(), []
-                for conversation in columns["conversations"][k].as_py():
-                    seen = nodes[conversation["node"]]["attends_to"]
+                attends_to = [node["attends_to"] for node in columns["nodes"][k].as_py()]
+                conversations = columns["conversations"][k].as_py()
+                coded, sizes = [], []  # of each conversation: all of it, then its trained texts
+                for conversation in conversations:
+                    seen = attends_to[conversation["node"]]
                     own = np.concatenate([ids[x["start"]: x["end"]] for x in seen])
                     trained = np.concatenate([loss[x["start"]: x["end"]] for x in seen])
                     edges = np.flatnonzero(np.diff(np.concatenate(([0], trained.astype(np.int8), [0]))))
-                    texts = [unescape(decode(own[a:b])) for a, b in zip(edges[::2], edges[1::2])]
-                    formatted = decode(own)
+                    coded += [own.tolist(), *(own[a:b].tolist() for a, b in zip(edges[::2], edges[1::2]))]
+                    sizes.append(len(edges) // 2)
+                decoded, out = iter(tokenizer.decode_batch(coded, skip_special_tokens=False)), []
+                for conversation, size in zip(conversations, sizes):
+                    formatted = next(decoded)
                     turns = parse_turns(formatted)
                     out.append((conversation["conv_id"], formatted, [r for r, _ in turns], [t for _, t in turns],
-                                "".join(texts)))
+                                "".join(unescape(next(decoded)) for _ in range(size))))
                 kinds = (pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)],
                                                  ["conv_id", "formatted", "roles", "texts", "loss_text"])
