@@ -52,7 +52,10 @@ def test_live_results(spark, data_root, tmp_path, scale, name):
     assert_same(found, source, sql)
 
 
-def test_log_etl(spark, sf001, tmp_path):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_log_etl(spark, data_root, tmp_path, scale):
+    """In the smaller tables message 0 is of an anonymous device, whose first access is its own alone."""
+    sf001 = os.path.join(data_root, scale)
     lines = pq.read_table(os.path.join(sf001, "log_lines.parquet")).sort_by("msg_id")
     for table in ("members", "areas"):
         pq.write_table(pq.read_table(os.path.join(sf001, f"{table}.parquet")), tmp_path / f"{table}.parquet")
