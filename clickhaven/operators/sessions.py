@@ -122,6 +122,55 @@ def session_context(detail: DataFrame, idle_ms: int = 5000,
         "prev_pageLoadTime", "next_ts", "next_opens_page", "hb_ts")
 
 
+# ---- sessions rebuilt from a border on ---------------------------------------------------
+
+#: Order the two rows that carry a page over a border before every event of the same millisecond.
+_OPENING = (-2**63, -2**63 + 1)
+
+
+def session_borders(ctx: DataFrame, markers: Markers = DEFAULT_MARKERS) -> DataFrame:
+    """Where each user's sessions begin, and what must be known to begin there again.
+
+    ``start`` is the time of the first event, ``b_seq`` its seq, ``relaunch`` false for a user's
+    first event that is no launch, ``page`` the page that the user was still on, and ``last_ts``
+    the time of the last event.  Sessions that begin in the same millisecond are one row.
+    """
+    opening = F.struct(F.col("seq").alias("b_seq"), F.col("eventid").isin(*markers.boundaries).alias("relaunch"),
+                       F.col("pageId").alias("page"))
+    return (ctx.groupBy("guid", F.col("b_ts").alias("start"))
+            .agg(F.min(F.when(F.col("is_boundary"), opening)).alias("b"), F.max("ts").alias("last_ts"))
+            .select("guid", "start", "b.b_seq", "b.relaunch", "b.page", "last_ts"))
+
+
+def restart_points(changed: DataFrame, borders: DataFrame) -> DataFrame:
+    """Per user of ``changed`` the last launch before its first event; sessions before it stay as they are.
+
+    Returns ``guid, since, b_seq, page``.  A user without such a launch starts from nothing:
+    ``since`` is then the lowest number there is, and ``b_seq`` null.
+    """
+    first = changed.groupBy("guid").agg(F.min("timestamp").alias("first_ts"))
+    earlier = F.when(F.col("relaunch") & (F.col("start") < F.col("first_ts")), F.struct("start", "b_seq", "page"))
+    return (first.join(borders, "guid", "left").groupBy("guid").agg(F.max(earlier).alias("b"))
+            .select("guid", F.coalesce("b.start", F.lit(_OPENING[0])).alias("since"), "b.b_seq", "b.page"))
+
+
+def context_since(detail: DataFrame, restarts: DataFrame, markers: Markers = DEFAULT_MARKERS) -> DataFrame:
+    """:func:`session_context` of each user's events from its restart point on.
+
+    ``detail`` holds at least those events.  The page that a user was on at that point is carried
+    in by two rows put before it, a quiet event and a page load, which are taken out again.
+    """
+    kept = detail.join(restarts.select("guid", "since", "b_seq"), "guid").where(
+        "timestamp > since or (timestamp = since and seq >= b_seq)").select(*detail.columns)
+    rows = [F.struct(F.lit(seq).alias("seq"), F.lit(event).alias("eventid"))
+            for seq, event in zip(_OPENING, (markers.quiet[0], markers.pageload))]
+    opening = restarts.where("b_seq is not null").select(
+        "guid", F.col("since").alias("timestamp"), F.create_map(F.lit("pageId"), F.col("page")).alias("properties"),
+        F.inline(F.array(*rows)))
+    ctx = session_context(kept.unionByName(opening, allowMissingColumns=True), markers=markers)
+    return ctx.where(F.col("seq") > _OPENING[1])
+
+
 def split_sessions(ctx: DataFrame) -> DataFrame:
     return ctx.select("seq", "guid", "ts", F.col("eventid").alias("eventId"), "splitSessionId",
                       "sessionId", *DIMENSIONS)

@@ -159,10 +159,15 @@ def write_keyed_delta(df: DataFrame, path: str, version: int) -> None:
     write_version(df, os.path.join(path, "deltas"), version)
 
 
-def _snapshot_and_deltas(spark: SparkSession, path: str, schema: str, upto: int | None) -> DataFrame:
-    """The newest snapshot's rows and those of all later deltas, each with its ``_version``."""
+def _snapshot_and_deltas(spark: SparkSession, path: str, schema: str, upto: int | None,
+                         compacting: bool = False) -> DataFrame:
+    """The newest snapshot's rows and those of all later deltas, each with its ``_version``.
+
+    When ``compacting``, a snapshot of version ``upto`` is left out: a stopped attempt made it, and it is to be replaced.
+    """
     limit = upto if upto is not None else 2 ** 62
-    snapshots = [(v, "snapshots") for v in committed_versions(spark, os.path.join(path, "snapshots")) if v <= limit][-1:]
+    newest = limit - 1 if compacting else limit
+    snapshots = [(v, "snapshots") for v in committed_versions(spark, os.path.join(path, "snapshots")) if v <= newest][-1:]
     oldest = snapshots[0][0] if snapshots else -1
     deltas = [(v, "deltas") for v in committed_versions(spark, os.path.join(path, "deltas")) if oldest < v <= limit]
     union = spark.createDataFrame([], schema).withColumn("_version", F.lit(-1).cast("bigint"))
@@ -172,23 +177,39 @@ def _snapshot_and_deltas(spark: SparkSession, path: str, schema: str, upto: int
     return union
 
 
-def read_newest_groups(spark: SparkSession, path: str, key: str, schema: str, upto: int | None = None) -> DataFrame:
-    """All rows of each key's newest version, for deltas that replace a key's rows as a whole."""
-    union = _snapshot_and_deltas(spark, path, schema, upto)
-    newest = union.groupBy(key).agg(F.max("_version").alias("_version"))
-    return union.join(newest, [key, "_version"], "left_semi").drop("_version")
+def read_restarted(spark: SparkSession, path: str, restarts_path: str, key: str, schema: str,
+                   upto: int | None = None, compacting: bool = False) -> DataFrame:
+    """The rows that still hold in a table whose deltas replace a key's rows from some point on.
 
+    A row lies at its column ``start``.  The restarts, one for each key and delta, say in ``since``
+    from where on the delta replaces the key's earlier rows.
+    """
+    rows = _snapshot_and_deltas(spark, path, schema, upto, compacting)
+    key_type = rows.schema[key].dataType.simpleString()
+    # A key has at most one restart for each delta since the last snapshot.
+    later = _snapshot_and_deltas(spark, restarts_path, f"{key} {key_type}, since BIGINT", upto, compacting).groupBy(key).agg(
+        F.collect_list(F.struct("_version", "since")).alias("_restarts"))
+    replaced = F.exists("_restarts", lambda r: (r["_version"] > F.col("_version")) & (r["since"] <= F.col("start")))
+    return rows.join(later, key, "left").where(~F.coalesce(replaced, F.lit(False))).drop("_version", "_restarts")
 
-def compact_groups(spark: SparkSession, path: str, key: str, schema: str, version: int) -> None:
-    """Fold the deltas up to ``version`` into a new snapshot (idempotent for a version)."""
-    write_version(read_newest_groups(spark, path, key, schema, upto=version), os.path.join(path, "snapshots"), version)
+
+def compact_restarted(spark: SparkSession, tables: dict[str, str], restarts_path: str, key: str, version: int) -> None:
+    """Fold the deltas up to ``version`` of all tables (path to schema) that share restarts into new snapshots.
+
+    The restarts go last, so a job that stops between two tables still finds what it needs.
+    """
+    for path, schema in tables.items():
+        rows = read_restarted(spark, path, restarts_path, key, schema, version, compacting=True)
+        write_version(rows, os.path.join(path, "snapshots"), version)
+    nothing = rows.select(key, F.lit(0).cast("bigint").alias("since")).limit(0)
+    write_version(nothing, os.path.join(restarts_path, "snapshots"), version)
 
 
 def read_keyed_state(spark: SparkSession, path: str, keys: list[str], schema: str,
-                     upto: int | None = None) -> DataFrame:
+                     upto: int | None = None, compacting: bool = False) -> DataFrame:
     """Keyed state as of version ``upto``: the newest snapshot plus the later deltas, the
     newest delta winning per key."""
-    union = _snapshot_and_deltas(spark, path, schema, upto)
+    union = _snapshot_and_deltas(spark, path, schema, upto, compacting)
     values = [c for c in union.columns if c not in keys and c != "_version"]
     latest = union.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_version")).alias("_s"))
     return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
@@ -196,4 +217,4 @@ def read_keyed_state(spark: SparkSession, path: str, keys: list[str], schema: st
 
 def compact_keyed_state(spark: SparkSession, path: str, keys: list[str], schema: str, version: int) -> None:
     """Fold the deltas up to ``version`` into a new snapshot (idempotent for a version)."""
-    write_version(read_keyed_state(spark, path, keys, schema, upto=version), os.path.join(path, "snapshots"), version)
+    write_version(read_keyed_state(spark, path, keys, schema, version, compacting=True), os.path.join(path, "snapshots"), version)

@@ -31,8 +31,10 @@ ORDER_REPORT_DDL = ("grouping STRING, window_start TIMESTAMP_NTZ, window_end TIM
 TRAFFIC_REPORT_DDL = ("grouping STRING, releaseChannel STRING, isNew INT, deviceType STRING, province STRING, city STRING, "
                       "region STRING, pageId STRING, uv BIGINT, pv BIGINT, timeLong BIGINT, sessionCnt BIGINT")
 SESSION_DDL = ("guid BIGINT, splitSessionId STRING, province STRING, city STRING, region STRING, deviceType STRING, "
-               "isNew INT, releaseChannel STRING, sessionTimeLong BIGINT, sessionPv BIGINT")
-VISIT_DDL = "guid BIGINT, splitSessionId STRING, pageId STRING, pageLoadTime BIGINT, pageTimeLong BIGINT"
+               "isNew INT, releaseChannel STRING, sessionTimeLong BIGINT, sessionPv BIGINT, start BIGINT")
+VISIT_DDL = "guid BIGINT, splitSessionId STRING, pageId STRING, pageLoadTime BIGINT, pageTimeLong BIGINT, start BIGINT"
+BORDER_DDL = "guid BIGINT, start BIGINT, b_seq BIGINT, relaunch BOOLEAN, page STRING, last_ts BIGINT"
+DAY_MS = 86_400_000
 VIEW_DDL = "uid BIGINT, actTime BIGINT, pid STRING, name STRING, description STRING"
 FIRST_SEEN_DDL = "msg_id BIGINT, timestamp BIGINT"
 LIVE_DETAIL_COLUMNS = [
@@ -105,33 +107,48 @@ def live_traffic_reports(spark: SparkSession, data_dir: str, max_files_per_trigg
                          compact_every: int = 8) -> DataFrame:
     """The session report and the page report, kept current while detail events arrive.
 
-    An event that comes late can move the borders of its user's sessions, so a batch makes the
-    sessions and page visits of its users anew from all their landed events; those of other
-    users stay.  The reports and the three lists of top pages are written after every batch.
+    An event changes only its user's sessions since the last launch before it, however late it
+    comes.  So a batch reads its users' landed events from there on, and only the days that those
+    sessions lie in; all earlier sessions and page visits stay.  The reports and the three lists
+    of top pages are written after every batch.
     """
     root = job_dir(spark, "live_traffic_reports", data_dir)
-    landed, session_table, visit_table, report_table = (
-        os.path.join(root, name) for name in ("events", "sessions", "visits", "report"))
+    landed, session_table, visit_table, border_table, restart_table, report_table = (
+        os.path.join(root, name) for name in ("events", "sessions", "visits", "borders", "restarts", "report"))
+    tables = {session_table: SESSION_DDL, visit_table: VISIT_DDL, border_table: BORDER_DDL}
     columns = ["seq", "guid", "sessionid", "eventid", "timestamp", "properties", "province", "city", "region", "devicetype",
                "isNew", "releasechannel"]
     page_only = F.when(F.col("properties")["pageId"].isNotNull(), F.create_map(F.lit("pageId"), F.col("properties")["pageId"]))
-    detail = table_stream(spark, data_dir, "detail_log", max_files_per_trigger).where("guid is not null").select(
-        *columns).withColumn("properties", page_only)
+    day_of = lambda millis: F.floor(F.col(millis) / DAY_MS)
+    detail = table_stream(spark, data_dir, "detail_log", max_files_per_trigger).where(
+        "guid is not null and timestamp is not null").select(*columns).withColumn("properties", page_only)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        sinks.write_version(batch, landed, batch_id)
-        read = lambda versions: session.read.schema(detail.schema).parquet(*(sinks.version_path(landed, v) for v in versions))
-        users = read([batch_id]).select("guid").distinct()
-        history = read([v for v in sinks.committed_versions(session, landed) if v <= batch_id])
-        context = materialize(sessions.session_context(history.join(users, "guid", "left_semi")))
-        for table, ddl, rows in ((session_table, SESSION_DDL, traffic.session_summary(context)),
-                                 (visit_table, VISIT_DDL, traffic.page_visits(context))):
-            sinks.write_keyed_delta(rows, table, batch_id)
-            if batch_id % compact_every == compact_every - 1:
-                sinks.compact_groups(session, table, "guid", ddl, batch_id)
-        by_session = traffic.traffic_multidim(sinks.read_newest_groups(session, session_table, "guid", SESSION_DDL, batch_id))
-        pages = materialize(traffic.page_stats(sinks.read_newest_groups(session, visit_table, "guid", VISIT_DDL, batch_id)))
+        read = lambda table, upto: sinks.read_restarted(session, table, restart_table, "guid", tables[table], upto)
+        rows = batch.withColumn("day", day_of("timestamp")).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        sinks.replace_days(rows, landed, ("day", "batch"))
+        events = session.read.schema(rows.schema).parquet(landed).where(F.col("batch") <= batch_id)
+        new = events.where(F.col("batch") == batch_id)
+
+        borders = read(border_table, batch_id - 1)
+        restarts = materialize(sessions.restart_points(new, borders))
+        reopened = borders.join(restarts.select("guid", "since"), "guid").where("start >= since").select(
+            F.explode(F.sequence(day_of("start"), day_of("last_ts"))).alias("day"))
+        days = [r.day for r in new.select("day").union(reopened).distinct().collect()]
+        context = materialize(sessions.context_since(events.where(F.col("day").isin(days)).select(*columns), restarts))
+
+        start = F.substring_index("splitSessionId", ":", -1).cast("bigint").alias("start")
+        for table, changed in ((session_table, traffic.session_summary(context).select("*", start)),
+                               (visit_table, traffic.page_visits(context).select("*", start)),
+                               (border_table, sessions.session_borders(context)),
+                               (restart_table, restarts.select("guid", "since"))):
+            sinks.write_keyed_delta(changed, table, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            sinks.compact_restarted(session, tables, restart_table, "guid", batch_id)
+
+        by_session = traffic.traffic_multidim(read(session_table, batch_id))
+        pages = materialize(traffic.page_stats(read(visit_table, batch_id)))
         by_page = pages.select(F.lit("page").alias("grouping"), "pageId", F.col("pageUv").alias("uv"),
                                F.col("pagePv").alias("pv"), F.col("pageTimeLong").alias("timeLong"), "sessionCnt")
         sinks.write_version(by_session.unionByName(by_page, allowMissingColumns=True), report_table, batch_id)
