@@ -69,6 +69,27 @@ def _pieces(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
+def _cut(texts: list[str]) -> tuple[list[str], np.ndarray]:
+    """Long texts in parts, and the number of the text that each part is from.
+
+    A part ends at white space, which is a boundary anyway, so no feature is lost.  Only where
+    a hundredth of its length has none, as in a script without spaces, is the cut itself one.
+    """
+    parts, owner = [], []
+    for k, text in enumerate(texts):
+        start = 0
+        while len(text) - start > CHARS_AT_ONCE:
+            end = start + CHARS_AT_ONCE
+            tail = text[end - CHARS_AT_ONCE // 100: end]
+            end -= next((n for n, c in enumerate(reversed(tail)) if c.isspace()), 0)
+            parts.append(text[start: end])
+            owner.append(k)
+            start = end
+        parts.append(text[start:] if start else text)
+        owner.append(k)
+    return parts, np.array(owner, np.int64)
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from the columns text and lang; rows with a null in either teach nothing.
 
@@ -93,8 +114,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = texts[languages == language].tolist()
             total = totals.setdefault(language, np.zeros(BUCKETS + 1, np.int64))
             total[BUCKETS] += len(own)
-            for a, b in _pieces(own):
-                total[:BUCKETS] += np.bincount(features(own[a:b])[0], minlength=BUCKETS)
+            parts, _ = _cut(own)
+            for a, b in _pieces(parts):
+                total[:BUCKETS] += np.bincount(features(parts[a:b])[0], minlength=BUCKETS)
     for language, total in totals.items():
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
@@ -137,18 +159,24 @@ def _predict(shared, with_fit: bool) -> Callable:
         for batch in batches:
             texts = [t or "" for t in batch.column(0).to_pylist()]
             names, scores, fits = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
-            for a, b in _pieces(texts) if model.languages else ():
-                buckets, text = features(texts[a:b])
-                if not len(text):
+            parts, owner = _cut(texts)
+            sums, seen = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts), np.int64)
+            for a, b in _pieces(parts) if model.languages else ():
+                buckets, part = features(parts[a:b])
+                if not len(part):
                     continue
-                first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
-                total = np.stack([np.add.reduceat(model.log_probability[:, k][buckets], first, dtype=np.float64)
-                                  for k in range(len(model.languages))], axis=1) + model.log_prior
+                first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+                of = owner[a + part[first]]
+                np.add.at(seen, of, np.diff(first, append=len(part)))
+                np.add.at(sums, of, np.stack([np.add.reduceat(model.log_probability[:, k][buckets], first, dtype=np.float64)
+                                              for k in range(len(model.languages))], axis=1))
+            known = np.flatnonzero(seen)
+            if len(known):
+                total = sums[known] + model.log_prior
                 best = total.argmax(1)
                 share = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
-                if with_fit:
-                    fits[a + text[first]] = (total.max(1) - model.log_prior[best]) / np.diff(first, append=len(text))
-                for k, language, score in zip((a + text[first]).tolist(), best.tolist(), share.tolist()):
+                fits[known] = (total.max(1) - model.log_prior[best]) / seen[known]
+                for k, language, score in zip(known.tolist(), best.tolist(), share.tolist()):
                     names[k], scores[k] = model.languages[language], score
             columns = [*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores), pa.array(fits, from_pandas=True)]
             names = [*batch.schema.names[1:], "lang_pred", "score", "fit"]

@@ -117,8 +117,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFra
     Words are lower-cased in A-Z only.  Texts of fewer than ``shingle`` words are one shingle;
     null texts and those without words have fingerprint zero and are linked like any others.
     component_id is the smallest doc_id reachable over links of at most ``most`` differing
-    bits.  Rows that repeat an id are kept; a null id is never the smallest unless no other is
-    there.  Other columns are ignored.
+    bits.  Rows that repeat an id are kept.  Rows without an id link like any others, and
+    component_id is null only where no row of the component has one.  Other columns are ignored.
     """
     if not 1 <= most <= 14:
         raise ValueError("the distance must be 1 to 14 bits")
@@ -129,22 +129,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFra
     edges = np.linspace(0, BITS, most + 3).astype(int)
     blocks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
     masks = [int(np.uint64(a | b).astype(np.int64)) for a, b in combinations(blocks, 2)]
-    keyed = distinct.where("first_id is not null").select(
-        "fingerprint", "first_id", F.posexplode(F.array(*map(F.lit, masks))).alias("table", "mask")).select(
-        "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint", "first_id")
+    keyed = distinct.select("fingerprint", F.posexplode(F.array(*map(F.lit, masks))).alias("table", "mask")).select(
+        "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
     # A large group is cut into parts, and every two parts meet in a task of their own.
     large = keyed.groupBy("table", "key").count().where(F.col("count") > LARGEST).select(
         "table", "key", F.ceil(F.col("count") / LARGEST).cast("int").alias("parts"))
     dealt = keyed.join(large, ["table", "key"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
     dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "table", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        "fingerprint", "first_id")
+        "table", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint")
     group = ["table", "key", "low", "high"]
     links = dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(_link(most), "a long, b long")
-    found = connected_components(links)
-    classes = distinct.join(found, distinct.first_id == found.node, "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
+    linked = materialize(connected_components(links).withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"))
+    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
+    named = linked.join(least, "component").select("fingerprint", "least_id")
+    classes = distinct.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -158,14 +158,15 @@ def _fingerprints(shingle: int) -> Callable:
 
 
 def _link(most: int) -> Callable:
-    def linked(prints: np.ndarray, ids: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
+    def linked(prints: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
         links = []
         a = 0
         while a < len(edges) - 1:  # whole groups, as many as fit a block
             b = max(a + 1, int(np.searchsorted(edges, edges[a] + BLOCK, "right")) - 1)
             own = slice(edges[a], edges[b])
             if edges[b] - edges[a] > 1:
-                links += [(ids[own][x], ids[own][y]) for x, y in spanning_links(close_pairs(prints[own], most))]
+                names = prints[own].view(np.int64)
+                links += [(names[x], names[y]) for x, y in spanning_links(close_pairs(prints[own], most))]
             a = b
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
@@ -180,8 +181,8 @@ def _link(most: int) -> Callable:
                 change |= c[1:] != c[:-1]
             edges = np.concatenate(([0], np.flatnonzero(change) + 1))
             # The last group may go on in the next batch.
-            yield linked(columns[4].view(np.uint64), columns[5], edges)
+            yield linked(columns[4].view(np.uint64), edges)
             held = [c[edges[-1]:] for c in columns]
         if held is not None:
-            yield linked(held[4].view(np.uint64), held[5], np.array([0, len(held[0])]))
+            yield linked(held[4].view(np.uint64), np.array([0, len(held[0])]))
     return run

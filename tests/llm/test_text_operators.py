@@ -182,6 +182,26 @@ def test_large_groups_are_split_without_loss(spark, monkeypatch):
     assert {r.component_id for r in simhash.near_duplicates(spark.createDataFrame(rows, DOCS), most=14).collect()} == {0}
 
 
+def test_near_duplicates_without_ids(spark):
+    """Rows without an id link like others: one near copy of a row with an id, and two of each other."""
+    texts = [" ".join(f"w{k}x{n}" for n in range(400)) for k in (2, 3)]
+    assert all(0 < (simhash.fingerprint(t, 4) ^ simhash.fingerprint(t + " end", 4)).bit_count() <= 4 for t in texts)
+    rows = [(5, texts[0]), (None, texts[0] + " end"), (None, texts[1]), (None, texts[1] + " end")]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 5), (5, 5)]
+
+
+def test_long_texts_are_cut_at_spaces(monkeypatch):
+    text = "Ein Satz, dann noch einer: \u03a3\u03a3 \u0130x. " * 60
+    whole = np.sort(language_id.features([text, "ab"])[0])
+    monkeypatch.setattr(language_id, "CHARS_AT_ONCE", 1500)
+    parts, owner = language_id._cut([text, "ab", ""])
+    assert "".join(parts[:-2]) == text and owner.tolist() == [0] * (len(parts) - 2) + [1, 2] and len(parts) > 3
+    assert (np.sort(language_id.features(parts)[0]) == whole).all()
+    unbroken, _ = language_id._cut(["x" * 4000])
+    assert list(map(len, unbroken)) == [1500, 1500, 1000]
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in
