@@ -7,4 +7,4 @@ operator is a plain DataFrame-to-DataFrame function; jobs that read the stored
 tables live in :mod:`clickhaven.plans`, streaming jobs in :mod:`clickhaven.streaming`.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -2,35 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from functools import reduce
+from operator import and_
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from clickhaven.sources import sinks
 
-def replaced_rows(rows: DataFrame, keys: list[str], rank: Column, value: Column) -> DataFrame:
+
+def beside_stored(rows: DataFrame, path: str, keys: list[str], schema, batch_id: int) -> DataFrame:
+    """The rows of a batch with ``old``: what earlier batches stored under their keys, or null."""
+    stored = sinks.read_keyed_state(rows.sparkSession, path, keys, schema, upto=batch_id - 1)
+    stored = stored.select(*(F.col(k).alias(f"_{k}") for k in keys),
+                           F.struct(*(c for c in stored.columns if c not in keys)).alias("old"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    return rows.join(stored, same, "left").drop(*(f"_{k}" for k in keys))
+
+
+def store(rows: DataFrame, path: str, keys: list[str], schema, batch_id: int, compact_every: int = 8) -> DataFrame:
+    """Stores a batch's new values and returns its rows from there; columns outside ``schema`` are not part of the state."""
+    sinks.write_keyed_delta(rows, path, batch_id)
+    if batch_id % compact_every == compact_every - 1:
+        sinks.compact_keyed_state(rows.sparkSession, path, keys, schema, batch_id)
+    return rows.sparkSession.read.schema(rows.schema).parquet(sinks.version_path(os.path.join(path, "deltas"), batch_id))
+
+
+def replaced_rows(batch: DataFrame, keys: list[str], path: str, batch_id: int) -> DataFrame:
     """Columns value and sign: what a key's present value replaces (-1) and the new one (+1).
 
-    A key's value is that of the row with the greatest ``rank``, a long, whenever it arrives; a null
-    value means that the key has none.  Rows of one key and rank are copies.  The sum of ``sign``
-    over all rows so far is therefore the table of present values, however rows are ordered,
-    repeated or cut into batches.  The state store holds one value for each key, so a batch costs
-    what its own keys cost.
+    ``batch`` has the keys, ``rank`` and ``value``.  A key's value is that of the row with the greatest
+    rank, a long, whenever it arrives; a null value means that the key has none.  Rows of one key and
+    rank are copies.  The sum of ``sign`` over all batches so far is therefore the table of present
+    values, however rows are ordered, repeated or cut into batches.  Present values are stored below
+    ``path`` by batch, so a repeated batch meets the same old values.
     """
-    return rows.select(*keys, rank.cast("long").alias("_rank"), value.alias("_value")).groupBy(*keys).applyInPandasWithState(
-        _replace, "value STRING, sign INT", "rank BIGINT, value STRING", "append", GroupStateTimeout.NoTimeout)
-
-
-def _replace(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rank, before = state.get if state.exists else (None, None)
-    value = before
-    for frame in frames:
-        at = frame["_rank"].to_numpy().argmax()
-        if rank is None or frame["_rank"].iloc[at] > rank:
-            rank, value = int(frame["_rank"].iloc[at]), frame["_value"].iloc[at]
-    state.update((rank, value))
-    if value != before:
-        changed = [(v, sign) for v, sign in ((before, -1), (value, 1)) if v is not None]
-        yield pd.DataFrame(changed, columns=["value", "sign"])
+    latest = batch.groupBy(*keys).agg(F.max_by(F.struct("rank", "value"), "rank").alias("new")).select(*keys, "new.*")
+    found = beside_stored(latest, path, keys, latest.schema, batch_id).where("old is null or rank > old.rank")
+    changed = store(found.select(*latest.columns, F.col("old.value").alias("before")), path, keys, latest.schema, batch_id)
+
+    def signed(value: str, sign: int) -> Column:
+        return F.struct(F.col(value).alias("value"), F.lit(sign).alias("sign"))
+    return changed.where(~F.col("before").eqNullSafe(F.col("value"))).select(
+        F.inline(F.array(signed("before", -1), signed("value", 1)))).where("value is not null")

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickhaven.operators import actions
 from clickhaven.plans.actions import CUMULATE_UV_SQL, TOP_USERS_PER_CHANNEL_SQL
@@ -17,12 +14,13 @@ from clickhaven.session import job_dir, materialize
 from clickhaven.sources import sinks
 from clickhaven.sources.actions import parse_actions
 from clickhaven.sources.changelog import STATE_OPS
-from clickhaven.streaming.replaced import replaced_rows
-from clickhaven.streaming.runner import foreach_batch, run_available_now, stream_table, table_stream
+from clickhaven.streaming.replaced import beside_stored, replaced_rows, store
+from clickhaven.streaming.runner import foreach_batch, table_stream
 
 GROUPS = ["grouping", "order_date", "pay_type", "product_category_id"]
 ORDER_TOTALS_DDL = ("grouping STRING, order_date DATE, pay_type INT, product_category_id INT, n_rows BIGINT, order_cnt BIGINT, "
                     "n_amounts BIGINT, amount BIGINT")
+LINES_DDL = "product_category_id INT, order_id BIGINT, lines BIGINT"
 TOP_USERS_DDL = "channel STRING, guid BIGINT, sum_actiontime BIGINT, rn INT"
 LIST_CHANGES_DDL = "change STRING, channel STRING, guid BIGINT, sum_actiontime BIGINT, rn INT, batch BIGINT"
 
@@ -38,46 +36,45 @@ def live_order_totals(spark: SparkSession, data_dir: str, max_files_per_trigger:
     """Count and value of current orders per day, payment type and category, while orders change.
 
     An update takes the order's old values out of the totals and adds the new ones; a delete only
-    takes out.  Old values come from the state store, so no batch reads earlier orders again.  A
-    category counts orders, not lines: a second state holds the number of lines that each order
-    has in it.  The totals are written after every batch with changes.
+    takes out.  Old values come from a stored table of current orders and lines, which each batch
+    joins with its own changes.  A category counts orders, not lines: a second table holds the number
+    of lines that each order has in it.  The totals are written after every batch with changes.
     """
     root = job_dir(spark, "live_order_totals", data_dir)
-    by_order, by_category, lines_path = (os.path.join(root, x) for x in ("orders", "categories", "lines"))
+    by_order, by_category, orders_path, lines_path, counts_path = (
+        os.path.join(root, x) for x in ("orders", "categories", "current_orders", "current_lines", "lines_of_orders"))
 
     def current(table: str, *values: Column) -> DataFrame:
         changes = table_stream(spark, data_dir, table, max_files_per_trigger).where(F.col("op").isin(*STATE_OPS))
-        return replaced_rows(changes, ["id"], F.col("seq"), F.when(F.col("op") != "-D", F.to_json(F.struct(*values))))
-
-    orders = current("order_changes", F.to_date("create_time").alias("order_date"), "pay_type",
-                     millionths(F.col("amount")).alias("amount"))
+        return changes.select("id", F.col("seq").alias("rank"), F.when(F.col("op") != "-D", F.struct(*values)).alias("value"))
 
     def add_orders(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("sign", F.from_json("value", "order_date DATE, pay_type INT, amount BIGINT").alias("o")).select(
-            "sign", "o.*")
+        rows = replaced_rows(batch, ["id"], orders_path, batch_id).select("sign", "value.*")
         signed = rows.select(
             "order_date", "pay_type", F.col("sign").alias("n_rows"), F.col("sign").alias("order_cnt"),
             F.when(F.col("amount").isNotNull(), F.col("sign")).alias("n_amounts"), (F.col("sign") * F.col("amount")).alias("amount"))
         _add(signed.drop("pay_type").withColumn("grouping", F.lit("day")).unionByName(
             signed.drop("order_date").withColumn("grouping", F.lit("pay_type")), allowMissingColumns=True), by_order, batch_id)
 
-    foreach_batch(orders, add_orders, os.path.join(by_order, "_checkpoint"))
-
-    # Lines taken back and added are a stream of their own, which the second state reads.
-    lines = current("order_item_changes", F.col("order_id"), F.col("product_category_id"),
-                    millionths(F.col("quantity") * F.col("price")).alias("amount"))
-    run_available_now(lines.writeStream.format("parquet").option("checkpointLocation", os.path.join(lines_path, "_checkpoint")),
-                      sinks.made_folder(spark, os.path.join(lines_path, "changes")))
-    changed = stream_table(spark, os.path.join(lines_path, "changes"), lines.schema, max_files_per_trigger).select(
-        "sign", F.from_json("value", "order_id BIGINT, product_category_id INT, amount BIGINT").alias("line"))
-    counted = changed.select(
-        "line.product_category_id", "line.order_id", "sign", F.coalesce(F.col("sign") * F.col("line.amount"), F.lit(0)).alias("amount"),
-        F.when(F.col("line.amount").isNull(), 0).otherwise(F.col("sign")).alias("n_amounts")).groupBy(
-        "product_category_id", "order_id").applyInPandasWithState(
-        _orders_with_lines, "product_category_id INT, n_rows BIGINT, order_cnt BIGINT, n_amounts BIGINT, amount BIGINT",
-        "lines BIGINT", "append", GroupStateTimeout.NoTimeout)
-    foreach_batch(counted, lambda batch, n: _add(batch.withColumn("grouping", F.lit("category")), by_category, n),
-                  os.path.join(by_category, "_checkpoint"))
+    def add_lines(batch: DataFrame, batch_id: int) -> None:
+        rows = replaced_rows(batch, ["id"], lines_path, batch_id).select("sign", "value.*")
+        keys = ["product_category_id", "order_id"]
+        moved = rows.groupBy(*keys).agg(
+            F.sum("sign").alias("n_rows"), F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))).alias("n_amounts"),
+            F.sum(F.col("sign") * F.col("amount")).alias("amount"))
+        before = F.coalesce("old.lines", F.lit(0))
+        counted = store(beside_stored(moved, counts_path, keys, LINES_DDL, batch_id).select(
+            *keys, (before + F.col("n_rows")).alias("lines"), before.alias("before"), "n_rows", "n_amounts", "amount"),
+            counts_path, keys, LINES_DDL, batch_id)
+        orders = F.when(F.col("order_id").isNotNull(), (F.col("lines") > 0).cast("int") - (F.col("before") > 0).cast("int"))
+        _add(counted.select(F.lit("category").alias("grouping"), "product_category_id", "n_rows", orders.alias("order_cnt"),
+                            "n_amounts", "amount"), by_category, batch_id)
+
+    foreach_batch(current("order_changes", F.to_date("create_time").alias("order_date"), "pay_type",
+                          millionths(F.col("amount")).alias("amount")), add_orders, os.path.join(by_order, "_checkpoint"))
+    foreach_batch(current("order_item_changes", F.col("order_id"), F.col("product_category_id"),
+                          millionths(F.col("quantity") * F.col("price")).alias("amount")),
+                  add_lines, os.path.join(by_category, "_checkpoint"))
 
     found = sinks.read_latest(spark, by_order, ORDER_TOTALS_DDL).unionByName(
         sinks.read_latest(spark, by_category, ORDER_TOTALS_DDL))
@@ -93,18 +90,6 @@ def _add(signed: DataFrame, path: str, batch_id: int) -> None:
     sinks.write_version(sums.where("n_rows > 0"), path, batch_id)
 
 
-def _orders_with_lines(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What one order's changed lines do to the totals of a category."""
-    category, order = key
-    before = state.get[0] if state.exists else 0
-    lines, amounts, amount = (sum(int(x) for x in column) for column in zip(
-        *((frame["sign"].sum(), frame["n_amounts"].sum(), frame["amount"].sum()) for frame in frames)))
-    state.update((before + lines,))
-    orders = 0 if order is None or pd.isna(order) else int(before + lines > 0) - int(before > 0)
-    yield pd.DataFrame({"product_category_id": pd.array([None if pd.isna(category) else int(category)], "Int32"),
-                        "n_rows": [lines], "order_cnt": [orders], "n_amounts": [amounts], "amount": [amount]})
-
-
 # ---- users with the largest durations ----------------------------------------------------
 
 def live_top_users(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, n: int = 5,
@@ -175,26 +160,27 @@ def live_daily_visitors(spark: SparkSession, data_dir: str, max_files_per_trigge
                         step_ms: int = 2_000, size_ms: int = 86_400_000) -> DataFrame:
     """Distinct visitors per channel since the start of each period, in steps, corrected by late actions.
 
-    The state store holds the first step of each user in each period and channel.  An earlier action
+    A stored table holds the first step of each user in each period and channel.  An earlier action
     moves that user's step, which changes all counts from there to the old step.  Each batch stores
     its changes of steps by period and rebuilds the report of the periods that it touches from them;
     the report holds a row for each stretch of steps with the same count.
     """
     root = job_dir(spark, "live_daily_visitors", data_dir)
-    moves_path, report_path = os.path.join(root, "moves"), os.path.join(root, "report")
+    steps_path, moves_path, report_path = (os.path.join(root, x) for x in ("steps", "moves", "report"))
     moves_ddl = "period BIGINT, channel STRING, k BIGINT, new_uv BIGINT, users BIGINT, batch BIGINT"
     report_ddl = "period BIGINT, channel STRING, k BIGINT, k_last BIGINT, uv BIGINT"
     steps = actions.action_steps(
         parse_actions(table_stream(spark, data_dir, "action_lines", max_files_per_trigger)), step_ms, size_ms)
     # The first step is the one of greatest rank when ranks fall with time.
-    moves = replaced_rows(steps, ["period", "channel", "guid"], -F.col("k"), F.to_json(F.struct(
-        "period", "channel", "k", F.col("guid").isNotNull().cast("int").alias("counts"))))
+    keys = ["period", "channel", "guid"]
+    ranked = steps.select(*keys, (-F.col("k")).cast("long").alias("rank"), F.struct(
+        "period", "channel", "k", F.col("guid").isNotNull().cast("int").alias("counts")).alias("value"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.select("sign", F.from_json("value", "period BIGINT, channel STRING, k BIGINT, counts INT").alias("v"))
-        moved = rows.groupBy("v.period", "v.channel", "v.k").agg(
-            F.sum(F.col("sign") * F.col("v.counts")).alias("new_uv"), F.sum("sign").alias("users"))
+        rows = replaced_rows(batch, keys, steps_path, batch_id).select("sign", "value.*")
+        moved = rows.groupBy("period", "channel", "k").agg(
+            F.sum(F.col("sign") * F.col("counts")).alias("new_uv"), F.sum("sign").alias("users"))
         sinks.replace_days(moved.withColumn("batch", F.lit(batch_id).cast("long")), moves_path, ("period", "batch"))
         stored = sinks.read_stored(session, moves_path, moves_ddl).where(F.col("batch") <= batch_id)
         touched = [r.period for r in stored.where(F.col("batch") == batch_id).select("period").distinct().collect()]
@@ -203,7 +189,7 @@ def live_daily_visitors(spark: SparkSession, data_dir: str, max_files_per_trigge
                 F.sum("new_uv").alias("new_uv"), F.sum("users").alias("users")).where("users > 0").drop("users")
             sinks.replace_days(actions.uv_stretches(present, size_ms // step_ms), report_path, ("period",))
 
-    foreach_batch(moves, update, os.path.join(root, "_checkpoint"))
+    foreach_batch(ranked, update, os.path.join(root, "_checkpoint"))
     return actions.uv_by_step(sinks.read_stored(spark, report_path, report_ddl), step_ms, size_ms)
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -100,3 +101,20 @@ def test_daily_visitors(spark, data_root, tmp_path):
         land(rows, str(tmp_path / "action_lines.parquet"), numbers, repeated=True)
         found = totals.live_daily_visitors(spark, str(tmp_path), max_files_per_trigger=1)
     assert_same_large(found, source, totals.LIVE_DAILY_VISITORS_SQL)
+
+
+def test_totals_keep_pace_with_many_orders(spark, tmp_path):
+    """Hundreds of thousands of orders, half of them updated later, take seconds, not minutes."""
+    n = 200_000
+    orders = spark.range(n).selectExpr("id AS seq", "'+I' AS op", "id", "1.5D AS amount", "1 AS pay_type",
+                                       "TIMESTAMP_NTZ'2026-03-02 10:00:00' AS create_time")
+    updates = orders.where("id % 2 = 0").selectExpr(f"seq + {n} AS seq", "'+U' AS op", "id", "2.5D AS amount", "2 AS pay_type", "create_time")
+    lines = spark.range(n).selectExpr("id AS seq", "'+I' AS op", "id", "id AS order_id", "7 AS product_category_id",
+                                      "2 AS quantity", "0.5D AS price")
+    orders.union(updates).write.parquet(str(tmp_path / "order_changes.parquet"))
+    lines.write.parquet(str(tmp_path / "order_item_changes.parquet"))
+    start = time.monotonic()
+    found = {(r.grouping, r.pay_type): (r.order_cnt, r.order_amt) for r in totals.live_order_totals(spark, str(tmp_path)).collect()}
+    assert time.monotonic() - start < 60
+    assert found == {("day", None): (n, 2.0 * n), ("pay_type", 1): (n // 2, 0.75 * n), ("pay_type", 2): (n // 2, 1.25 * n),
+                     ("category", None): (n, 1.0 * n)}
