@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from clickhaven.session import materialize
 from clickhaven.plans import orders, publish
 from clickhaven.plans.common import detail
 from clickhaven.sources import sinks
@@ -50,3 +51,13 @@ def test_detail_json_parses_back(spark, sf001):
                      source.withColumn("properties", F.to_json("properties")))
     sample = json.loads(messages.first().value)
     assert "properties" in sample and "seq" in sample
+
+
+def test_stored_rows_are_compressed_well(spark, tmp_path):
+    """Days of messages and stored steps take less room than with the default compression."""
+    rows = spark.range(20_000).selectExpr("to_json(struct(id, 'pageload' AS eventid, id % 7 AS page)) AS value", "'2026-03-02' AS dw_date")
+    rows.coalesce(1).write.parquet(str(tmp_path / "plain"))
+    sinks.replace_days(rows.coalesce(1), str(tmp_path / "days"))
+    materialize(rows.coalesce(1), str(tmp_path / "step"))
+    plain, days, step = (sum(f.stat().st_size for f in (tmp_path / x).rglob("*.parquet")) for x in ("plain", "days", "step"))
+    assert days < 0.8 * plain and step < 0.8 * plain
