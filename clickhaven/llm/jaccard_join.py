@@ -11,9 +11,12 @@ band of a set; one near the lower end of its band also sends signatures of the b
 2. Classes that share too few signatures with others are out: most texts, and those that only
    have a passage in common.
 3. The others meet by signature.  A task compares parities of their sets, which never
-   underestimate similarity, and proposes for each class an earlier one that may be similar.
+   underestimate similarity, and proposes the pairs that may be similar.
 4. Proposed pairs are compared by their whole sets, and links joined into groups.
-5. Classes that met without ending up in one group are all compared, so that no link is lost.
+
+Most similar classes also share one of their few smallest signatures.  So these alone go through
+the last two steps first, with one earlier class proposed for each.  All steps then follow for
+the signatures that different groups share, and all pairs between groups, so that no link is lost.
 
 64-bit hashes stand for shingles, signatures and sets.
 """
@@ -38,6 +41,10 @@ PARITY_WORDS = 4
 BLOCK, LARGEST = 128, 2048
 #: Times a signature occurs in one batch before it counts as shared without being looked up.
 FREQUENT = 32
+#: Signatures by which a class first looks for one similar class.
+FIRST = 8
+#: Rows of one signature that wait for a second group.
+HELD = 1 << 20
 #: Classes a task remembers having sent.
 REMEMBERED = 1 << 20
 NO_ID = -(2**63)
@@ -136,11 +143,11 @@ def similar_texts(docs: DataFrame, shingle: int = 5) -> DataFrame:
     sets = materialize(described.where("size > 0").groupBy("set_id").agg(
         F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("text_id"), F.min("doc_id").alias("first_id"),
         F.first("size").alias("size"), F.max("parity").alias("parity")))
-    rows = _meetings(described, sets)
-
-    links = materialize(_verified(_proposed(rows.withColumn("group", F.col("set_id")), False), sets, texts, shingle))
+    first = described.select("set_id", F.explode(F.slice(F.array_sort(F.concat("keys", "known")), 1, FIRST)).alias("key"))
+    near = _proposed(_dealt(materialize(first.distinct().join(sets, "set_id").withColumn("group", F.col("set_id")))), False)
+    links = materialize(_verified(near.groupBy("b").agg(F.min("a").alias("a")), sets, texts, shingle))
     classes = _groups(sets, links)
-    apart = _proposed(rows.join(classes, "set_id"), True)
+    apart = _proposed(_meetings(described, sets.join(classes, "set_id")), True)
     more = materialize(_verified(apart, sets, texts, shingle))
     if not more.isEmpty():
         classes = _groups(sets, links.unionByName(more))
@@ -198,26 +205,32 @@ def _describe(shingle: int) -> Callable:
 
 
 def _meetings(described: DataFrame, sets: DataFrame) -> DataFrame:
-    """Signatures of the classes that may have a similar one, cut into parts that fit a task."""
-    looked_up = described.select(F.explode("keys").alias("key"), "set_id").repartition("key").sortWithinPartitions(
-        "key", "set_id").mapInArrow(_shared, "key long, set_id long")
-    shared = materialize(looked_up.unionByName(described.select(F.explode("known").alias("key"), "set_id")).distinct())
+    """Signatures of the classes that may have a similar one in another group, cut into parts that fit a task."""
+    grouped = described.where("size(keys) + size(known) > 0").select("set_id", "keys", "known").join(
+        sets.select("set_id", "group"), "set_id")
+    keys = grouped.select(F.explode(F.concat("keys", "known")).alias("key"), "set_id", "group")
+    shared = materialize(keys.repartition("key").sortWithinPartitions("key", "group", "set_id").mapInArrow(
+        _shared, "key long, set_id long"))
     level = F.col("key").bitwiseAND(31).alias("level")
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * 4 / 5) / 16))
     possible = shared.groupBy("set_id", level).agg(F.count("*").alias("n")).join(sets, "set_id").where(
-        F.col("n") >= least).select("set_id", "level", "size", "parity", least.alias("least"))
-    rows = materialize(shared.withColumn("level", level).join(possible, ["set_id", "level"]))
+        F.col("n") >= least).select("set_id", "level", "size", "group", "parity", least.alias("least"))
+    return _dealt(materialize(shared.withColumn("level", level).join(possible, ["set_id", "level"])), True)
+
 
+def _dealt(rows: DataFrame, drop_frequent: bool = False) -> DataFrame:
+    """Rows by signature, those of a frequent one in parts of which each two meet."""
     large = rows.groupBy("key").count().where(F.col("count") > LARGEST).select(
         "key", F.ceil(F.col("count") / LARGEST).cast("int").alias("parts"))
     dealt = rows.join(large, "key", "left")
-    # Without fewer frequent signatures than it shares with similar sets, a set keeps a rare one in common with each.
-    frequent = dealt.where("parts is not null").groupBy("set_id", "level").agg(F.count("*").alias("frequent"))
-    dealt = dealt.join(frequent, ["set_id", "level"], "left").where("parts is null or frequent >= least")
+    if drop_frequent:
+        # Without fewer frequent signatures than it shares with similar sets, a set keeps a rare one in common with each.
+        frequent = dealt.where("parts is not null").groupBy("set_id", "level").agg(F.count("*").alias("frequent"))
+        dealt = dealt.join(frequent, ["set_id", "level"], "left").where("parts is null or frequent >= least")
     parts = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.xxhash64("set_id"), parts).cast("int")
     return materialize(dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id", "size",
+        "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id", "size", "group",
         *(F.get("parity", F.lit(k)).alias(f"parity{k}") for k in range(PARITY_WORDS))))
 
 
@@ -239,20 +252,33 @@ def _groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[l
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose signature another set has too; only the last row is held, however frequent a signature is."""
-    key, set_id, sent = np.empty(0, np.int64), np.empty(0, np.int64), False
+    """Rows, each once, whose signature another group has too.
+
+    They come by signature and group.  Those of a signature's first group wait for a second one as long as memory
+    for them is small; a longer group is sent whole, which costs room but loses nothing.
+    """
+    held = [np.empty(0, np.int64)] * 3
+    sent = False  # whether the rows of the last signature were sent already
     for batch in batches:
-        held = len(key)
-        key, set_id = (np.concatenate((x[-1:], c.to_numpy())) for x, c in zip((key, set_id), batch.columns))
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (set_id[1:] != set_id[:-1])
-        key, set_id = key[new], set_id[new]
-        same = key[1:] == key[:-1]
-        shared = np.append(same, False)[: len(key)] | np.append(False, same)[: len(key)]
-        chosen = shared.copy()
-        if held and sent:
-            chosen[0] = False
-        sent = bool(len(key) and shared[-1]) or (len(key) == 1 and held > 0 and sent)
+        key, set_id, group = (np.concatenate((x, c.to_numpy())) for x, c in zip(held, batch.columns))
+        if not len(key):
+            continue
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        ends = np.append(starts[1:], len(key))
+        chosen = np.repeat(group[starts] != group[ends - 1], ends - starts)
+        new = np.append(True, (key[1:] != key[:-1]) | (set_id[1:] != set_id[:-1]))
+        last = int(starts[-1])
+        if sent:  # the first row stands for those sent before
+            chosen[: ends[0]] = True
+            new[0] = False
+        open_ended = chosen[last] or len(key) - last > HELD
+        if open_ended:
+            chosen[last:] = True
+            held, sent = [x[-1:] for x in (key, set_id, group)], True
+        else:
+            chosen[last:] = False
+            held, sent = [x[last:] for x in (key, set_id, group)], False
+        chosen &= new
         yield pa.RecordBatch.from_arrays([pa.array(key[chosen]), pa.array(set_id[chosen])], ["key", "set_id"])
 
 

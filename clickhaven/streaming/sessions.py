@@ -27,7 +27,6 @@ from clickhaven.streaming.runner import run_available_now, stream_table
 TRAFFIC_ROW_DDL = ("guid BIGINT, sessionId STRING, splitSessionId STRING, eventId STRING, ts BIGINT, "
                    "pageId STRING, pageLoadTime BIGINT, province STRING, city STRING, region STRING, "
                    "deviceType STRING, isNew INT, releaseChannel STRING, seq BIGINT, sub INT")
-_COLUMNS = [c.split()[0] for c in TRAFFIC_ROW_DDL.split(", ")]
 _INPUT = ["seq", "guid", "sessionid", "eventid", "timestamp", "pageId", *DIMENSIONS]
 
 
@@ -36,12 +35,12 @@ def _sessionise(idle_ms: int, markers: Markers):
     # package.
     boundaries, pageload, quiet = tuple(markers.boundaries), markers.pageload, tuple(markers.quiet)
     flag, heartbeat = markers.flag, markers.heartbeat
-    dimensions, columns, inputs = list(DIMENSIONS), list(_COLUMNS), list(_INPUT)
+    dimensions = list(DIMENSIONS)
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         doc = json.loads(state.get[0]) if state.exists else {"buf": [], "ctx": None}
         for pdf in batches:
-            doc["buf"].extend(pdf[inputs].astype(object).where(pdf[inputs].notna(), None).to_dict("records"))
+            doc["buf"].extend(map(json.loads, pdf["event"]))
         watermark = state.getCurrentWatermarkMs()
         doc["buf"].sort(key=lambda r: (r["timestamp"], r["seq"]))
         out, ctx = [], doc["ctx"]
@@ -51,8 +50,8 @@ def _sessionise(idle_ms: int, markers: Markers):
                         "eventId": event, "ts": ts, "pageId": page, "pageLoadTime": load,
                         **{d: ctx[d] for d in dimensions}, "seq": seq, "sub": sub})
 
-        while doc["buf"] and doc["buf"][0]["timestamp"] < watermark:
-            r = doc["buf"].pop(0)
+        due = sum(r["timestamp"] < watermark for r in doc["buf"])
+        for r in doc["buf"][:due]:
             ts = int(r["timestamp"])
             if ctx is not None and ctx["pending"] and ts > ctx["last_ts"] + idle_ms:
                 emit(heartbeat, ctx["last_ts"] + idle_ms, ctx["page"], ctx["load"], ctx["last_seq"], 2)
@@ -69,7 +68,7 @@ def _sessionise(idle_ms: int, markers: Markers):
         if ctx is not None and ctx["pending"] and watermark > ctx["last_ts"] + idle_ms:
             emit(heartbeat, ctx["last_ts"] + idle_ms, ctx["page"], ctx["load"], ctx["last_seq"], 2)
             ctx["pending"] = False
-        doc["ctx"] = ctx
+        doc["buf"], doc["ctx"] = doc["buf"][due:], ctx
         state.update((json.dumps(doc),))
         wake = [r["timestamp"] + 1 for r in doc["buf"][:1]]
         if ctx is not None and ctx["pending"]:
@@ -77,7 +76,7 @@ def _sessionise(idle_ms: int, markers: Markers):
         if wake:
             state.setTimeoutTimestamp(max(min(wake), watermark + 1))
         if out:
-            yield pd.DataFrame(out, columns=columns)
+            yield pd.DataFrame({"rows": [json.dumps(out)]})
 
     return step
 
@@ -93,9 +92,11 @@ def sessionise_stream(detail: DataFrame, delay: str = "10 minutes", idle_ms: int
                     F.timestamp_millis("timestamp").alias("rt"))
             .withWatermark("rt", delay)
             .dropDuplicatesWithinWatermark(["seq"]))
-    return rows.groupBy("guid").applyInPandasWithState(
-        _sessionise(idle_ms, markers), TRAFFIC_ROW_DDL, "doc STRING", "append",
-        GroupStateTimeout.EventTimeTimeout)
+    # One text for each event and one for all rows of a user: data frames of many columns cost far more per user.
+    packed = rows.select("guid", "rt", F.to_json(F.struct(*_INPUT), {"ignoreNullFields": "false"}).alias("event"))
+    released = packed.groupBy("guid").applyInPandasWithState(
+        _sessionise(idle_ms, markers), "rows STRING", "doc STRING", "append", GroupStateTimeout.EventTimeTimeout)
+    return released.select(F.inline(F.from_json("rows", f"array<struct<{TRAFFIC_ROW_DDL.replace(' ', ':').replace(',:', ',')}>>")))
 
 
 def traffic_stream_sessions(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
