@@ -12,7 +12,10 @@ band of a set; one near the lower end of its band also sends signatures of the b
    have a passage in common.
 3. The others meet by signature.  A task compares parities of their sets, which never
    underestimate similarity, and proposes the pairs that may be similar.
-4. Proposed pairs are compared by their whole sets, and links joined into groups.
+4. Proposed pairs are compared by their whole sets, and links joined into groups.  Where a signature
+   would propose many pairs for each class, its classes join a crowd instead.  Crowds are compared in
+   blocks that give back only the links they need to hold together, so rows grow with the classes and
+   not with their pairs.
 
 Most similar classes also share one of their few smallest signatures.  So these alone go through
 the last two steps first, with one earlier class proposed for each.  All steps then follow for
@@ -43,6 +46,10 @@ BLOCK, LARGEST = 128, 2048
 FREQUENT = 32
 #: Signatures by which a class first looks for one similar class.
 FIRST = 8
+#: Pairs for each row of a signature beyond which its classes are compared as a crowd.
+FEW = 4
+#: Shingles of a crowd in one part of it.
+HEAVIEST = 1 << 21
 #: Rows of one signature that wait for a second group.
 HELD = 1 << 20
 #: Classes a task remembers having sent.
@@ -120,13 +127,13 @@ def signatures(shingles: np.ndarray, firsts: np.ndarray, levels: np.ndarray,
     return keys[chosen], of[chosen]
 
 
-def parities(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """For each set and each of 256 shares of the domain, whether it holds an odd number of shingles there."""
+def parities(shingles: np.ndarray, firsts: np.ndarray, width: int = PARITY_WORDS) -> np.ndarray:
+    """For each set and each of 64 * width shares of the domain, whether it holds an odd number of shingles there."""
     sets = len(firsts) - 1
-    place = np.repeat(np.arange(sets), np.diff(firsts)) * 64 * PARITY_WORDS + (
-        shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64)
-    odd = (np.bincount(place, minlength=sets * 64 * PARITY_WORDS) & 1).astype(np.uint8)
-    return np.packbits(odd, bitorder="little").view(np.int64).reshape(sets, PARITY_WORDS)
+    place = np.repeat(np.arange(sets), np.diff(firsts)) * 64 * width + (
+        shingles & np.uint64(64 * width - 1)).astype(np.int64)
+    odd = (np.bincount(place, minlength=sets * 64 * width) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64).reshape(sets, width)
 
 
 def similar_texts(docs: DataFrame, shingle: int = 5) -> DataFrame:
@@ -147,8 +154,9 @@ def similar_texts(docs: DataFrame, shingle: int = 5) -> DataFrame:
     near = _proposed(_dealt(materialize(first.distinct().join(sets, "set_id").withColumn("group", F.col("set_id")))), False)
     links = materialize(_verified(near.groupBy("b").agg(F.min("a").alias("a")), sets, texts, shingle))
     classes = _groups(sets, links)
-    apart = _proposed(_meetings(described, sets.join(classes, "set_id")), True)
-    more = materialize(_verified(apart, sets, texts, shingle))
+    grouped = sets.join(classes, "set_id")
+    apart = materialize(_proposed(_meetings(described, grouped), True))
+    more = materialize(_links_apart(apart, grouped, texts, shingle))
     if not more.isEmpty():
         classes = _groups(sets, links.unionByName(more))
     smallest = sets.join(classes, "set_id").groupBy("group").agg(F.min("first_id").alias("component_id"))
@@ -206,9 +214,10 @@ def _describe(shingle: int) -> Callable:
 
 def _meetings(described: DataFrame, sets: DataFrame) -> DataFrame:
     """Signatures of the classes that may have a similar one in another group, cut into parts that fit a task."""
-    grouped = described.where("size(keys) + size(known) > 0").select("set_id", "keys", "known").join(
-        sets.select("set_id", "group"), "set_id")
-    keys = grouped.select(F.explode(F.concat("keys", "known")).alias("key"), "set_id", "group")
+    # Most sets are groups of their own.  The few others are a small table, so that signatures need not move to meet it.
+    moved = materialize(sets.where("group <> set_id").select("set_id", "group"))
+    grouped = described.where("size(keys) + size(known) > 0").select("set_id", "keys", "known").join(moved, "set_id", "left")
+    keys = grouped.select(F.explode(F.concat("keys", "known")).alias("key"), "set_id", F.coalesce("group", "set_id").alias("group"))
     shared = materialize(keys.repartition("key").sortWithinPartitions("key", "group", "set_id").mapInArrow(
         _shared, "key long, set_id long"))
     level = F.col("key").bitwiseAND(31).alias("level")
@@ -227,11 +236,17 @@ def _dealt(rows: DataFrame, drop_frequent: bool = False) -> DataFrame:
         # Without fewer frequent signatures than it shares with similar sets, a set keeps a rare one in common with each.
         frequent = dealt.where("parts is not null").groupBy("set_id", "level").agg(F.count("*").alias("frequent"))
         dealt = dealt.join(frequent, ["set_id", "level"], "left").where("parts is null or frequent >= least")
+    return materialize(_in_parts(dealt).select(
+        "key", "low", "high", "set_id", "size", "group",
+        *(F.get("parity", F.lit(k)).alias(f"parity{k}") for k in range(PARITY_WORDS))))
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Each row once for each part, with the numbers of its own and that part: low and high."""
     parts = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.xxhash64("set_id"), parts).cast("int")
-    return materialize(dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id", "size", "group",
-        *(F.get("parity", F.lit(k)).alias(f"parity{k}") for k in range(PARITY_WORDS))))
+    return rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).withColumns(
+        {"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
 
 def _groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
@@ -283,19 +298,40 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _proposed(rows: DataFrame, all_pairs: bool) -> DataFrame:
-    """Pairs of sets in different groups that may be similar: all, or one earlier set for each."""
+    """Pairs of sets in different groups that may be similar: all, or one earlier set for each.
+
+    Of all pairs, those of a crowd are only implied: its ``crowded`` pairs connect the same sets.
+    """
     columns = ["key", "low", "high", "set_id", "size", "group", *(f"parity{k}" for k in range(PARITY_WORDS))]
     together = ["key", "low", "high"]
     dealt = rows.select(*columns).repartition(*together).sortWithinPartitions(*together, "set_id")
-    return dealt.mapInArrow(_propose(all_pairs), "a long, b long").distinct()
+    return dealt.mapInArrow(_propose(all_pairs), "a long, b long, crowded boolean").distinct()
+
+
+def _connected(possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect what the given symmetric ones do, one for each row but the first of its kind."""
+    left = possible.any(1)
+    firsts, others = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    while left.any():
+        own, new = np.zeros(len(left), bool), np.zeros(len(left), bool)
+        new[left.argmax()] = True
+        while new.any():
+            own |= new
+            new = possible[new].any(0) & ~own
+        left &= ~own
+        members = np.flatnonzero(own)
+        firsts.append(np.full(len(members) - 1, members[0]))
+        others.append(members[1:])
+    return np.concatenate(firsts), np.concatenate(others)
 
 
 def _propose(all_pairs: bool) -> Callable:
-    def compare(columns: list[np.ndarray], number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def compare(columns: list[np.ndarray], number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs among consecutive rows, of which ``number`` names the group by signature."""
         set_id, size, group = columns[3:6]
         parity = np.stack(columns[6:]).view(np.uint64)
         found = []
+        pairs = np.zeros((len(size), len(size) if all_pairs else 0), bool)
         for a in range(0, len(size), BLOCK):
             own = slice(a, a + BLOCK)
             upto = min(len(size), a + BLOCK)
@@ -308,11 +344,20 @@ def _propose(all_pairs: bool) -> Callable:
                 differ += np.bitwise_count(one[own, None] ^ one[None, :upto])
             possible &= 9 * differ <= x + y
             if all_pairs:
-                later, earlier = np.nonzero(possible)
+                pairs[own, :upto] = possible
             else:
                 later = np.flatnonzero(possible.any(1))
                 earlier = possible[later].argmax(1)
-            found.append((set_id[earlier], set_id[later + a]))
+                found.append((set_id[earlier], set_id[later + a], np.zeros(len(later), bool)))
+        if all_pairs:
+            number = number - number[0]
+            crowded = (np.bincount(number, pairs.sum(1)) > FEW * np.bincount(number))[number]
+            later, earlier = np.nonzero(pairs & ~crowded[:, None])
+            found.append((set_id[earlier], set_id[later], np.zeros(len(later), bool)))
+            if crowded.any():
+                pairs, set_id = pairs[np.ix_(crowded, crowded)], set_id[crowded]
+                earlier, later = _connected(pairs | pairs.T)
+                found.append((set_id[earlier], set_id[later], np.ones(len(later), bool)))
         return tuple(np.concatenate(x) for x in zip(*found))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,19 +368,68 @@ def _propose(all_pairs: bool) -> Callable:
                 last = max(k + 1, int(np.searchsorted(edges, edges[k] + BLOCK, "right")) - 1)
                 own = slice(edges[k], edges[last])
                 if edges[last] > edges[k]:
-                    a, b = compare([c[own] for c in columns], number[own])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                    a, b, crowded = compare([c[own] for c in columns], number[own])
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(crowded)], ["a", "b", "crowded"])
                 k = last
     return run
 
 
+def _links_apart(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """Links between groups: of proposed pairs those that are similar, of crowds enough to connect what is."""
+    if pairs.where("crowded").isEmpty():
+        return _verified(pairs.select("a", "b"), sets, texts, shingle)
+    crowds = materialize(connected_components(pairs.where("crowded").select("a", "b")))
+    of_a, of_b = (crowds.select(F.col("node").alias(x), F.col("component").alias(f"crowd_{x}")) for x in "ab")
+    others = pairs.where("not crowded").join(of_a, "a", "left").join(of_b, "b", "left").where(
+        "crowd_a is null or crowd_b is null or crowd_a <> crowd_b").select("a", "b")
+    members = crowds.select(F.col("node").alias("set_id"), F.col("component").alias("crowd")).join(sets, "set_id")
+    parts = members.groupBy("crowd").agg(F.greatest(
+        F.ceil(F.count("*") / LARGEST), F.ceil(F.sum("size") / HEAVIEST)).cast("int").alias("parts"))
+    whole = _whole(members.select("set_id"), sets, texts, shingle).dropDuplicates(["set_id"])
+    together = ["crowd", "low", "high"]
+    linked = _in_parts(members.join(parts, "crowd")).select(*together, "set_id", "size", "group").join(whole, "set_id").select(
+        *together, "set_id", "size", "group", "shingles").repartition(*together).sortWithinPartitions(*together).mapInArrow(
+        _link_crowds, "a long, b long")
+    return _verified(others, sets, texts, shingle).unionByName(linked)
+
+
+def _link_crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect all similar sets of a crowd's part, none between sets that are connected already."""
+    for columns, edges in _groups_of(batches, 3):
+        for start, end in zip(edges, edges[1:]):
+            if start == end:
+                continue
+            set_id, size, group = (c[start:end] for c in columns[3:6])
+            sets = [np.frombuffer(x, np.uint64) for x in columns[6][start:end]]
+            width = 1 << max(2, int(size.max() // 32).bit_length())  # two shares or more for each shingle
+            parity = np.concatenate([parities(x, np.array([0, len(x)]), width) for x in sets]).view(np.uint64)
+            found = []
+            for k in range(1, end - start):
+                near = np.flatnonzero((group[:k] != group[k]) & (
+                    5 * np.minimum(size[:k], size[k]) >= 4 * np.maximum(size[:k], size[k])))
+                differ = np.bitwise_count(parity[near] ^ parity[k]).sum(1, dtype=np.int64)
+                near = near[9 * differ <= size[near] + size[k]]
+                while len(near):
+                    if _alike(sets[near[0]], sets[k]):
+                        found.append((set_id[near[0]], set_id[k]))
+                        group = np.where(group == group[near[0]], group[k], group)
+                    near = near[1:][group[near[1:]] != group[k]]
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _whole(ids: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """The shingles of the sets with these ids, and perhaps of others, made again from one text each."""
+    chosen = materialize(sets.join(ids, "set_id", "left_semi").select("text_id").distinct())
+    return materialize(texts.join(chosen, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("text_id"), "left_semi").select(
+        "text").mapInArrow(_whole_sets(shingle), "set_id long, shingles binary"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
-    """The pairs whose whole sets are similar; sets are made again, from one text each."""
+    """The pairs whose whole sets are similar."""
     pairs = materialize(pairs)
-    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    chosen = sets.join(ids, "set_id", "left_semi").select("text_id").distinct()
-    whole = materialize(texts.join(chosen, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("text_id"), "left_semi").select(
-        "text").mapInArrow(_whole_sets(shingle), "set_id long, shingles binary"))
+    whole = _whole(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), sets, texts, shingle)
     a, b = (whole.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     return pairs.join(b, "b").join(a, "a").select("a", "b", "of_a", "of_b").mapInArrow(_similar, "a long, b long").distinct()
 
@@ -351,13 +445,17 @@ def _whole_sets(shingle: int) -> Callable:
     return run
 
 
+def _alike(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets have a Jaccard similarity of 0.8 or more."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= 80 * (len(x) + len(y) - common)
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = []
         for x, y in zip(*(batch.column(k).to_pylist() for k in (2, 3))):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            kept.append(100 * common >= 80 * (len(x) + len(y) - common))
+            kept.append(_alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)))
         yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(kept, pa.bool_())) for k in (0, 1)], ["a", "b"])
 
 

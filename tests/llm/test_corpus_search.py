@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickhaven.llm import clusters, jaccard_join, queries, ranked_search
@@ -72,6 +73,31 @@ def test_similar_texts(spark, monkeypatch, largest):
     assert Counter(map(tuple, found.collect())) == plain_components(rows)
 
 
+@pytest.mark.parametrize("largest", [2048, 20])
+def test_texts_of_one_template(spark, monkeypatch, largest):
+    """Each may be similar to all others; those that were edited more are not."""
+    monkeypatch.setattr(jaccard_join, "LARGEST", largest)
+    rng = random.Random(largest)
+    rows = []
+    for template in range(3):
+        base = [f"w{template}x{k}" for k in range(1000)]
+        rows += [(len(rows) + k, " ".join(edited(rng, base, rng.randrange(10, 17)))) for k in range(60)]
+    found = jaccard_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    expected = plain_components(rows)
+    assert len({component for *_, component in expected}) > 3
+    assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_a_signature_of_many_sets_proposes_fewer_pairs_than_sets():
+    n = 300
+    same = [pa.array(np.full(n, x)) for x in (7, 0, 0)]
+    batch = pa.RecordBatch.from_arrays(
+        [*same, pa.array(np.arange(n)), pa.array(np.full(n, 400)), pa.array(np.arange(n)), *[pa.array(np.zeros(n, np.int64))] * 4],
+        ["key", "low", "high", "set_id", "size", "group", *"0123"])
+    found = [row for b in jaccard_join._propose(True)(iter([batch])) for row in b.to_pylist()]
+    assert len(found) == n - 1 and {x for row in found for x in (row["a"], row["b"])} == set(range(n))
+
+
 def test_similar_texts_of_nothing(spark):
     assert jaccard_join.similar_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
