@@ -46,7 +46,7 @@ def _sessionise(idle_ms: int, markers: Markers):
         out, ctx = [], doc["ctx"]
 
         def emit(event, ts, page, load, seq, sub):
-            out.append({"guid": key[0], "sessionId": ctx["sid"], "splitSessionId": ctx["split"],
+            out.append({"guid": int(key[0]), "sessionId": ctx["sid"], "splitSessionId": ctx["split"],
                         "eventId": event, "ts": ts, "pageId": page, "pageLoadTime": load,
                         **{d: ctx[d] for d in dimensions}, "seq": seq, "sub": sub})
 

@@ -1,15 +1,19 @@
 """Streams over many micro-batches, stopped and restarted half-way, end where batch does."""
 
+import json
 import os
 import shutil
 import tempfile
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from clickhaven.plans import actions, orders, traffic
 from clickhaven.plans import events as event_jobs
-from clickhaven.streaming import jobs
+from clickhaven.streaming import jobs, sessions
 from clickhaven.streaming.identity import identity_stream
 from clickhaven.streaming.reports import retention_report_stream
 from clickhaven.streaming.sessions import traffic_stream_sessions
@@ -93,3 +97,14 @@ def test_detail_streams_over_batches(spark, sf001, job):
     keys = ["guid", "seq", "sub", "eventId", "ts", "splitSessionId", "pageLoadTime"]
     assert streamed.join(batch, keys, "left_anti").count() == 0
     assert streamed.count() >= 0.95 * batch.count()
+
+
+def test_sessions_take_numpy_numbers_as_users():
+    """Spark gives a group's key as a number of numpy where its column has no nulls."""
+    event = {"seq": 1, "guid": 5, "sessionid": "s", "eventid": "launch", "timestamp": 1000, "pageId": None,
+             **dict.fromkeys(sessions.DIMENSIONS)}
+    state = SimpleNamespace(exists=False, getCurrentWatermarkMs=lambda: 2000, update=lambda doc: None,
+                            setTimeoutTimestamp=lambda at: None)
+    step = sessions._sessionise(5000, sessions.DEFAULT_MARKERS)
+    (found,) = step((np.int64(5),), iter([pd.DataFrame({"event": [json.dumps(event)]})]), state)
+    assert [row["guid"] for row in json.loads(found["rows"][0])] == [5]
