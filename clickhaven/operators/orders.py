live_order_reports: count orders per slice instead of crediting order ids to windows

Symptom: live_order_reports shuffled 101 MB for 20 MB of change logs, most of it to count the distinct orders of each category.
Evidence: Each order id was copied into the six windows that hold it before the count, 2.2 million rows from 0.4 million lines, and dropping repeated pairs took a shuffle of its own.
Fix: An order now counts at its first line in a window, so only numbers of orders reach the windows; repeated pairs are dropped in the same sorted rows.
Effect: at 1 GB of input CPU 795 -> 825 s, shuffle 1.13 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 1729 -> 1425 s, shuffle 6.09 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 920 -> 738 s, shuffle 1.00 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -80,12 +80,22 @@ def hop_orders_by_category(order_changes: DataFrame, item_changes: DataFrame,
 
 
 def category_windows(lines: DataFrame, size: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
-    """Per payment type and category: distinct orders and ``sum(quantity * price)`` of joined lines."""
-    return (sliced_hop(lines, "create_time", size, slide, ["pay_type", "product_category_id"],
-                       [F.sum(F.col("quantity") * F.col("price")).alias("_amt")],
-                       [F.countDistinct("id").alias("order_cnt"), F.sum("_amt").alias("order_amt")],
-                       slice_keys=["id"])
-            .select(*_window_cols(), "pay_type", "product_category_id", "order_cnt", "order_amt"))
+    """Per payment type and category: distinct orders and ``sum(quantity * price)`` of joined lines.
+
+    An order counts once in a window, at its first line there: where its line before lies in an
+    earlier slice than the window's first.  So slices hold numbers of orders, and no order ids
+    are credited to windows.
+    """
+    keys = ["pay_type", "product_category_id"]
+    timed = lines.filter(F.col("create_time").isNotNull()).withColumn("_at", F.window("create_time", slide).start)
+    before = F.lag("_at").over(Window.partitionBy(*keys, "id").orderBy("create_time"))
+    first_there = F.col("_before").isNull() | (F.col("_before") < F.col("_ws"))
+    return (sliced_hop(timed.withColumn("_before", before), "create_time", size, slide, keys,
+                       [F.sum(F.col("quantity") * F.col("price")).alias("_amt"), F.count("id").alias("_n")],
+                       [F.sum(F.when(first_there, F.col("_n")).otherwise(0)).alias("order_cnt"),
+                        F.sum("_amt").alias("order_amt")],
+                       slice_keys=["_before"])
+            .select(*_window_cols(), *keys, "order_cnt", "order_amt"))
 
 
 def _hop_top(lines: DataFrame, by: str, measure: Column, name: str, n: int,

@@ -23,7 +23,8 @@ def sliced_hop(df: DataFrame, time_col: str, size: str, slide: str, keys: list[s
     the windows are summed.  Only slice totals are expanded, never the input rows.  The
     ``partial`` aggregates must be re-aggregable by the ``final`` ones (counts and sums).
     ``slice_keys`` are extra keys of the slice step only, such as the id a final distinct
-    count runs over: distinct ids per window are the distinct ids of its slices.
+    count runs over: distinct ids per window are the distinct ids of its slices.  Final
+    aggregates may also use ``_ws``, the window's start.
     Output: ``w`` (struct start, end) plus the keys and the final aggregates.
     """
     size_s, slide_s = _seconds(size), _seconds(slide)

@@ -10,7 +10,7 @@ import os
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickhaven.functions.text import sorted_map_json
@@ -72,7 +72,10 @@ def _order_windows(inserted: DataFrame) -> DataFrame:
 
 
 def _category_windows(pairs: DataFrame) -> DataFrame:
-    once = pairs.dropDuplicates(["order_seq", "line_seq"])
+    # Copies of a pair lie side by side where orders are counted, so dropping them needs no shuffle of its own.
+    beside = Window.partitionBy("pay_type", "product_category_id", "id").orderBy("create_time", "order_seq", "line_seq")
+    copy = F.lag("order_seq").over(beside).eqNullSafe(F.col("order_seq")) & F.lag("line_seq").over(beside).eqNullSafe(F.col("line_seq"))
+    once = pairs.withColumn("_copy", copy).where("not _copy")
     return orders.category_windows(once).select(F.lit("category").alias("grouping"), "*")
 
 

@@ -1,6 +1,7 @@
 """Order reports over change logs: the worked example, updates and deletes."""
 
 import datetime as dt
+import re
 
 from clickhaven.operators import orders
 
@@ -50,3 +51,36 @@ def test_orders_today_without_orders(spark):
     assert [(r.order_cnt, r.order_amt) for r in row] == [(0, None)]
     latest = orders.orders_today(o).collect()
     assert [(r.order_cnt, r.order_amt) for r in latest] == [(1, 120.0)]
+
+
+LINES = "id long, create_time timestamp_ntz, pay_type int, product_category_id int, quantity int, price double"
+# Made-up lines: order 1 has two lines at once, comes again half an hour later and once more the next day.
+LINES_SEEN = [(1, "01 10:05", 1, 7, 1, 2.0), (1, "01 10:05", 1, 7, 2, 1.0), (1, "01 10:35", 1, 7, 1, 4.0), (1, "02 10:05", 1, 7, 1, 8.0),
+              (2, "01 10:31", 1, 7, None, 1.0), (2, "01 10:31", 1, None, 1, 1.0), (3, "01 11:00", None, None, 3, None),
+              (None, "01 10:05", 1, 7, 1, 16.0), (4, None, 1, 7, 1, 1.0)]
+
+
+def seen_lines():
+    return [(k, at and dt.datetime.strptime(f"2026-03-{at}", "%Y-%m-%d %H:%M"), *rest) for k, at, *rest in LINES_SEEN]
+
+
+def test_orders_count_once_in_a_window(spark):
+    """Also where an order has several lines or comes again, and orders without an id add only their amount."""
+    rows = seen_lines()
+    expected = {}
+    for k, at, pay_type, category, quantity, price in (r for r in rows if r[1]):
+        for back in range(6):
+            start = at.replace(minute=at.minute // 10 * 10) - dt.timedelta(minutes=10 * back)
+            ids, amounts = expected.setdefault((start, start + dt.timedelta(hours=1), pay_type, category), (set(), []))
+            ids.update({k} - {None})
+            amounts.extend([quantity * price] if quantity and price else [])
+    found = orders.category_windows(spark.createDataFrame(rows, LINES))
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in found.collect()} == {
+        key: (len(ids), sum(amounts) if amounts else None) for key, (ids, amounts) in expected.items()}
+
+
+def test_order_ids_are_not_credited_to_windows(spark):
+    """Lines are dealt out by order once; from then on only numbers of orders are."""
+    found = orders.category_windows(spark.createDataFrame(seen_lines(), LINES))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\([^\n]*\bid#", plan)) == 1
