top_pages_by_dwell: deal out events without the session facts of each

Symptom: top_pages_by_dwell shuffled 182 MB for 20 MB of detail events.
Evidence: The largest shuffle, 58 MB, sent session id, place, device and channel with every event, though only launches are ever read for them.
Fix: The session facts are made before the shuffle and for launches alone; all other events go without them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 418 -> 379 s, shuffle 1.95 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.31 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 331 -> 268 MB; at 6 GB of input CPU 1241 -> 919 s, shuffle 11.80 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.84 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 381 -> 394 s, shuffle 1.95 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.31 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 331 -> 268 MB.

@@ -78,14 +78,15 @@ def session_context(detail: DataFrame, idle_ms: int = 5000,
         F.col("sessionid").alias("sessionId"),
         F.col("timestamp").alias("b_ts"), F.col("seq").alias("b_seq"),
         *[F.col(d) for d in DIMENSIONS])
-    prepared = rows.withColumn("_session", session)
     relaunch = ev.isin(*markers.boundaries)
+    # Only launches bring a session text and dimensions along; all other events are dealt out without them.
+    prepared = rows.withColumn("_session", session).withColumn("_launched", F.when(relaunch, F.col("_session")))
     page = F.when(ev == markers.pageload,
                   F.struct(F.col("pageId").alias("pageId"), F.col("seq").alias("p_seq")))
     load_time = F.when(relaunch | (ev == markers.pageload), F.col("timestamp"))
     scanned = chunked_running(
         prepared, ["guid"], ["timestamp", "seq"], "timestamp",
-        [Running("_s", "last", F.when(relaunch, F.col("_session"))),
+        [Running("_s", "last", F.col("_launched")),
          Running("_page", "last", page),
          Running("_load", "last", load_time),
          Running("_prev_page", "last", page, before=True),

@@ -1,6 +1,7 @@
 """Sessions, page context, flags and heartbeats: the worked trace and a sequential model."""
 
 import random
+import re
 
 import pytest
 
@@ -130,3 +131,12 @@ def test_matches_sequential_model(spark, chunk_ms):
         assert flags == sorted(model_flags)
         beats = sorted((r.guid, r.ts, r.after_seq) for r in sessions.idle_heartbeats(ctx).collect())
         assert beats == sorted(model_beats)
+
+
+def test_events_are_dealt_out_without_their_dimensions(spark):
+    """The shuffle of events holds session and dimensions once, for launches, and not for every event."""
+    plan = trace(spark)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    dealt = [columns for columns in re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(guid", plan)
+             if "eventid#" in columns]
+    assert dealt and not any(re.search(r"_session#|province#", columns) for columns in dealt)
