conversion_funnel: cut only users with many events into time chunks

Symptom: conversion_funnel shuffled 130 MB for 20 MB of detail events.
Evidence: Every user's events were cut into one-minute chunks of three events on average, so 241,000 chunk summaries were shuffled three times; sessions were also summed up twice to meet their cart events.
Fix: A count of events per user comes first, and only the largest users, at most 10,000, are cut; all others are one chunk each. Sessions meet their cart events in a single join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 434 -> 378 s, shuffle 1.72 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.41 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 294 -> 268 MB; at 6 GB of input CPU 1109 -> 1032 s, shuffle 10.38 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.43 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 423 -> 417 s, shuffle 1.73 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.42 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 289 -> 268 MB.

@@ -72,7 +72,7 @@ def conversion_funnel(context: DataFrame) -> DataFrame:
 
     ``context`` is that of :func:`clickhaven.operators.sessions.session_context`.  A cart counts after
     the session's first page, and leads to an order if it comes before the session's last one, so
-    only cart events meet their session again.
+    only cart events meet their session again, in one join.
     """
     session, at = ["guid", "splitSessionId"], F.struct("ts", "seq")
     events = materialize(context.select(*session, "ts", "seq", "eventid", "releaseChannel", "b_ts", "b_seq"))
@@ -80,8 +80,10 @@ def conversion_funnel(context: DataFrame) -> DataFrame:
         F.min_by("releaseChannel", F.struct("b_ts", "b_seq")).alias("releaseChannel"),
         F.min(F.when(F.col("eventid") == "pageload", at)).alias("first_page"),
         F.max(F.when(F.col("eventid") == "submit_order", at)).alias("last_order"))
-    carts = events.where("eventid = 'addcart'").select(*session, at.alias("cart")).join(summary, session).where(
-        "cart > first_page").groupBy(*session).agg(F.max(F.coalesce(F.col("cart") < F.col("last_order"), F.lit(False))).alias("ordered"))
-    return summary.join(carts, session, "left").groupBy("releaseChannel").agg(
+    carts = events.where("eventid = 'addcart'").select(*session, at.alias("cart"))
+    ordered = F.when(F.col("cart") > F.col("first_page"), F.coalesce(F.col("cart") < F.col("last_order"), F.lit(False)))
+    sessions = summary.join(carts, session, "left").groupBy(*session, "releaseChannel", "first_page").agg(
+        F.max(ordered).alias("ordered"))
+    return sessions.groupBy("releaseChannel").agg(
         F.count("*").alias("sessionCnt"), F.count("first_page").alias("viewCnt"), F.count("ordered").alias("cartCnt"),
         F.count_if("ordered").alias("submitCnt"))

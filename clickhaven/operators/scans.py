@@ -13,6 +13,7 @@ shared device or user holding a large share of all events then becomes the whole
 
 A key's chunk table holds at most ``time span / chunk width`` rows, and a chunk holds only
 that key's rows for one chunk width, so both levels stay bounded however hot a key is.
+Small keys can stay whole, as one chunk each.
 Running sum, minimum and last-non-null are associative, which is what makes the carry
 exact.
 """
@@ -27,6 +28,10 @@ from pyspark.sql import functions as F
 from clickhaven.session import materialize
 
 DEFAULT_CHUNK_MS = 60_000
+#: As many rows of a group as Spark's windows hold before they use memory that can be spilled.
+SMALL_KEY_ROWS = 4096
+#: Where small keys stay whole, at most so many keys are cut: their list is sent to every task, however large the input.
+MOST_CUT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -78,10 +83,17 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
     return F.coalesce(local, carry)
 
 
+def _large_keys(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """The keys with more than ``rows`` rows, the largest ``MOST_CUT_KEYS`` of them, the same ones each time."""
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows)
+    return counts.orderBy(F.col("_rows").desc(), *keys).limit(MOST_CUT_KEYS).select(*keys)
+
+
 def chunked_running(df: DataFrame, keys: list[str], order: list[str], time_col: str,
                     specs: list[Running], next_cols: tuple[str, ...] = (),
                     first_cols: tuple[str, ...] = (), chunk_ms: int = DEFAULT_CHUNK_MS,
-                    materialize_input: bool = False, dedup_col: str | None = None) -> DataFrame:
+                    materialize_input: bool = False, dedup_col: str | None = None,
+                    whole_rows: int = 0) -> DataFrame:
     """Adds each spec's running value in ``order`` per key, plus ``next_<c>`` (the next
     row's value of c, null after a key's last row) and ``first_<c>`` (the key's first row).
 
@@ -95,10 +107,20 @@ def chunked_running(df: DataFrame, keys: list[str], order: list[str], time_col:
     example a delivery sequence number that is also the last order column); copies sit
     next to each other in the scan's own partitions, so they are dropped there without a
     separate de-duplication shuffle.
+
+    Keys with at most ``whole_rows`` rows are one chunk each, which takes a count of rows per key
+    first.  Where most keys have only a few rows in a chunk width, this leaves far fewer chunk
+    summaries to shuffle.
     """
     if materialize_input:
         df = materialize(df)
-    data = df.withColumn("_chunk", F.floor(F.col(time_col) / chunk_ms))
+    chunk = F.floor(F.col(time_col) / chunk_ms)
+    if whole_rows:
+        cut = _large_keys(df, keys, whole_rows).withColumn("_cut", F.lit(True))
+        data = df.join(F.broadcast(cut), keys, "left").withColumn(
+            "_chunk", F.when(F.col("_cut"), chunk).when(chunk.isNotNull(), 0)).drop("_cut")
+    else:
+        data = df.withColumn("_chunk", chunk)
     part = [*keys, "_chunk"]
     w = Window.partitionBy(*part).orderBy(*order)
     row_cols = list(dict.fromkeys([*next_cols, *first_cols]))

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickhaven.operators.scans import DEFAULT_CHUNK_MS, Running, chunked_running
+from clickhaven.operators.scans import DEFAULT_CHUNK_MS, SMALL_KEY_ROWS, Running, chunked_running
 from clickhaven.schemas import TRAFFIC_COLUMNS
 
 DIMENSIONS = ["province", "city", "region", "deviceType", "isNew", "releaseChannel"]
@@ -56,7 +56,8 @@ def session_input(detail: DataFrame) -> DataFrame:
 
 
 def session_context(detail: DataFrame, idle_ms: int = 5000,
-                    markers: Markers = DEFAULT_MARKERS, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+                    markers: Markers = DEFAULT_MARKERS, chunk_ms: int = DEFAULT_CHUNK_MS,
+                    whole_rows: int = SMALL_KEY_ROWS) -> DataFrame:
     """Per event: its session, frozen dimensions, page context, flag and heartbeat facts.
 
     Output columns: ``seq, guid, eventid, ts, sessionId, splitSessionId``, the six
@@ -92,7 +93,7 @@ def session_context(detail: DataFrame, idle_ms: int = 5000,
          Running("_prev_page", "last", page, before=True),
          Running("_prev_load", "last", load_time, before=True)],
         next_cols=("timestamp", "eventid"), first_cols=("seq", "timestamp", "_session"),
-        chunk_ms=chunk_ms, dedup_col="seq")
+        chunk_ms=chunk_ms, dedup_col="seq", whole_rows=whole_rows)
 
     first_seq = F.col("first_seq")
     is_first = F.col("seq") == first_seq

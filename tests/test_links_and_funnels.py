@@ -21,6 +21,11 @@ def test_reference_sql(spark, data_root, scale, job, sql):
     assert_same(job(spark, f"{data_root}/{scale}"), f"{data_root}/{scale}", sql)
 
 
+def test_sessions_meet_their_carts_once(spark, sf001):
+    plan = customers.conversion_funnel(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_rejected_messages_are_the_rest(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
     kept = clean_events(events.log_json_ingest(spark, sf001)).select("msg_id")

@@ -6,7 +6,7 @@ import re
 import pytest
 
 
-from clickhaven.operators import sessions, traffic
+from clickhaven.operators import scans, sessions, traffic
 
 T0 = 1_700_000_000_000
 DETAIL_DDL = ("seq BIGINT, guid BIGINT, sessionid STRING, eventid STRING, timestamp BIGINT, "
@@ -115,12 +115,14 @@ def _random_rows(seed, n=400):
     return rows
 
 
-@pytest.mark.parametrize("chunk_ms", [1, 1000, 60_000, 10 ** 13])
-def test_matches_sequential_model(spark, chunk_ms):
+@pytest.mark.parametrize("chunk_ms, whole_rows", [(1, 0), (1000, 0), (60_000, 0), (10 ** 13, 0), (1000, 30)])
+def test_matches_sequential_model(spark, chunk_ms, whole_rows):
     from tests.models import sessionise
     for seed in range(3):
         rows = _random_rows(seed)
-        ctx = sessions.session_context(detail_rows(spark, rows), chunk_ms=chunk_ms)
+        if whole_rows:  # half of the users have fewer events and stay whole
+            rows = [r for r in rows if r[1] <= 4 or r[0] % 2]
+        ctx = sessions.session_context(detail_rows(spark, rows), chunk_ms=chunk_ms, whole_rows=whole_rows)
         model_ctx, model_flags, model_beats = sessionise(
             [dict(seq=s, guid=g, sessionid=sid, eventid=e, timestamp=ts, pageId=p.get("pageId"))
              for s, g, sid, e, ts, p in rows])
@@ -133,6 +135,13 @@ def test_matches_sequential_model(spark, chunk_ms):
         assert beats == sorted(model_beats)
 
 
+def test_only_the_largest_keys_are_cut(spark, monkeypatch):
+    keys = spark.createDataFrame([(k,) for k in [1] * 3 + [2] * 5 + [3] * 4 + [4] * 4 + [None] * 2], "guid BIGINT")
+    assert {r.guid for r in scans._large_keys(keys, ["guid"], 3).collect()} == {2, 3, 4}
+    monkeypatch.setattr(scans, "MOST_CUT_KEYS", 2)
+    assert {r.guid for r in scans._large_keys(keys, ["guid"], 3).collect()} == {2, 3}
+
+
 def test_events_are_dealt_out_without_their_dimensions(spark):
     """The shuffle of events holds session and dimensions once, for launches, and not for every event."""
     plan = trace(spark)._jdf.queryExecution().explainString(
